@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import flag_not, in_year, non_blank, text_equals, text_in, text_key
+from ledgerlens.session import run_id, shared_dir
 from ledgerlens.sources.catalog import Catalog
+from ledgerlens.sources.export import read_extract, write_extract
 
 # Parameters of the standard payables run.
 YEAR = 2025
@@ -172,6 +174,18 @@ def vendor_payment_method_summary(t: Catalog, year: int = YEAR) -> DataFrame:
         F.sum("amount").cast("decimal(29,4)").alias("amount"))
 
 
+def run_vendor_payables_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Write the payables discovery file with display labels and return its rows.
+
+    Blank and padded text is kept as stored; the rows returned are read back
+    from the written file, sorted by vendor.
+    """
+    rows = vendor_payables_extract(Catalog(spark, root))
+    out = shared_dir(spark, "extracts", "vendor_payables", run_id())
+    write_extract(rows, out, EXTRACT_LABELS)
+    return read_extract(spark, out, rows.schema, EXTRACT_LABELS).orderBy("vendor_id")
+
+
 def run_vendor_payment_totals(spark: SparkSession, root: str) -> DataFrame:
     return vendor_payment_totals(Catalog(spark, root))
 

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import entry_window, flag_not, text_equals, trailing_year
 from ledgerlens.operators.relational import top_n_per_group
+from ledgerlens.session import run_id, shared_dir
 from ledgerlens.sources.catalog import Catalog
+from ledgerlens.sources.export import read_extract, write_extract
 
 # Parameters of the standard usage run: the window starts on 1 January 2024
 # and the reports are evaluated as of the start of 2027.
@@ -257,6 +259,19 @@ def item_order_history(t: Catalog, item_id: str = "ACMX HOTFLOW-100") -> DataFra
 
 # Jobs over a folder of extract tables, with the standard parameters.
 
+def run_stale_items_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stale-item extract with display labels and return its rows.
+
+    The extract goes to a fresh folder under the shared folder; the rows
+    returned are read back from it, in report order.
+    """
+    report = stale_items_report(Catalog(spark, root))
+    out = shared_dir(spark, "extracts", "stale_items", run_id())
+    write_extract(report, out, STALE_ITEM_LABELS)
+    return (read_extract(spark, out, report.schema, STALE_ITEM_LABELS)
+            .orderBy(F.desc_nulls_last("latest_order"), F.asc("inv_mast_uid")))
+
+
 def run_live_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return live_order_lines(Catalog(spark, root))
 

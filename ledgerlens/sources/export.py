@@ -2,7 +2,7 @@
 
 Extracts are CSV files with display labels as headers. Blank and padded text
 is written as stored: Spark's CSV writer trims by default, so trimming is
-switched off, and NULL and empty text get distinct spellings so that a round
+switched off, and NULL (``\\N``) and empty text (``""``) get distinct spellings so that a round
 trip returns exactly what was written. Executors write the part files in
 parallel; nothing passes through the driver.
 """
@@ -14,18 +14,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# How an extract spells NULL; empty text is written as "" (quoted).
-NULL_TOKEN = ""
-EMPTY_TOKEN = '""'
+# How an extract spells NULL. Empty text is written as "" (quoted), so the
+# two stay apart when the file is read back.
+NULL_TOKEN = "\\N"
 
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": NULL_TOKEN,
-    "emptyValue": EMPTY_TOKEN,
-    "quoteAll": "false",
-    "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
 }
