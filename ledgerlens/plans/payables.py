@@ -108,7 +108,7 @@ def remit_address_from_contact(t: Catalog) -> DataFrame:
     contacts = t["contacts"].select(F.col("id").alias("contact_id"),
                                     F.col("address_id").alias("_contact_address_id"))
     contact_address = t["address"].select(
-        F.col("id").alias("_contact_address_id"),
+        F.col("id").alias("_contact_address_id"), F.lit(True).alias("_reached"),
         *[F.col(c).alias(f"c_{c}") for c in ("mail_address1", "mail_address2", "mail_city",
                                              "mail_state", "mail_postal_code",
                                              "central_phone_number")])
@@ -119,7 +119,7 @@ def remit_address_from_contact(t: Catalog) -> DataFrame:
             .join(contact_address, "_contact_address_id", "left"))
     ach = text_equals("class_1id", "ACH")
     own, via_contact = _address_fields(), _address_fields("c_")
-    fields = [F.when(F.coalesce(ach, F.lit(False)), c).otherwise(o)
+    fields = [F.when(F.coalesce(ach, F.lit(False)), F.when(F.col("_reached"), c)).otherwise(o)
               for o, c in zip(own, via_contact)]
     return rows.select("vendor_id", *_named(fields))
 
