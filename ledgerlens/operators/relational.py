@@ -35,12 +35,13 @@ def first_match(df: DataFrame, key: Sequence[str], order_by: str,
 
 
 def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row total to every row.
+    """Attach the columns of a one-row aggregate to every row.
 
-    The total is an ungrouped aggregate, so its size is one row by
-    construction and broadcasting it is safe.
+    Each column becomes a scalar subquery: Spark computes the aggregate once
+    in its own job and inlines the value, so the rows are neither joined nor
+    moved.
     """
-    return df.crossJoin(F.broadcast(total))
+    return df.select("*", *[total.select(c).scalar().alias(c) for c in total.columns])
 
 
 def count_flag(c: Column | str, value: str = "Y") -> Column:

@@ -4,8 +4,8 @@ Each accuracy row of a count reports the items counted and the items whose
 count had to be edited. A row's accuracy is ``100 - edited / counted * 100``;
 the period total is the same formula over the sums of both columns (a ratio
 of sums, not an average of the row percentages). Division by zero gives
-NULL. The total is one aggregate row attached to every report row by
-broadcast, so no window over all rows is needed.
+NULL. The total is a scalar subquery over the same rows, computed once and
+attached to every report row, so no window over all rows is needed.
 """
 
 from __future__ import annotations

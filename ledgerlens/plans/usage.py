@@ -217,14 +217,13 @@ def approx_heavy_hitter_items(t: Catalog, min_share: float = 0.01) -> DataFrame:
     """Items carrying at least ``min_share`` of all live lines, with the share.
 
     Counts per item are combined before the shuffle; the grand total is a
-    one-row aggregate of those counts, attached by broadcast.
+    scalar subquery over those counts, computed once and inlined.
     """
     per_item = live_line_facts(t).groupBy("inv_mast_uid").agg(F.count(F.lit(1)).alias("lines"))
     items = live_items(t).select("inv_mast_uid")
     live = per_item.join(items, "inv_mast_uid", "left_semi")
-    total = live.agg(F.sum("lines").alias("_total"))
-    shares = live.crossJoin(F.broadcast(total)).select(
-        "inv_mast_uid", (F.col("lines") / F.col("_total")).alias("share"))
+    total = live.agg(F.sum("lines")).scalar()
+    shares = live.select("inv_mast_uid", (F.col("lines") / total).alias("share"))
     return shares.where(F.col("share") >= F.lit(min_share))
 
 

@@ -25,7 +25,8 @@ def spark():
     work = tempfile.mkdtemp(prefix="ledgerlens-test-")
     session = build_session("local[4]", "ledgerlens-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": f"{work}/shared",
-                                   "spark.sql.warehouse.dir": f"{work}/warehouse"})
+                                   "spark.sql.warehouse.dir": f"{work}/warehouse",
+                                   "spark.sql.maxMetadataStringLength": "10000"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
