@@ -28,8 +28,14 @@ def order_lines_without_order(t: Catalog) -> DataFrame:
 
 
 def orders_without_lines(t: Catalog) -> DataFrame:
-    """Order headers that no order line refers to."""
-    return (t["oe_hdr"].join(t["oe_line"].select("order_no"), "order_no", "left_anti")
+    """Order headers that no order line refers to.
+
+    Line order numbers are made distinct first (combined map-side), so the
+    anti-join shuffles one key per order instead of one per line, on the
+    partitioning the join needs anyway.
+    """
+    referenced = t["oe_line"].select("order_no").distinct()
+    return (t["oe_hdr"].join(referenced, "order_no", "left_anti")
             .select("order_no", "customer_id", "order_date", "date_created", "cancel_flag",
                     "delete_flag"))
 
@@ -109,7 +115,8 @@ def stock_without_primary_supplier(t: Catalog) -> DataFrame:
              .select("inventory_supplier_uid", "inv_mast_uid"))
     places = (t["inventory_supplier_x_loc"].where(F.col("primary_supplier") == F.lit("Y"))
               .select("inventory_supplier_uid", "location_id"))
-    primary = links.join(places, "inventory_supplier_uid", "inner").select("inv_mast_uid", "location_id")
+    primary = (links.join(places, "inventory_supplier_uid", "inner")
+               .select("inv_mast_uid", "location_id").distinct())
     return stock.join(primary, ["inv_mast_uid", "location_id"], "left_anti")
 
 

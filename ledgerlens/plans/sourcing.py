@@ -31,8 +31,13 @@ ITEM_ID = "ACMX HOTFLOW-100"
 PRODUCT_GROUPS = ["0000", "311", "NEW", "9999"]
 
 
-def _sourcing(t: Catalog, supplier_id: int | None = None, location_id: int | None = None) -> DataFrame:
-    """Primary sourcing rows with the stock row's attributes."""
+def _sourcing(t: Catalog, supplier_id: int | None = None, location_id: int | None = None,
+              item_id: str | None = None) -> DataFrame:
+    """Primary sourcing rows with the stock row's attributes.
+
+    The item side is joined first, so an item filter (which cannot reach the
+    scan, being case-insensitive) shrinks every later join.
+    """
     links = (t["inventory_supplier"].where(flag_not("delete_flag"))
              .select("inventory_supplier_uid", "inv_mast_uid", "supplier_id"))
     places = (t["inventory_supplier_x_loc"].where(F.col("primary_supplier") == F.lit("Y"))
@@ -47,9 +52,11 @@ def _sourcing(t: Catalog, supplier_id: int | None = None, location_id: int | Non
     if location_id is not None:
         places = places.where(F.col("location_id") == F.lit(location_id))
         stock = stock.where(F.col("location_id") == F.lit(location_id))
-    return (links.join(places, "inventory_supplier_uid", "inner")
-            .join(stock, ["inv_mast_uid", "location_id"], "inner")
-            .join(items, "inv_mast_uid", "inner"))
+    if item_id is not None:
+        items = items.where(text_equals("item_id", item_id))
+    return (items.join(links, "inv_mast_uid", "inner")
+            .join(places, "inventory_supplier_uid", "inner")
+            .join(stock, ["inv_mast_uid", "location_id"], "inner"))
 
 
 def primary_sourcing(t: Catalog) -> DataFrame:
@@ -58,8 +65,10 @@ def primary_sourcing(t: Catalog) -> DataFrame:
                                "inventory_supplier_uid", "sales_discount_group", "discontinued_date")
 
 
-def _current_discount_groups(t: Catalog, as_of, supplier_id=None, location_id=None) -> DataFrame:
-    return _sourcing(t, supplier_id, location_id).where(still_current("discontinued_date", as_of))
+def _current_discount_groups(t: Catalog, as_of, supplier_id=None, location_id=None,
+                             item_id=None) -> DataFrame:
+    return (_sourcing(t, supplier_id, location_id, item_id)
+            .where(still_current("discontinued_date", as_of)))
 
 
 def discount_groups_by_item(t: Catalog, item_id: str = ITEM_ID, as_of=AS_OF, limit: int = 100) -> DataFrame:
@@ -68,7 +77,7 @@ def discount_groups_by_item(t: Catalog, item_id: str = ITEM_ID, as_of=AS_OF, lim
     The item id matches ignoring case and trailing spaces, not leading ones.
     The first ``limit`` rows by item, location and supplier are kept.
     """
-    rows = (_current_discount_groups(t, as_of).where(text_equals("item_id", item_id))
+    rows = (_current_discount_groups(t, as_of, item_id=item_id)
             .select("item_id", "supplier_id", "sales_discount_group", "location_id"))
     return rows.orderBy("item_id", "location_id", "supplier_id",
                         F.asc_nulls_first("sales_discount_group")).limit(limit)

@@ -131,7 +131,7 @@ def item_usage_status(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
 
 def items_never_ordered(t: Catalog) -> DataFrame:
     """Undeleted items without any live line."""
-    ordered = live_line_facts(t).select("inv_mast_uid")
+    ordered = live_line_facts(t).select("inv_mast_uid").distinct()
     return (live_items(t).join(ordered, "inv_mast_uid", "left_anti")
             .select("inv_mast_uid", "item_id",
                     F.to_date("item_date_created").alias("date_created"), "product_type"))
