@@ -137,10 +137,20 @@ def items_never_ordered(t: Catalog) -> DataFrame:
                     F.to_date("item_date_created").alias("date_created"), "product_type"))
 
 
-def item_quantity_ordered(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
-    """Ordered quantity per item over its live lines in the window."""
-    per_item = (live_line_facts(t).where(entry_window("date_created", since, as_of))
-                .groupBy("inv_mast_uid").agg(F.sum("qty_ordered").alias("qty_ordered")))
+def item_quantity_ordered(t: Catalog, since=SINCE, as_of=AS_OF, stale: bool = False) -> DataFrame:
+    """Ordered quantity per item over its live lines in the window.
+
+    With ``stale`` the report turns to the stale items instead: their
+    quantity over all live lines, since none fall in the window.
+    """
+    facts = live_line_facts(t)
+    if stale:
+        usage = _item_usage(t, since, as_of).where(~F.col("used")).select("inv_mast_uid")
+        per_item = (facts.join(usage, "inv_mast_uid", "left_semi").groupBy("inv_mast_uid")
+                    .agg(F.sum("qty_ordered").alias("qty_ordered")))
+    else:
+        per_item = (facts.where(entry_window("date_created", since, as_of))
+                    .groupBy("inv_mast_uid").agg(F.sum("qty_ordered").alias("qty_ordered")))
     return _with_live_item(per_item, t).select("inv_mast_uid", "item_id", "qty_ordered")
 
 
