@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (flag_not, starts_with_any_ci, starts_with_ci,
                                           still_current, text_equals)
-from ledgerlens.operators.relational import count_flag
+from ledgerlens.operators.relational import count_flag, first_match
 from ledgerlens.sources.catalog import Catalog
 
 # Parameters of the standard sourcing run. Location 13 is the hub
@@ -254,6 +254,35 @@ def supplier_item_coverage(t: Catalog) -> DataFrame:
                     F.coalesce("primary_locations", F.lit(0)).cast("bigint").alias("primary_locations")))
 
 
+def stock_value_by_location(t: Catalog) -> DataFrame:
+    """On-hand quantity and its value at primary-supplier cost, per location.
+
+    Each undeleted stock row is valued at the cost of its item's undeleted
+    primary link at the same location; with several primary links the one
+    with the lowest link uid counts, so no stock row is valued twice. Rows
+    without such a link or without a quantity are counted but not valued.
+    """
+    links = (t["inventory_supplier"].where(flag_not("delete_flag"))
+             .select("inventory_supplier_uid", "inv_mast_uid", "cost"))
+    places = (t["inventory_supplier_x_loc"].where(F.col("primary_supplier") == F.lit("Y"))
+              .select("inventory_supplier_uid", "location_id"))
+    primary_cost = first_match(links.join(places, "inventory_supplier_uid", "inner"),
+                               ["inv_mast_uid", "location_id"], "inventory_supplier_uid", ["cost"])
+    stock = (t["inv_loc"].where(flag_not("delete_flag"))
+             .select("inv_mast_uid", "location_id", "qty_on_hand"))
+    valued = stock.join(primary_cost, ["inv_mast_uid", "location_id"], "left")
+    value = F.col("qty_on_hand") * F.col("cost")
+    return valued.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("stock_rows"),
+        F.sum("qty_on_hand").alias("on_hand"),
+        F.count(value).alias("valued_rows"),
+        F.sum(value).cast("decimal(38,8)").alias("value"))
+
+
+def run_stock_value_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return stock_value_by_location(Catalog(spark, root))
+
+
 def run_primary_sourcing(spark: SparkSession, root: str) -> DataFrame:
     return primary_sourcing(Catalog(spark, root))
 
