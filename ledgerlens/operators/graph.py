@@ -48,10 +48,13 @@ def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node on an edge with the smallest node of its component.
 
-    Edges are taken as undirected. Each round gives every node the smallest
-    label among itself and its neighbours; the labels stop changing after as
-    many rounds as the longest shortest path in a component. Returns columns
-    ``node`` and ``component``.
+    Edges are taken as undirected. Each round first gives every node the
+    smallest label among itself and its neighbours, then lets it jump to its
+    label's label (pointer jumping), which halves the remaining distance to
+    the component minimum; a chain of length d settles in about log2(d)
+    rounds instead of d. Labels only decrease and always name a node of the
+    same component, so at the fixed point every node carries the component's
+    smallest node. Returns columns ``node`` and ``component``.
     """
     pairs = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
              .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
@@ -59,13 +62,21 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                  .where(F.col("a") != F.col("b")).distinct())
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
     labels = _cut(nodes.distinct().withColumn("component", F.col("node")))
+    total = _label_sum(labels)
     while True:
         offered = (links.join(labels, links.a == labels.node)
                    .select(F.col("b").alias("node"), F.col("component")))
-        updated = _cut(labels.unionByName(offered).groupBy("node")
-                       .agg(F.min("component").alias("component")))
-        changed = (updated.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.component") != F.col("o.component")))
-        labels = updated
-        if changed.isEmpty():
+        spread = (labels.unionByName(offered).groupBy("node")
+                  .agg(F.min("component").alias("component")))
+        hop = spread.select(F.col("node").alias("component"), F.col("component").alias("jump"))
+        jumped = (spread.join(hop, "component", "left")
+                  .select("node", F.least("component", F.coalesce("jump", "component")).alias("component")))
+        labels = _cut(jumped)
+        # Labels never grow, so an unchanged sum means no label changed.
+        previous, total = total, _label_sum(labels)
+        if total == previous:
             return labels
+
+
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]

@@ -91,3 +91,14 @@ def test_long_chain_is_walked_to_the_end(spark):
     assert got.where("inv_mast_uid = 0 AND reachable_uid = 12").collect()[0].hops == 12
     groups = substitutes.substitute_groups(catalog(spark, inv_sub=links)).collect()
     assert {(r.group_id, r.group_size) for r in groups} == {(0, 13)}
+
+
+def test_groups_of_a_long_shuffled_chain(spark):
+    order = list(range(200))
+    random.Random(7).shuffle(order)
+    links = [{"inv_mast_uid": order[i], "sub_inv_mast_uid": order[i + 1], "delete_flag": "N"}
+             for i in range(len(order) - 1)]
+    links.append({"inv_mast_uid": 500, "sub_inv_mast_uid": 501, "delete_flag": "N"})
+    got = {r.inv_mast_uid: (r.group_id, r.group_size)
+           for r in substitutes.substitute_groups(catalog(spark, inv_sub=links)).collect()}
+    assert got == _components(_live_edges(links))
