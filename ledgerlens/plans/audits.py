@@ -40,23 +40,31 @@ def orders_without_lines(t: Catalog) -> DataFrame:
                     "delete_flag"))
 
 
-def _copies(df: DataFrame) -> DataFrame:
+def _copies(df: DataFrame, narrow: list[str]) -> DataFrame:
     """Distinct rows occurring at least twice, with their multiplicity.
 
-    Grouping compares NULLs as equal, which is what "identical" means here.
+    Copies agree on every column, so they agree on the ``narrow`` columns
+    too: a first, cheap aggregation over those columns finds the candidate
+    groups, and only their rows are grouped on all columns. The wide rows of
+    the rest of the table are never shuffled. Grouping compares NULLs as
+    equal, which is what "identical" means here.
     """
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    candidates = (df.groupBy(*narrow).agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") >= F.lit(2)).drop("_n"))
+    repeated = df.join(candidates, [df[c].eqNullSafe(candidates[c]) for c in narrow], "left_semi")
+    return (repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= F.lit(2)))
 
 
 def duplicate_order_lines(t: Catalog) -> DataFrame:
     """Order lines present more than once, identical in all columns."""
-    return _copies(t["oe_line"]).select("order_no", "line_no", "copies")
+    return _copies(t["oe_line"], ["order_no", "line_no"]).select("order_no", "line_no", "copies")
 
 
 def duplicate_payments(t: Catalog) -> DataFrame:
     """Payments present more than once, identical in all ten columns."""
-    return _copies(t["payments"].select(*SCHEMAS["payments"].fieldNames()))
+    payments = t["payments"].select(*SCHEMAS["payments"].fieldNames())
+    return _copies(payments, ["check_no", "vendor_id", "check_date", "check_amount"])
 
 
 # Where item uids are referenced, as (source label, table, column).
@@ -242,9 +250,16 @@ def discount_group_mismatch(t: Catalog) -> DataFrame:
 
 
 def conflicting_stock_rows(t: Catalog) -> DataFrame:
-    """Item and location pairs stored more than once with differing values."""
+    """Item and location pairs stored more than once with differing values.
+
+    Pairs stored once are dropped by a narrow count first; only the stock
+    rows of repeated pairs are grouped on all ten columns.
+    """
     stock = t["inv_loc"].select(*SCHEMAS["inv_loc"].fieldNames())
-    versions = stock.groupBy(*stock.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated_pairs = (stock.groupBy("inv_mast_uid", "location_id").agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") >= F.lit(2)).select("inv_mast_uid", "location_id"))
+    repeated = stock.join(repeated_pairs, ["inv_mast_uid", "location_id"], "left_semi")
+    versions = repeated.groupBy(*stock.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy("inv_mast_uid", "location_id")
             .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("versions") >= F.lit(2)))

@@ -176,23 +176,19 @@ def item_usage_by_year(t: Catalog) -> DataFrame:
 def order_line_value_by_month(t: Catalog) -> DataFrame:
     """Live lines, quantity and exact ordered value per month of entry.
 
-    Lines are first reduced per (month, item), so the item test runs on
-    aggregated rows; decimal sums add up exactly in any order.
+    The item test is a semi-join on the item uid (a broadcast of the live
+    item keys when they are small, a skew-split sort-merge join otherwise);
+    the monthly sums are combined in each task before the shuffle, and
+    decimal sums add up exactly in any order.
     """
-    facts = live_line_facts(t)
     value = F.when(F.col("qty_ordered").isNotNull() & F.col("unit_price").isNotNull(),
                    F.col("qty_ordered") * F.col("unit_price"))
-    per_month_item = facts.groupBy(
-        F.trunc("date_created", "month").alias("month"), "inv_mast_uid").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("qty_ordered").alias("qty_ordered"),
-        F.sum(value).alias("value"))
     items = live_items(t).select("inv_mast_uid")
-    kept = per_month_item.join(items, "inv_mast_uid", "left_semi")
-    return kept.groupBy("month").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
+    lines = live_line_facts(t).join(items, "inv_mast_uid", "left_semi")
+    return lines.groupBy(F.trunc("date_created", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
         F.sum("qty_ordered").cast("decimal(29,4)").alias("qty_ordered"),
-        F.sum("value").cast("decimal(38,8)").alias("value"))
+        F.sum(value).cast("decimal(38,8)").alias("value"))
 
 
 def approx_distinct_customers_per_item(t: Catalog, rsd: float = 0.01) -> DataFrame:
