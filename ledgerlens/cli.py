@@ -61,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     available = reports()
     if args.command == "list":
         for name, fn in sorted(available.items()):
-            print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
+            summary = (fn.__doc__ or "").strip().splitlines()
+            print(f"{name}: {summary[0] if summary else ''}")
         return 0
     name = args.report if args.report in available else f"audit_{args.report}"
     if name not in available:

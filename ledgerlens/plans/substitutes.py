@@ -16,6 +16,7 @@ from ledgerlens.sources.catalog import Catalog
 
 
 def substitute_edges(t: Catalog) -> DataFrame:
+    """Distinct directed substitute edges (``src`` to ``dst``) that are live."""
     return (t["inv_sub"].where(flag_not("delete_flag") & F.col("sub_inv_mast_uid").isNotNull())
             .select(F.col("inv_mast_uid").alias("src"), F.col("sub_inv_mast_uid").alias("dst"))
             .distinct())
