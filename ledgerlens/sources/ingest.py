@@ -65,7 +65,7 @@ def _published(spark: SparkSession, base: str) -> str | None:
 def _load(spark: SparkSession, table: str, source: str, target_root: str,
           reason: Column | None, validate=None, sort_by: str | None = None) -> LoadResult:
     raw = checked_read(spark, table, source)
-    key = storage.fingerprint(spark, raw.inputFiles(), salt=table)
+    key = storage.fingerprint(spark, source, salt=table)
     base = f"{target_root.rstrip('/')}/{table}/{key}"
     done = _published(spark, base)
     if done is None:

@@ -72,13 +72,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def fingerprint(spark: SparkSession, files: list[str], salt: str = "") -> str:
-    """Identity of a set of input files: their paths, sizes and change times."""
+def fingerprint(spark: SparkSession, source: str, salt: str = "") -> str:
+    """Identity of the data files under ``source``: paths, sizes and change times.
+
+    One recursive listing (the file system returns sizes and times with the
+    names), skipping hidden and marker files as Spark's readers do.
+    """
+    fs, p = _fs_path(spark, source)
+    entries = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        name = st.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     h = hashlib.sha256(salt.encode("utf-8"))
-    for f in sorted(files):
-        fs, p = _fs_path(spark, f)
-        st = fs.getFileStatus(p)
-        h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode("utf-8"))
+    for entry in sorted(entries):
+        h.update(entry.encode("utf-8") + b"\n")
     return h.hexdigest()[:16]
 
 

@@ -45,46 +45,84 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 class RunningTotalTable:
-    """Result table of a running total, keyed by ``keys``."""
+    """Result table of a running total, keyed by ``keys``.
+
+    Layout under ``path``: ``batch=<id>/attempt=<run>/`` holds one
+    micro-batch's emissions and ``batch=<id>/_COMMITTED`` names the attempt
+    that counts; ``snapshot=<id>/...`` is a compaction of everything up to
+    batch ``id``, published the same way. Every row carries the batch that
+    emitted it, so the current value of a key is its row with the highest
+    batch, found by one aggregation over one read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` sink: publish one micro-batch's emissions once."""
-        folder = f"{self.path}/batch={batch_id:012d}"
+        self._publish(f"{self.path}/batch={batch_id:012d}",
+                      batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+
+    def _publish(self, folder: str, rows: DataFrame) -> None:
         if storage.exists(self.spark, f"{folder}/_COMMITTED"):
             return
-        attempt = f"attempt-{run_id()}"
-        batch.write.mode("errorifexists").parquet(f"{folder}/{attempt}")
+        attempt = f"attempt={run_id()}"
+        rows.write.mode("errorifexists").parquet(f"{folder}/{attempt}")
         storage.create_once(self.spark, f"{folder}/_COMMITTED", attempt)
 
-    def published(self) -> list[tuple[int, str]]:
+    def _committed(self, kind: str, after: int = -1) -> list[tuple[int, str]]:
         out = []
         for name in storage.list_dirs(self.spark, self.path):
-            if not name.startswith("batch="):
+            if not name.startswith(f"{kind}="):
+                continue
+            number = int(name.split("=", 1)[1])
+            if number <= after:
                 continue
             attempt = storage.read_text(self.spark, f"{self.path}/{name}/_COMMITTED")
             if attempt:
-                out.append((int(name.split("=", 1)[1]), f"{self.path}/{name}/{attempt.strip()}"))
-        return out
+                out.append((number, f"{self.path}/{name}/{attempt.strip()}"))
+        return sorted(out)
+
+    def _sources(self) -> tuple[list[str], int, int]:
+        snapshots = self._committed("snapshot")
+        upto, paths = -1, []
+        if snapshots:
+            upto, snapshot_path = snapshots[-1]
+            paths.append(snapshot_path)
+        batches = self._committed("batch", after=upto)
+        paths += [p for _, p in batches]
+        last = batches[-1][0] if batches else upto
+        return paths, len(batches), last
+
+    def _latest(self, schema: T.StructType, paths: list[str]) -> DataFrame:
+        stored = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
+        rows = self.spark.read.schema(stored).parquet(*paths)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_v")).select(
+            *self.keys, *[F.col(f"_v.{v}").alias(v) for v in values + ["_batch"]])
 
     def current(self, schema: T.StructType) -> DataFrame:
         """The latest published value of every key."""
-        parts = self.published()
-        if not parts:
+        paths, _, _ = self._sources()
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        frames = [self.spark.read.schema(schema).parquet(path).withColumn("_batch", F.lit(batch))
-                  for batch, path in parts]
-        rows = frames[0]
-        for f in frames[1:]:
-            rows = rows.unionByName(f)
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        return self._latest(schema, paths).select(*schema.fieldNames())
+
+    def compact(self, schema: T.StructType, force: bool = False) -> None:
+        """Fold the batches since the last snapshot into a new snapshot.
+
+        Runs when at least ``compact_every`` batches have accumulated (or
+        when forced); older folders stay in place and are simply no longer
+        read.
+        """
+        paths, pending, last = self._sources()
+        if pending == 0 or (pending < self.compact_every and not force):
+            return
+        self._publish(f"{self.path}/snapshot={last:012d}", self._latest(schema, paths))
 
 
 def run_running_total(spark: SparkSession, totals: DataFrame, table: RunningTotalTable,

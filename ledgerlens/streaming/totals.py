@@ -88,6 +88,7 @@ def follow_item_latest_live_order(spark: SparkSession, root: str, state_root: st
     lines = file_stream(spark, source, schema_of("oe_line"), max_files_per_trigger)
     run_running_total(spark, item_latest_live_order_totals(lines, Catalog(spark, root)), table,
                       checkpoint, f"item_latest_live_order_{path_key(source)}", available_now)
+    table.compact(ITEM_LATEST_SCHEMA)
     return table.current(ITEM_LATEST_SCHEMA)
 
 
@@ -101,6 +102,7 @@ def follow_vendor_cleared_totals(spark: SparkSession, root: str, state_root: str
     payments = file_stream(spark, source, schema_of("payments"), max_files_per_trigger)
     run_running_total(spark, vendor_cleared_totals(payments), table, checkpoint,
                       f"vendor_cleared_totals_{path_key(source)}", available_now)
+    table.compact(VENDOR_TOTALS_SCHEMA)
     return table.current(VENDOR_TOTALS_SCHEMA)
 
 
@@ -114,6 +116,7 @@ def follow_contact_order_counts(spark: SparkSession, root: str, state_root: str
     headers = file_stream(spark, source, schema_of("oe_hdr"), max_files_per_trigger)
     run_running_total(spark, contact_order_counts_by_month(headers), table, checkpoint,
                       f"contact_order_counts_{path_key(source)}", available_now)
+    table.compact(CONTACT_MONTH_SCHEMA)
     return table.current(CONTACT_MONTH_SCHEMA)
 
 

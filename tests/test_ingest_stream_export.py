@@ -36,7 +36,7 @@ def test_order_line_load_quarantines_and_reruns_without_writing(spark, odd, scra
 def test_stopped_load_is_not_published_and_the_rerun_completes(spark, sf0001, scratch):
     from ledgerlens.sources import storage
     source = f"{sf0001}/payments.parquet"
-    key = storage.fingerprint(spark, spark.read.parquet(source).inputFiles(), salt="payments")
+    key = storage.fingerprint(spark, source, salt="payments")
     # what a load stopped half-way leaves behind: an attempt folder, no marker
     stale = f"{scratch}/payments/{key}/attempt-stopped/clean"
     spark.createDataFrame([(1,)], "check_no bigint").write.parquet(stale)
@@ -116,3 +116,21 @@ def test_extract_keeps_blank_padded_and_null_text(spark, scratch):
     assert header == "id,Address 1,Zip/Postal Code,c"
     back = read_extract(spark, f"{scratch}/out", df.schema, labels)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_compacted_table_keeps_the_latest_values(spark, sf001, scratch):
+    from ledgerlens.streaming.tables import RunningTotalTable
+    files = _split_into_files(spark, f"{sf001}/oe_hdr.parquet", scratch, 4)
+    watched = f"{scratch}/arriving"
+    os.makedirs(watched)
+    state = f"{scratch}/state"
+    for f in files:
+        shutil.copy(f, watched)
+        totals.follow_contact_order_counts(spark, sf001, state, source=watched)
+    folder = glob.glob(f"{state}/contact_order_counts/*/table")[0]
+    table = RunningTotalTable(spark, folder, ["customer_id", "contact_id", "month"])
+    before = sorted(table.current(totals.CONTACT_MONTH_SCHEMA).collect())
+    table.compact(totals.CONTACT_MONTH_SCHEMA, force=True)
+    assert glob.glob(f"{folder}/snapshot=*/_COMMITTED")
+    assert sorted(table.current(totals.CONTACT_MONTH_SCHEMA).collect()) == before
+    assert_same_rows(before, duckdb_rows(sf001, reference_sql("stream_contact_order_counts")))
