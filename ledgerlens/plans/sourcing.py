@@ -148,10 +148,12 @@ def items_per_location_sheet(t: Catalog, supplier_id: int = SUPPLIER_ID, locatio
     """Price and attribute sheet of a supplier's items at a location.
 
     Deleted supplier links and deleted stock rows are kept; the primary flag
-    must only differ from ``N``. ``discontinued`` comes from the hub.
+    must only differ from ``N``. ``discontinued`` comes from the hub. Rows of
+    one item are ordered by their remaining columns, so the order is fully
+    determined and range partitioning of the sort never piles one item up.
     """
     return (_sheet_rows(t, supplier_id, location_id, hub).select(*SHEET_COLUMNS)
-            .orderBy("item_id"))
+            .orderBy("item_id", *[F.asc_nulls_first(c) for c in SHEET_COLUMNS[1:]]))
 
 
 def items_per_location_all_pairs(t: Catalog, hub: int = HUB) -> DataFrame:
@@ -185,7 +187,7 @@ def item_substitutes_report(t: Catalog, supplier_id: int = SUPPLIER_ID, location
     a NULL substitute id. Sorted by the primary item id.
     """
     return (_substitutes(t, supplier_id, location_id).select(*SUBSTITUTE_COLUMNS)
-            .orderBy("primary_item_id"))
+            .orderBy("primary_item_id", *[F.asc_nulls_first(c) for c in SUBSTITUTE_COLUMNS[1:]]))
 
 
 def item_substitutes_all_suppliers(t: Catalog, location_id: int = HUB) -> DataFrame:
@@ -279,6 +281,23 @@ def stock_value_by_location(t: Catalog) -> DataFrame:
         F.sum(value).cast("decimal(38,8)").alias("value"))
 
 
+def discount_group_sizes(t: Catalog, as_of=AS_OF) -> DataFrame:
+    """Per location and stock discount group: current primary-sourced items and their suppliers.
+
+    Counts distinct items and suppliers over the same rows the discount-group
+    reports list, to size each group before a price change.
+    """
+    rows = _current_discount_groups(t, as_of)
+    return rows.groupBy("location_id", "sales_discount_group").agg(
+        F.countDistinct("inv_mast_uid").alias("items"),
+        F.countDistinct("supplier_id").alias("suppliers"),
+        F.count(F.lit(1)).alias("sourcing_rows"))
+
+
+def run_discount_group_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return discount_group_sizes(Catalog(spark, root))
+
+
 def run_stock_value_by_location(spark: SparkSession, root: str) -> DataFrame:
     return stock_value_by_location(Catalog(spark, root))
 

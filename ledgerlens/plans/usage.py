@@ -115,6 +115,20 @@ STALE_ITEM_LABELS = {
 }
 
 
+def stale_items_on_hand(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
+    """Stale items that still hold stock, per location, with the quantity on hand.
+
+    The stale items of ``stale_items_report`` joined to their undeleted stock
+    rows with a positive quantity: what item cleanup has to sell off or move.
+    """
+    stale = (_item_usage(t, since, as_of).where(~F.col("used"))
+             .select("inv_mast_uid", "item_id", F.to_date("latest_created").alias("latest_order")))
+    stock = (t["inv_loc"].where(flag_not("delete_flag") & (F.col("qty_on_hand") > F.lit(0)))
+             .select("inv_mast_uid", "location_id", "qty_on_hand"))
+    return (stale.join(stock, "inv_mast_uid", "inner")
+            .select("inv_mast_uid", "item_id", "location_id", "qty_on_hand", "latest_order"))
+
+
 def item_usage_status(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
     """Every undeleted item marked ``used``, ``stale`` or ``never``."""
     facts = live_line_facts(t)
@@ -277,6 +291,10 @@ def run_stale_items_report(spark: SparkSession, root: str) -> DataFrame:
             .orderBy(F.desc_nulls_last("latest_order"), F.asc("inv_mast_uid")))
 
 
+def run_stale_items_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    return stale_items_on_hand(Catalog(spark, root))
+
+
 def run_live_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return live_order_lines(Catalog(spark, root))
 
