@@ -134,3 +134,36 @@ def test_compacted_table_keeps_the_latest_values(spark, sf001, scratch):
     assert glob.glob(f"{folder}/snapshot=*/_COMMITTED")
     assert sorted(table.current(totals.CONTACT_MONTH_SCHEMA).collect()) == before
     assert_same_rows(before, duckdb_rows(sf001, reference_sql("stream_contact_order_counts")))
+
+
+def test_stale_item_job_writes_the_labelled_extract(spark, sf001):
+    from ledgerlens.plans import usage
+    from ledgerlens.session import shared_dir
+    rows = usage.run_stale_items_report(spark, sf001)
+    expected = usage.stale_items_report(Catalog(spark, sf001))
+    assert rows.collect() == expected.collect()
+    written = sorted(glob.glob(f"{shared_dir(spark)}/extracts/stale_items/*/part-*.csv"))
+    header = open(written[-1]).readline().strip()
+    assert header == "inv_mast_uid,item_id,Date Created,Product Type,Latest Order"
+
+
+def test_payables_job_writes_display_labels_and_keeps_blank_text(spark, odd):
+    from ledgerlens.plans import payables
+    from ledgerlens.session import shared_dir
+    rows = payables.run_vendor_payables_extract(spark, odd)
+    expected = payables.vendor_payables_extract(Catalog(spark, odd))
+    assert rows.collect() == expected.collect()
+    written = sorted(glob.glob(f"{shared_dir(spark)}/extracts/vendor_payables/*/part-*.csv"))
+    header = open(written[-1]).readline().strip().split(",")
+    assert header[:3] == ["Vendor ID", "Name", "Address 1"] and "Zip/Postal Code" in header
+
+
+def test_quantity_of_stale_items_covers_all_their_live_lines(spark, sf001):
+    from ledgerlens.plans import usage
+    t = Catalog(spark, sf001)
+    got = {r.inv_mast_uid: r.qty_ordered for r in usage.item_quantity_ordered(t, stale=True).collect()}
+    stale = {r.inv_mast_uid for r in usage.stale_items_report(t).collect()}
+    assert set(got) == stale
+    lines = usage.live_order_lines(t).groupBy("inv_mast_uid").agg(F.sum("qty_ordered").alias("q"))
+    exact = {r.inv_mast_uid: r.q for r in lines.collect() if r.inv_mast_uid in stale}
+    assert got == exact
