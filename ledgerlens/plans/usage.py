@@ -205,14 +205,24 @@ def order_line_value_by_month(t: Catalog) -> DataFrame:
         F.sum(value).cast("decimal(38,8)").alias("value"))
 
 
-def approx_distinct_customers_per_item(t: Catalog, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per item over live lines (HyperLogLog++).
-
-    ``rsd`` is the relative standard deviation of the sketch; the sketch is
-    merged across tasks, so a hot item costs one fixed-size buffer per task.
+def approx_distinct_customers_per_item(t: Catalog, rsd: float | None = None) -> DataFrame:
+    """Distinct customers buying each item on live lines.
+
+    By default the count is exact, in two balanced steps: (item, customer)
+    pairs are made distinct with a shuffle on both keys, so a hot item is
+    spread over many tasks, then counted per item with map-side combining.
+    Spark's HyperLogLog++ keeps a dense register array per group, so with
+    many items per task the sketch buffers outweigh the pairs they stand for,
+    and its error bound only holds in probability. Pass ``rsd`` to use the
+    sketch anyway (few items with very many customers each).
     """
-    per_item = live_line_facts(t).groupBy("inv_mast_uid").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
+    facts = live_line_facts(t)
+    if rsd is None:
+        pairs = facts.select("inv_mast_uid", "customer_id").distinct()
+        per_item = pairs.groupBy("inv_mast_uid").agg(F.count("customer_id").alias("customers"))
+    else:
+        per_item = facts.groupBy("inv_mast_uid").agg(
+            F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
     items = live_items(t).select("inv_mast_uid")
     return per_item.join(items, "inv_mast_uid", "left_semi")
 

@@ -139,3 +139,15 @@ def test_quantiles_fall_within_the_rank_tolerance(spark, odd):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_distinct_customer_sketch_stays_within_five_percent(spark, sf001):
+    from pyspark.sql import functions as F
+    from ledgerlens.sources.catalog import Catalog
+    t = Catalog(spark, sf001)
+    exact = {r[0]: r[1] for r in usage.live_order_lines(t).groupBy("inv_mast_uid")
+             .agg(F.countDistinct("customer_id")).collect()}
+    got = {r.inv_mast_uid: r.customers
+           for r in usage.approx_distinct_customers_per_item(t, rsd=0.01).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= round(0.05 * exact[k]) for k in exact)
