@@ -23,7 +23,7 @@ def col(c: ColumnLike) -> Column:
 
 
 def flag_not(c: ColumnLike, value: str = "Y") -> Column:
-    """``c <> value``: NULL flags fail the test, as in the source reports."""
+    """``c <> value``: a NULL flag fails the test, like any comparison with NULL."""
     return col(c) != F.lit(value)
 
 

@@ -3,7 +3,7 @@
 Orders count for a contact when the order is not projected, lies in the
 year up to ``as_of`` and names a contact that exists and is not deleted,
 whose owner address exists and is not deleted. Cancelled and deleted orders
-still count, as in the source report. Orders are counted per
+still count. Orders are counted per
 (customer, contact) before the contact and address lookups, so the joins run
 on one row per pair instead of one per order.
 """

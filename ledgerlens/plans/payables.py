@@ -80,7 +80,7 @@ def remit_address(t: Catalog) -> DataFrame:
 
     ACH vendors without any ACH contact row get NULL in all six; any ACH
     contact row, even one naming an unknown contact, keeps the vendor's own
-    address (the behaviour of the original extract).
+    address.
     """
     with_contact = (t["vendor_ach_contacts"].select("vendor_id").distinct()
                     .withColumn("_has_contact", F.lit(True)))

@@ -7,7 +7,7 @@ supplier link of the item, and that link's location row at the same location
 marked ``Y``. Links are joined to their location rows on the link uid first,
 then to stock rows on both item and location, so no join runs on location
 alone (which would pair every item at a location with every other).
-Duplicates in any input multiply, as in the source reports.
+Duplicates in any input multiply the output rows.
 """
 
 from __future__ import annotations
