@@ -2,7 +2,8 @@
 
 A catalog maps table names to DataFrames. Tables are read on first use with
 their declared schema, from ``<root>/<name>.parquet`` (a file or a folder of
-part files), or taken from DataFrames supplied by the caller. Reports only
+part files), from a database of the session catalog, or taken from
+DataFrames supplied by the caller. Reports only
 ever see the catalog, so the same report runs over files, managed tables or
 rows built in a test.
 """
@@ -21,12 +22,22 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  frames: Mapping[str, DataFrame] | None = None,
-                 suffix: str = ".parquet"):
+                 suffix: str = ".parquet", database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.suffix = suffix
+        self.database = database
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, database: str) -> "Catalog":
+        """Tables registered in the session catalog under ``database``.
+
+        Bucketed or partitioned managed tables keep their layout, so joins on
+        the bucket columns need no shuffle and partition filters prune files.
+        """
+        return cls(spark, None, None, database=database)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Catalog":
         return cls(spark, None, frames)
@@ -38,6 +49,8 @@ class Catalog:
 
     def table(self, name: str) -> DataFrame:
         """The table as a DataFrame; read lazily with its declared schema."""
+        if name not in self._frames and self.database is not None:
+            self._frames[name] = self.spark.table(f"{self.database}.{name}")
         if name not in self._frames:
             reader = self.spark.read
             if name in SCHEMAS:
@@ -51,7 +64,7 @@ class Catalog:
         """A copy of the catalog in which ``name`` is replaced by ``df``."""
         frames = dict(self._frames)
         frames[name] = df
-        return Catalog(self.spark, self.root, frames, self.suffix)
+        return Catalog(self.spark, self.root, frames, self.suffix, self.database)
 
     def register_views(self, names: list[str] | None = None) -> None:
         """Expose tables as temporary views under their own names."""
