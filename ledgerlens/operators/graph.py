@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import shared_dir
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return it."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

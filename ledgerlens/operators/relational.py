@@ -44,6 +44,18 @@ def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
     return df.select("*", *[total.select(c).scalar().alias(c) for c in total.columns])
 
 
+def distinct_counts(df: DataFrame, keys: Sequence[str], column: str, alias: str) -> DataFrame:
+    """Number of distinct non-NULL ``column`` values per key, in two balanced steps.
+
+    (key, value) pairs are made distinct with a shuffle on both, so a hot key
+    is spread over many tasks; the count per key is then combined map-side.
+    A plain ``countDistinct`` would send all distinct values of a hot key to
+    one task.
+    """
+    pairs = df.select(*keys, column).distinct()
+    return pairs.groupBy(*keys).agg(F.count(column).alias(alias))
+
+
 def count_flag(c: Column | str, value: str = "Y") -> Column:
     """Number of rows whose flag equals ``value`` exactly; NULL counts in none."""
     cc = F.col(c) if isinstance(c, str) else c

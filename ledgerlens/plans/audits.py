@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import flag_not, non_blank, text_equals
+from ledgerlens.operators.relational import distinct_counts
 from ledgerlens.sources.catalog import Catalog
 from ledgerlens.sources.schemas import SCHEMAS
 
@@ -23,8 +24,9 @@ def order_lines_without_order(t: Catalog) -> DataFrame:
     """Order numbers on lines that have no header, with line and item counts."""
     headers = t["oe_hdr"].select("order_no")
     orphans = t["oe_line"].join(headers, "order_no", "left_anti")
-    return orphans.groupBy("order_no").agg(F.count(F.lit(1)).alias("lines"),
-                                           F.countDistinct("inv_mast_uid").alias("items"))
+    lines = orphans.groupBy("order_no").agg(F.count(F.lit(1)).alias("lines"))
+    items = distinct_counts(orphans, ["order_no"], "inv_mast_uid", "items")
+    return lines.join(items, "order_no", "inner").select("order_no", "lines", "items")
 
 
 def orders_without_lines(t: Catalog) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (flag_not, starts_with_any_ci, starts_with_ci,
                                           still_current, text_equals)
-from ledgerlens.operators.relational import count_flag, first_match
+from ledgerlens.operators.relational import count_flag, distinct_counts, first_match
 from ledgerlens.sources.catalog import Catalog
 
 # Parameters of the standard sourcing run. Location 13 is the hub
@@ -231,26 +231,39 @@ def serialized_items_outside_groups(t: Catalog, prefixes: Sequence[str] = ("ACMX
 
 
 def location_assortment_summary(t: Catalog) -> DataFrame:
-    """Stock rows, distinct items and flagged rows per location."""
-    return t["inv_loc"].groupBy("location_id").agg(
+    """Stock rows, distinct items and flagged rows per location.
+
+    The hub holds most stock rows, so its distinct items are counted in two
+    balanced steps rather than gathered in one task.
+    """
+    stock = t["inv_loc"]
+    flags = stock.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("stock_rows"),
-        F.countDistinct("inv_mast_uid").alias("items"),
         count_flag("stockable").alias("stockable"),
         count_flag("delete_flag").alias("deleted"),
         count_flag("discontinued").alias("discontinued"))
+    items = distinct_counts(stock, ["location_id"], "inv_mast_uid", "items")
+    return (flags.join(items, "location_id", "left")
+            .select("location_id", "stock_rows", F.coalesce("items", F.lit(0)).alias("items"),
+                    "stockable", "deleted", "discontinued"))
 
 
 def supplier_item_coverage(t: Catalog) -> DataFrame:
-    """Items linked, items primarily sourced and primary locations per supplier."""
+    """Items linked, items primarily sourced and primary locations per supplier.
+
+    Distinct counts run in two balanced steps: one supplier holds about a
+    twelfth of all links.
+    """
     links = (t["inventory_supplier"].where(flag_not("delete_flag"))
              .select("inventory_supplier_uid", "inv_mast_uid", "supplier_id"))
-    linked = links.groupBy("supplier_id").agg(F.countDistinct("inv_mast_uid").alias("linked_items"))
+    linked = distinct_counts(links, ["supplier_id"], "inv_mast_uid", "linked_items")
     places = (t["inventory_supplier_x_loc"].where(F.col("primary_supplier") == F.lit("Y"))
               .select("inventory_supplier_uid", "location_id"))
-    primary = (links.join(places, "inventory_supplier_uid", "inner").groupBy("supplier_id")
-               .agg(F.countDistinct("inv_mast_uid").alias("primary_items"),
-                    F.countDistinct("location_id").alias("primary_locations")))
-    return (linked.join(primary, "supplier_id", "left")
+    primary = links.join(places, "inventory_supplier_uid", "inner")
+    primary_items = distinct_counts(primary, ["supplier_id"], "inv_mast_uid", "primary_items")
+    primary_locations = distinct_counts(primary, ["supplier_id"], "location_id", "primary_locations")
+    return (linked.join(primary_items, "supplier_id", "left")
+            .join(primary_locations, "supplier_id", "left")
             .select("supplier_id", "linked_items",
                     F.coalesce("primary_items", F.lit(0)).cast("bigint").alias("primary_items"),
                     F.coalesce("primary_locations", F.lit(0)).cast("bigint").alias("primary_locations")))
