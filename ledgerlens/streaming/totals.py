@@ -42,20 +42,29 @@ CONTACT_MONTH_SCHEMA = T.StructType([
 def item_latest_live_order_totals(lines: DataFrame, t: Catalog) -> DataFrame:
     """Streaming totals per item: latest live entry time and live line count.
 
-    ``lines`` is the streamed order-line table; headers and items are looked
-    up in the catalog as they stand (a stream-static join).
+    ``lines`` is the streamed order-line table; headers are looked up in the
+    catalog as they stand (a stream-static join on the order number, which
+    has no hot keys). The item test is applied when the table is read
+    (``live_item_totals``): it depends on the item alone, so filtering the
+    per-item totals gives the same result as filtering lines, and the stream
+    never joins on the item uid, where one item carries a large share of the
+    lines and streaming runs without adaptive skew handling.
     """
     live = lines.where(flag_not("cancel_flag") & flag_not("delete_flag") & flag_not("disposition", "C"))
     headers = (t["oe_hdr"].where(flag_not("delete_flag") & flag_not("cancel_flag"))
                .select("order_no", "date_created"))
-    items = t["inv_mast"].where(flag_not("delete_flag")).select("inv_mast_uid")
     return (live.select("order_no", "inv_mast_uid").join(headers, "order_no", "inner")
-            .join(items, "inv_mast_uid", "inner")
             .groupBy("inv_mast_uid")
             .agg(F.max("date_created").alias("last_order_created"),
                  F.count(F.lit(1)).alias("live_lines")))
 
 
+def live_item_totals(totals: DataFrame, t: Catalog) -> DataFrame:
+    """Keep the totals of undeleted items."""
+    items = t["inv_mast"].where(flag_not("delete_flag")).select("inv_mast_uid")
+    return totals.join(items, "inv_mast_uid", "left_semi")
+
+
 def vendor_cleared_totals(payments: DataFrame) -> DataFrame:
     """Streaming cleared payment count and amount per vendor and year."""
     return (payments.where(F.col("cleared_bank") == F.lit("Y"))
@@ -86,10 +95,11 @@ def follow_item_latest_live_order(spark: SparkSession, root: str, state_root: st
     checkpoint, path = _locations(spark, "item_latest_live_order", source, state_root)
     table = RunningTotalTable(spark, path, ["inv_mast_uid"])
     lines = file_stream(spark, source, schema_of("oe_line"), max_files_per_trigger)
-    run_running_total(spark, item_latest_live_order_totals(lines, Catalog(spark, root)), table,
+    catalog = Catalog(spark, root)
+    run_running_total(spark, item_latest_live_order_totals(lines, catalog), table,
                       checkpoint, f"item_latest_live_order_{path_key(source)}", available_now)
     table.compact(ITEM_LATEST_SCHEMA)
-    return table.current(ITEM_LATEST_SCHEMA)
+    return live_item_totals(table.current(ITEM_LATEST_SCHEMA), catalog)
 
 
 def follow_vendor_cleared_totals(spark: SparkSession, root: str, state_root: str | None = None,
