@@ -129,6 +129,24 @@ def stale_items_on_hand(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
             .select("inv_mast_uid", "item_id", "location_id", "qty_on_hand", "latest_order"))
 
 
+def stale_items_with_used_substitutes(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
+    """Stale items that have an undeleted substitute link to an item used in the window.
+
+    Such items can be retired in favour of the substitute the customers
+    already buy. One row per stale item and used substitute (repeated links
+    count once).
+    """
+    usage = _item_usage(t, since, as_of)
+    stale = (usage.where(~F.col("used"))
+             .select("inv_mast_uid", "item_id", F.to_date("latest_created").alias("latest_order")))
+    used = usage.where(F.col("used")).select(F.col("inv_mast_uid").alias("sub_inv_mast_uid"),
+                                            F.col("item_id").alias("sub_item_id"))
+    links = (t["inv_sub"].where(flag_not("delete_flag"))
+             .select("inv_mast_uid", "sub_inv_mast_uid").distinct())
+    return (stale.join(links, "inv_mast_uid", "inner").join(used, "sub_inv_mast_uid", "inner")
+            .select("inv_mast_uid", "item_id", "latest_order", "sub_inv_mast_uid", "sub_item_id"))
+
+
 def item_usage_status(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
     """Every undeleted item marked ``used``, ``stale`` or ``never``."""
     facts = live_line_facts(t)
@@ -305,6 +323,10 @@ def run_stale_items_on_hand(spark: SparkSession, root: str) -> DataFrame:
     return stale_items_on_hand(Catalog(spark, root))
 
 
+def run_stale_items_with_used_substitutes(spark: SparkSession, root: str) -> DataFrame:
+    return stale_items_with_used_substitutes(Catalog(spark, root))
+
+
 def run_live_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return live_order_lines(Catalog(spark, root))
 
