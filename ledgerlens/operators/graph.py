@@ -8,6 +8,8 @@ recomputes one round, not all of them) and keeps plans small.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,25 +28,30 @@ def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     Breadth-first search from all sources at once: round ``k`` extends the
     pairs first reached in round ``k - 1`` by one edge and keeps only pairs
-    not reached before. Pairs of a node with itself are left out. Returns
-    columns ``src``, ``dst`` and ``hops``.
+    not reached before. Each round's new pairs are checkpointed once and never
+    rewritten; the result is their union. Pairs of a node with itself are
+    left out. Returns columns ``src``, ``dst`` and ``hops``.
     """
-    step = (edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-            .where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
-    step = _cut(step)
+    step = _cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+                .where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     frontier = _cut(step.where(F.col("src") != F.col("dst")))
-    reached = frontier.withColumn("hops", F.lit(1))
+    levels = [frontier.withColumn("hops", F.lit(1))]
     hops = 1
     while not frontier.isEmpty():
         if max_rounds is not None and hops >= max_rounds:
             break
         hops += 1
-        nxt = (frontier.alias("f").join(step.alias("e"), F.col("f.dst") == F.col("e.src"))
-               .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
-               .where(F.col("src") != F.col("dst")).distinct()
-               .join(reached.select("src", "dst"), ["src", "dst"], "left_anti"))
+        seen = reduce(DataFrame.unionByName, [
+            level.select(F.col("src").alias("seen_src"), F.col("dst").alias("seen_dst"))
+            for level in levels])
+        candidates = (frontier.alias("f").join(step.alias("e"), F.col("f.dst") == F.col("e.src"))
+                      .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
+                      .where(F.col("src") != F.col("dst")).distinct())
+        nxt = candidates.join(seen, (candidates.src == seen.seen_src)
+                              & (candidates.dst == seen.seen_dst), "left_anti")
         frontier = _cut(nxt)
-        reached = _cut(reached.unionByName(frontier.withColumn("hops", F.lit(hops))))
+        levels.append(frontier.withColumn("hops", F.lit(hops)))
+    reached = reduce(DataFrame.unionByName, levels)
     return reached.select("src", "dst", F.col("hops").cast("int").alias("hops"))
 
 
