@@ -81,9 +81,14 @@ def contact_order_counts_by_month(headers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+# Version of the state and result-table layout. A new version starts fresh
+# state, because a checkpoint cannot be resumed by a changed query plan.
+STATE_LAYOUT = "v2"
+
+
 def _locations(spark: SparkSession, name: str, source: str, state_root: str | None):
     root = state_root or shared_dir(spark, "streams")
-    base = f"{root.rstrip('/')}/{name}/{path_key(source)}"
+    base = f"{root.rstrip('/')}/{name}/{STATE_LAYOUT}-{path_key(source)}"
     return f"{base}/checkpoint", f"{base}/table"
 
 
