@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Contents of a small text file, or None when it does not exist."""
     fs, p = _fs_path(spark, path)

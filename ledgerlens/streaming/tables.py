@@ -33,17 +33,12 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not _is_dir(spark, path):
+    if path.endswith(".parquet") and not storage.is_dir(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = storage._fs_path(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
 class RunningTotalTable:
     """Result table of a running total, keyed by ``keys``.
 
