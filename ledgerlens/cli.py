@@ -69,7 +69,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown report {args.report!r}")
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session()
-    df = available[name](Catalog(spark, args.data), **{k: _value(v) for k, v in params.items()})
+    catalog = Catalog(spark, args.data, check_schema=True)
+    df = available[name](catalog, **{k: _value(v) for k, v in params.items()})
     write_extract(df, args.out, fmt=args.format)
     return 0
 

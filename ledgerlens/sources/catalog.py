@@ -14,7 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources.schemas import SCHEMAS
+from ledgerlens.sources.schemas import SCHEMAS, schema_mismatches
 
 
 class Catalog:
@@ -22,8 +22,10 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  frames: Mapping[str, DataFrame] | None = None,
-                 suffix: str = ".parquet", database: str | None = None):
+                 suffix: str = ".parquet", database: str | None = None,
+                 check_schema: bool = False):
         self.spark = spark
+        self.check_schema = check_schema
         self.root = root.rstrip("/") if root else None
         self.suffix = suffix
         self.database = database
@@ -54,17 +56,33 @@ class Catalog:
         if name not in self._frames:
             reader = self.spark.read
             if name in SCHEMAS:
+                if self.check_schema:
+                    self._check(name)
                 reader = reader.schema(SCHEMAS[name])
             self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
     __getitem__ = table
 
+    def _check(self, name: str) -> None:
+        """Fail when the files lack a declared column or store it with another type.
+
+        Reading with a declared schema would otherwise turn a missing column
+        into NULLs, and every flag test would quietly drop all rows. Extra
+        columns in the files are fine. The check reads file footers, so it is
+        opt-in for jobs that run many reports over the same folder.
+        """
+        found = self.spark.read.parquet(self.path(name)).schema
+        problems = [p for p in schema_mismatches(found, SCHEMAS[name])
+                    if not p.startswith("unexpected column")]
+        if problems:
+            raise ValueError(f"table {name} at {self.path(name)}: " + "; ".join(problems))
+
     def with_table(self, name: str, df: DataFrame) -> "Catalog":
         """A copy of the catalog in which ``name`` is replaced by ``df``."""
         frames = dict(self._frames)
         frames[name] = df
-        return Catalog(self.spark, self.root, frames, self.suffix, self.database)
+        return Catalog(self.spark, self.root, frames, self.suffix, self.database, self.check_schema)
 
     def register_views(self, names: list[str] | None = None) -> None:
         """Expose tables as temporary views under their own names."""
