@@ -17,7 +17,8 @@ import inspect
 import sys
 
 from ledgerlens.plans import audits, customers, payables, sourcing, substitutes, usage
-from ledgerlens.session import build_session
+from ledgerlens.session import build_session, size_for_input
+from ledgerlens.sources import storage
 from ledgerlens.sources.catalog import Catalog
 from ledgerlens.sources.export import write_extract
 
@@ -69,6 +70,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown report {args.report!r}")
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session()
+    size_for_input(spark, storage.total_bytes(spark, args.data))
     catalog = Catalog(spark, args.data, check_schema=True)
     df = available[name](catalog, **{k: _value(v) for k, v in params.items()})
     write_extract(df, args.out, fmt=args.format)

@@ -38,6 +38,34 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
     return builder.getOrCreate()
 
 
+def partitions_for(input_bytes: int, partition_bytes: int = 256 << 20,
+                   max_partitions: int = 100_000) -> int:
+    """About one shuffle partition per ``partition_bytes`` of input, at least 200."""
+    return min(max_partitions, max(200, input_bytes // partition_bytes))
+
+
+def size_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 << 20,
+                   max_partitions: int = 100_000) -> int:
+    """Size shuffles and scan splits for an input of ``input_bytes``.
+
+    Sets the initial shuffle partition count to about one partition per
+    ``partition_bytes`` of input (at least 200), and the scan split and the
+    adaptive target partition size to ``partition_bytes``; adaptive execution
+    then coalesces partitions that turn out small. Settings given when the
+    application was launched win. Returns the shuffle partition count in use.
+    """
+    launched = spark.sparkContext.getConf()
+    wanted = {
+        "spark.sql.shuffle.partitions": str(partitions_for(input_bytes, partition_bytes, max_partitions)),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+    for key, value in wanted.items():
+        if not launched.contains(key):
+            spark.conf.set(key, value)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """Path under the cluster's shared folder (``spark.checkpoint.dir``).
 

@@ -29,6 +29,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Contents of a small text file, or None when it does not exist."""
     fs, p = _fs_path(spark, path)
