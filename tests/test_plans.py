@@ -42,3 +42,17 @@ def test_scans_read_only_the_columns_they_need(spark, sf0001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     read = scan.split("ReadSchema: ")[1]
     assert "check_no" not in read and "currency_id" not in read
+
+
+@pytest.mark.parametrize("name", ["top_contacts_all_customers", "customer_top_items",
+                                  "top_contacts_per_customer"])
+def test_top_n_is_limited_before_the_shuffle(spark, sf0001, name):
+    plan = physical_plan(job_for(name)(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan, plan
+
+
+@pytest.mark.parametrize("name", ["item_last_live_order", "approx_distinct_customers_per_item",
+                                  "vendor_payment_totals", "audit_payments_unknown_vendor"])
+def test_large_inputs_are_combined_before_the_shuffle(spark, sf0001, name):
+    plan = physical_plan(job_for(name)(spark, sf0001))
+    assert "partial_" in plan or "HashAggregate(keys=[inv_mast_uid, customer_id], functions=[]" in plan, plan
