@@ -8,6 +8,7 @@ Reports are the public functions of the plan modules that take a catalog;
 audits may be named with or without their ``audit_`` prefix. Parameters are
 passed as keyword arguments (integers are converted; lists are comma
 separated). The result is written to a new folder; nothing is collected.
+CSV output of the hand-over reports uses their display labels as headers.
 """
 
 from __future__ import annotations
@@ -16,13 +17,20 @@ import argparse
 import inspect
 import sys
 
-from ledgerlens.plans import audits, customers, payables, sourcing, substitutes, usage
+from ledgerlens.plans import audits, counts, customers, payables, sourcing, substitutes, usage
 from ledgerlens.session import build_session, size_for_input
 from ledgerlens.sources import storage
 from ledgerlens.sources.catalog import Catalog
 from ledgerlens.sources.export import write_extract
 
-MODULES = [usage, customers, sourcing, payables, audits, substitutes]
+MODULES = [usage, customers, sourcing, payables, audits, substitutes, counts]
+
+# Reports handed over as files carry display labels in CSV headers.
+DISPLAY_LABELS = {
+    "stale_items_report": usage.STALE_ITEM_LABELS,
+    "vendor_payables_extract": payables.EXTRACT_LABELS,
+    "cycle_count_accuracy": counts.ACCURACY_LABELS,
+}
 
 
 def reports() -> dict[str, object]:
@@ -73,7 +81,8 @@ def main(argv: list[str] | None = None) -> int:
     size_for_input(spark, storage.total_bytes(spark, args.data))
     catalog = Catalog(spark, args.data, check_schema=True)
     df = available[name](catalog, **{k: _value(v) for k, v in params.items()})
-    write_extract(df, args.out, fmt=args.format)
+    labels = DISPLAY_LABELS.get(name) if args.format == "csv" else None
+    write_extract(df, args.out, labels, fmt=args.format)
     return 0
 
 

@@ -20,3 +20,11 @@ def test_runs_a_report_with_parameters(spark, sf001, scratch):
                      "--param", "n=3"]) == 0
     expected = customers.top_contacts(Catalog(spark, sf001), [1000000, 1000001], "2026-07-01 00:00:00", 3)
     assert sorted(spark.read.parquet(out).collect()) == sorted(expected.collect())
+
+
+def test_csv_hand_over_uses_display_labels(spark, sf001, scratch):
+    import glob
+    out = f"{scratch}/stale"
+    assert cli.main(["run", "stale_items_report", "--data", sf001, "--out", out, "--format", "csv"]) == 0
+    header = open(sorted(glob.glob(f"{out}/part-*.csv"))[0]).readline().strip()
+    assert header == "inv_mast_uid,item_id,Date Created,Product Type,Latest Order"
