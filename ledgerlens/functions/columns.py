@@ -117,6 +117,25 @@ def percent_complement(part: ColumnLike, whole: ColumnLike) -> Column:
     return (share * F.lit(100.0)) * F.lit(-1.0) + F.lit(100.0)
 
 
+# Below this magnitude a DECIMAL(19,4) value also fits DECIMAL(18,4).
+_FITS_18_4 = 10 ** 14
+
+
+def exact_product(qty: Column, price: Column) -> Column:
+    """``qty * price`` for two DECIMAL(19,4) columns, to all eight decimals.
+
+    Spark types the product of two DECIMAL(19,4) values as DECIMAL(38,7),
+    rounding away the eighth decimal. Values below 10^14 (any realistic
+    quantity or price) are multiplied as DECIMAL(18,4), whose product type
+    DECIMAL(37,8) is exact; larger ones keep Spark's rounded product. NULL
+    when either side is NULL.
+    """
+    fits = (F.abs(qty) < F.lit(_FITS_18_4)) & (F.abs(price) < F.lit(_FITS_18_4))
+    exact = qty.cast("decimal(18,4)") * price.cast("decimal(18,4)")
+    return (F.when(fits, exact.cast("decimal(38,8)"))
+             .otherwise((qty * price).cast("decimal(38,8)")))
+
+
 def parse_id_list(text: str | None) -> list[int]:
     """Ids from comma-separated text: spaces removed, empty tokens dropped.
 

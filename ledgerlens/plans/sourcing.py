@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import (flag_not, starts_with_any_ci, starts_with_ci,
+from ledgerlens.functions.columns import (exact_product, flag_not, starts_with_any_ci, starts_with_ci,
                                           still_current, text_equals)
 from ledgerlens.operators.relational import count_flag, distinct_counts, first_match
 from ledgerlens.sources.catalog import Catalog
@@ -286,7 +286,7 @@ def stock_value_by_location(t: Catalog) -> DataFrame:
     stock = (t["inv_loc"].where(flag_not("delete_flag"))
              .select("inv_mast_uid", "location_id", "qty_on_hand"))
     valued = stock.join(primary_cost, ["inv_mast_uid", "location_id"], "left")
-    value = F.col("qty_on_hand") * F.col("cost")
+    value = exact_product(F.col("qty_on_hand"), F.col("cost"))
     return valued.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("stock_rows"),
         F.sum("qty_on_hand").alias("on_hand"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import entry_window, flag_not, text_equals, trailing_year
+from ledgerlens.functions.columns import entry_window, exact_product, flag_not, text_equals, trailing_year
 from ledgerlens.operators.relational import top_n_per_group
 from ledgerlens.session import run_id, shared_dir
 from ledgerlens.sources.catalog import Catalog
@@ -213,8 +213,7 @@ def order_line_value_by_month(t: Catalog) -> DataFrame:
     the monthly sums are combined in each task before the shuffle, and
     decimal sums add up exactly in any order.
     """
-    value = F.when(F.col("qty_ordered").isNotNull() & F.col("unit_price").isNotNull(),
-                   F.col("qty_ordered") * F.col("unit_price"))
+    value = exact_product(F.col("qty_ordered"), F.col("unit_price"))
     items = live_items(t).select("inv_mast_uid")
     lines = live_line_facts(t).join(items, "inv_mast_uid", "left_semi")
     return lines.groupBy(F.trunc("date_created", "month").alias("month")).agg(
