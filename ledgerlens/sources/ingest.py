@@ -63,7 +63,13 @@ def _published(spark: SparkSession, base: str) -> str | None:
 
 
 def _load(spark: SparkSession, table: str, source: str, target_root: str,
-          reason: Column | None, validate=None, sort_by: str | None = None) -> LoadResult:
+          reason: tuple[Column, Column] | None, validate=None, sort_by: str | None = None) -> LoadResult:
+    """Load ``table`` from ``source`` once per input fingerprint.
+
+    ``reason`` is (test for an unusable row, its reason text). Both tests are
+    plain NULL tests, so they reach the Parquet scan: the quarantine pass
+    skips row groups without NULLs, and the clean pass skips nothing it needs.
+    """
     raw = checked_read(spark, table, source)
     key = storage.fingerprint(spark, source, salt=table)
     base = f"{target_root.rstrip('/')}/{table}/{key}"
@@ -74,10 +80,10 @@ def _load(spark: SparkSession, table: str, source: str, target_root: str,
         attempt = f"attempt-{run_id()}"
         out = f"{base}/{attempt}"
         if reason is not None:
-            tagged = raw.withColumn("reason", reason)
-            (tagged.where(F.col("reason").isNotNull())
+            unusable, reason_text = reason
+            (raw.where(unusable).withColumn("reason", reason_text)
              .write.mode("errorifexists").parquet(f"{out}/quarantine"))
-            usable = tagged.where(F.col("reason").isNull()).drop("reason")
+            usable = raw.where(~unusable)
         else:
             usable = raw
         clean = usable.dropDuplicates() if reason is not None else usable
@@ -100,15 +106,14 @@ def load_order_lines(spark: SparkSession, source: str, target_root: str) -> Load
     The reason is ``no_item`` (also when both are missing) or ``no_qty``.
     Usable rows keep one copy of each exact repeat.
     """
-    reason = (F.when(F.col("inv_mast_uid").isNull(), F.lit("no_item"))
-               .when(F.col("qty_ordered").isNull(), F.lit("no_qty")))
-    return _load(spark, "oe_line", source, target_root, reason)
+    unusable = F.col("inv_mast_uid").isNull() | F.col("qty_ordered").isNull()
+    reason = F.when(F.col("inv_mast_uid").isNull(), F.lit("no_item")).otherwise(F.lit("no_qty"))
+    return _load(spark, "oe_line", source, target_root, (unusable, reason))
 
 
 def load_payments(spark: SparkSession, source: str, target_root: str) -> LoadResult:
     """Load payments; rows without a bank are quarantined as ``no_bank``."""
-    reason = F.when(F.col("bank_no").isNull(), F.lit("no_bank"))
-    return _load(spark, "payments", source, target_root, reason)
+    return _load(spark, "payments", source, target_root, (F.col("bank_no").isNull(), F.lit("no_bank")))
 
 
 def _validate_item_master(raw: DataFrame) -> None:
