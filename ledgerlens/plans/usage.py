@@ -244,11 +244,13 @@ def approx_distinct_customers_per_item(t: Catalog, rsd: float | None = None) ->
     return per_item.join(items, "inv_mast_uid", "left_semi")
 
 
-def approx_order_quantity_quantiles(t: Catalog, accuracy: int = 10000) -> DataFrame:
+def approx_order_quantity_quantiles(t: Catalog, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of ordered quantity per item.
 
-    Greenwald-Khanna summaries per item; the rank error is at most
-    ``n / accuracy``. ``n`` counts the non-NULL quantities exactly.
+    Greenwald-Khanna summaries per item, merged across tasks; the rank error
+    is at most ``n / accuracy``, a tenth of the 1% of ``n`` a report reader
+    tolerates, while each summary stays small enough to keep one per item in
+    every task. ``n`` counts the non-NULL quantities exactly.
     """
     facts = live_line_facts(t).where(F.col("qty_ordered").isNotNull())
     qty = F.col("qty_ordered").cast("double")
