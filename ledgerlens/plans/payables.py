@@ -124,6 +124,38 @@ def remit_address_from_contact(t: Catalog) -> DataFrame:
     return rows.select("vendor_id", *_named(fields))
 
 
+def vendor_ach_readiness(t: Catalog) -> DataFrame:
+    """Per ACH vendor with an address: can its remit address come from its ACH contact?
+
+    ``contact_id`` is the lowest ACH contact; ``status`` is ``no_contact``
+    (no ACH contact row), ``unknown_contact`` (the contact does not exist),
+    ``no_address`` (the contact's owner address does not exist),
+    ``no_street`` (that address has no non-blank street line) or ``ready``.
+    """
+    first_contact = t["vendor_ach_contacts"].groupBy("vendor_id").agg(F.min("contact_id").alias("contact_id"))
+    contacts = t["contacts"].select(F.col("id").alias("contact_id"), F.col("address_id"),
+                                    F.lit(True).alias("_contact"))
+    addresses = t["address"].select(F.col("id").alias("address_id"), F.lit(True).alias("_address"),
+                                    (non_blank("mail_address1") | non_blank("mail_address2")).alias("_street"))
+    own = t["address"].select(F.col("id").alias("vendor_id"))
+    rows = (t["vendor"].where(F.coalesce(text_equals("class_1id", "ACH"), F.lit(False)))
+            .select("vendor_id", "class_1id")
+            .join(own, "vendor_id", "left_semi")
+            .join(first_contact, "vendor_id", "left")
+            .join(contacts, "contact_id", "left")
+            .join(addresses, "address_id", "left"))
+    status = (F.when(F.col("contact_id").isNull(), F.lit("no_contact"))
+               .when(F.col("_contact").isNull(), F.lit("unknown_contact"))
+               .when(F.col("_address").isNull(), F.lit("no_address"))
+               .when(~F.col("_street"), F.lit("no_street"))
+               .otherwise(F.lit("ready")))
+    return rows.select("vendor_id", "class_1id", "contact_id", "address_id", status.alias("status"))
+
+
+def run_vendor_ach_readiness(spark: SparkSession, root: str) -> DataFrame:
+    return vendor_ach_readiness(Catalog(spark, root))
+
+
 def payment_method_label(c: Column) -> Column:
     """Display name of a supported method: ACH, Check or Card."""
     key = text_key(c)

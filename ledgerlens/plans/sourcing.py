@@ -311,6 +311,28 @@ def run_discount_group_sizes(spark: SparkSession, root: str) -> DataFrame:
     return discount_group_sizes(Catalog(spark, root))
 
 
+def item_substitute_stock_gaps(t: Catalog) -> DataFrame:
+    """Primary-sourced items whose substitute has no undeleted stock row at the same location.
+
+    Sourcing rows (as in the discount-group reports, any location and
+    supplier) paired with the item's undeleted substitute links; a pair is a
+    gap when the substitute is not stocked there, so it cannot be offered in
+    place of the item. Repeated sourcing rows and links count once.
+    """
+    sourced = _sourcing(t).select("inv_mast_uid", "item_id", "location_id").distinct()
+    links = (t["inv_sub"].where(flag_not("delete_flag") & F.col("sub_inv_mast_uid").isNotNull())
+             .select("inv_mast_uid", "sub_inv_mast_uid").distinct())
+    stocked = (t["inv_loc"].where(flag_not("delete_flag"))
+               .select(F.col("inv_mast_uid").alias("sub_inv_mast_uid"), "location_id").distinct())
+    return (sourced.join(links, "inv_mast_uid", "inner")
+            .join(stocked, ["sub_inv_mast_uid", "location_id"], "left_anti")
+            .select("location_id", "inv_mast_uid", "item_id", "sub_inv_mast_uid"))
+
+
+def run_item_substitute_stock_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return item_substitute_stock_gaps(Catalog(spark, root))
+
+
 def run_stock_value_by_location(spark: SparkSession, root: str) -> DataFrame:
     return stock_value_by_location(Catalog(spark, root))
 
