@@ -13,6 +13,7 @@ never published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,11 +42,21 @@ class LoadResult:
 def checked_read(spark: SparkSession, table: str, source: str) -> DataFrame:
     """Read an extract with its declared schema after checking the files.
 
-    The file schemas are merged (footers are read in parallel for large
-    folders); a type conflict, a missing or an unexpected column rejects the
-    load.
+    The file schemas are merged (Spark reads the footers in parallel for
+    large folders), so a type conflict or an unexpected column rejects the
+    load; then every file's footer is checked for all declared columns, since
+    a column missing from one file would otherwise read as NULLs.
     """
     declared = schema_of(table)
+    files = [path for path, _, _ in storage.data_files(spark, source)]
+    if not files:
+        raise SchemaMismatch(f"{table}: no data files at {source}")
+    wanted = set(declared.fieldNames())
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for path, columns in zip(files, pool.map(lambda f: storage.parquet_columns(spark, f), files)):
+            missing = sorted(wanted - set(columns))
+            if missing:
+                raise SchemaMismatch(f"{table}: file {path} lacks columns {', '.join(missing)}")
     try:
         found = spark.read.option("mergeSchema", "true").parquet(source).schema
     except Exception as err:

@@ -83,27 +83,45 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def fingerprint(spark: SparkSession, source: str, salt: str = "") -> str:
-    """Identity of the data files under ``source``: paths, sizes and change times.
+def data_files(spark: SparkSession, source: str) -> list[tuple[str, int, int]]:
+    """(path, size, change time) of the data files under ``source``.
 
     One recursive listing (the file system returns sizes and times with the
     names), skipping hidden and marker files as Spark's readers do.
     """
     fs, p = _fs_path(spark, source)
-    entries = []
+    out = []
     files = fs.listFiles(p, True)
     while files.hasNext():
         st = files.next()
-        name = st.getPath().getName()
-        if name.startswith(("_", ".")):
+        if st.getPath().getName().startswith(("_", ".")):
             continue
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
+
+
+def fingerprint(spark: SparkSession, source: str, salt: str = "") -> str:
+    """Identity of the data files under ``source``: paths, sizes and change times."""
     h = hashlib.sha256(salt.encode("utf-8"))
-    for entry in sorted(entries):
-        h.update(entry.encode("utf-8") + b"\n")
+    for path, size, changed in data_files(spark, source):
+        h.update(f"{path}|{size}|{changed}\n".encode("utf-8"))
     return h.hexdigest()[:16]
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """Top-level column names stored in one Parquet file, read from its footer."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stream = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        jvm.org.apache.hadoop.fs.Path(path), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(stream)
+    try:
+        schema = reader.getFooter().getFileMetaData().getSchema()
+        return [field.getName() for field in schema.getFields()]
+    finally:
+        reader.close()
+
+
 def path_key(path: str) -> str:
     """Short stable key of a path, for naming state that belongs to one source."""
     return hashlib.sha256(path.encode("utf-8")).hexdigest()[:12]

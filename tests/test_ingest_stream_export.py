@@ -167,3 +167,12 @@ def test_quantity_of_stale_items_covers_all_their_live_lines(spark, sf001):
     lines = usage.live_order_lines(t).groupBy("inv_mast_uid").agg(F.sum("qty_ordered").alias("q"))
     exact = {r.inv_mast_uid: r.q for r in lines.collect() if r.inv_mast_uid in stale}
     assert got == exact
+
+
+def test_a_file_missing_a_column_is_rejected(spark, sf0001, scratch):
+    src = f"{scratch}/lines"
+    lines = spark.read.parquet(f"{sf0001}/oe_line.parquet")
+    lines.limit(5).write.parquet(f"{src}/part=a")
+    lines.limit(5).drop("disposition").write.parquet(f"{src}/part=b")
+    with pytest.raises(ingest.SchemaMismatch, match="lacks columns disposition"):
+        ingest.load_order_lines(spark, src, f"{scratch}/out")
