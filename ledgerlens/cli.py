@@ -1,6 +1,7 @@
 """Command line: run one report over a folder of extract tables.
 
     python -m ledgerlens list
+    python -m ledgerlens sql "SELECT vendor_id, count(*) FROM payments GROUP BY 1" --data /data/erp --out /shared/out/q
     python -m ledgerlens run stale_items_report --data /data/erp --out /shared/out/stale \\
         --param since=2024-01-01T00:00:00 --param as_of=2027-01-01T00:00:00 [--format csv]
 
@@ -22,6 +23,7 @@ from ledgerlens.session import build_session, size_for_input
 from ledgerlens.sources import storage
 from ledgerlens.sources.catalog import Catalog
 from ledgerlens.sources.export import write_extract
+from ledgerlens.sources.schemas import SCHEMAS
 
 MODULES = [usage, customers, sourcing, payables, audits, substitutes, counts]
 
@@ -65,8 +67,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="new folder for the result")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+    sql = sub.add_parser("sql", help="run Spark SQL over the tables, registered as views")
+    sql.add_argument("query")
+    sql.add_argument("--data", required=True, help="folder holding <table>.parquet")
+    sql.add_argument("--out", required=True, help="new folder for the result")
+    sql.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     args = parser.parse_args(argv)
 
+    if args.command == "sql":
+        spark = build_session()
+        size_for_input(spark, storage.total_bytes(spark, args.data))
+        catalog = Catalog(spark, args.data, check_schema=True)
+        present = {name for name in SCHEMAS if storage.exists(spark, catalog.path(name))}
+        catalog.register_views(sorted(present))
+        write_extract(spark.sql(args.query), args.out, fmt=args.format)
+        return 0
+
     available = reports()
     if args.command == "list":
         for name, fn in sorted(available.items()):

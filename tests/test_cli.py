@@ -28,3 +28,13 @@ def test_csv_hand_over_uses_display_labels(spark, sf001, scratch):
     assert cli.main(["run", "stale_items_report", "--data", sf001, "--out", out, "--format", "csv"]) == 0
     header = open(sorted(glob.glob(f"{out}/part-*.csv"))[0]).readline().strip()
     assert header == "inv_mast_uid,item_id,Date Created,Product Type,Latest Order"
+
+
+def test_sql_runs_over_the_tables_as_views(spark, sf001, scratch):
+    out = f"{scratch}/q"
+    query = "SELECT vendor_id, count(*) AS n FROM payments WHERE cleared_bank = 'Y' GROUP BY vendor_id"
+    assert cli.main(["sql", query, "--data", sf001, "--out", out]) == 0
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in Catalog(spark, sf001)["payments"].where("cleared_bank = 'Y'")
+                  .groupBy("vendor_id").count().collect())
+    assert got == want
