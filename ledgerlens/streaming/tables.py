@@ -12,8 +12,11 @@ ever deleted or overwritten.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,16 +53,24 @@ class RunningTotalTable:
     batch, found by one aggregation over one read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int = 50):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
+                 compact_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self.schema = schema
         self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` sink: publish one micro-batch's emissions once."""
+        """``foreachBatch`` sink: publish one micro-batch's emissions once.
+
+        Every ``compact_every`` batches the table is compacted as well, so a
+        long-running stream keeps its reads short.
+        """
         self._publish(f"{self.path}/batch={batch_id:012d}",
                       batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def _publish(self, folder: str, rows: DataFrame) -> None:
         if storage.exists(self.spark, f"{folder}/_COMMITTED"):
@@ -100,14 +111,14 @@ class RunningTotalTable:
             F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_v")).select(
             *self.keys, *[F.col(f"_v.{v}").alias(v) for v in values + ["_batch"]])
 
-    def current(self, schema: T.StructType) -> DataFrame:
+    def current(self) -> DataFrame:
         """The latest published value of every key."""
         paths, _, _ = self._sources()
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self._latest(schema, paths).select(*schema.fieldNames())
+            return self.spark.createDataFrame([], self.schema)
+        return self._latest(self.schema, paths).select(*self.schema.fieldNames())
 
-    def compact(self, schema: T.StructType, force: bool = False) -> None:
+    def compact(self, force: bool = False) -> None:
         """Fold the batches since the last snapshot into a new snapshot.
 
         Runs when at least ``compact_every`` batches have accumulated (or
@@ -117,16 +128,18 @@ class RunningTotalTable:
         paths, pending, last = self._sources()
         if pending == 0 or (pending < self.compact_every and not force):
             return
-        self._publish(f"{self.path}/snapshot={last:012d}", self._latest(schema, paths))
+        self._publish(f"{self.path}/snapshot={last:012d}", self._latest(self.schema, paths))
 
 
-def run_running_total(spark: SparkSession, totals: DataFrame, table: RunningTotalTable,
-                      checkpoint: str, name: str, available_now: bool = True,
-                      processing_time: str | None = None):
-    """Start the running total; with ``available_now`` process what exists and stop.
+def start_running_total(spark: SparkSession, totals: DataFrame, table: RunningTotalTable,
+                        checkpoint: str, name: str, available_now: bool = True,
+                        processing_time: str = "1 minute") -> StreamingQuery:
+    """Start a running total into ``table``.
 
-    The RocksDB state store keeps per-key state off the JVM heap, so state
-    can grow with the number of keys.
+    With ``available_now`` the query processes the files present and stops;
+    otherwise it keeps running on a ``processing_time`` trigger. The RocksDB
+    state store keeps per-key state off the JVM heap, so state can grow with
+    the number of keys.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -135,9 +148,33 @@ def run_running_total(spark: SparkSession, totals: DataFrame, table: RunningTota
               .foreachBatch(table.write_batch))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    elif processing_time:
+    else:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return writer.start()
+
+
+@dataclass
+class RunningTotal:
+    """A running total over one streamed table and the table it keeps current."""
+
+    spark: SparkSession
+    name: str
+    totals: DataFrame
+    table: RunningTotalTable
+    checkpoint: str
+    finish: Callable[[DataFrame], DataFrame] | None = None
+
+    def start(self, processing_time: str = "1 minute") -> StreamingQuery:
+        """Keep the total running on a processing-time trigger."""
+        return start_running_total(self.spark, self.totals, self.table, self.checkpoint, self.name,
+                                   available_now=False, processing_time=processing_time)
+
+    def run_once(self) -> DataFrame:
+        """Process the files present, compact if due, and return the current values."""
+        start_running_total(self.spark, self.totals, self.table, self.checkpoint, self.name).awaitTermination()
+        self.table.compact()
+        return self.current()
+
+    def current(self) -> DataFrame:
+        rows = self.table.current()
+        return self.finish(rows) if self.finish else rows

@@ -18,7 +18,7 @@ from ledgerlens.session import shared_dir
 from ledgerlens.sources.catalog import Catalog
 from ledgerlens.sources.schemas import schema_of
 from ledgerlens.sources.storage import path_key
-from ledgerlens.streaming.tables import RunningTotalTable, file_stream, run_running_total
+from ledgerlens.streaming.tables import RunningTotal, RunningTotalTable, file_stream
 
 ITEM_LATEST_SCHEMA = T.StructType([
     T.StructField("inv_mast_uid", T.LongType()),
@@ -92,47 +92,63 @@ def _locations(spark: SparkSession, name: str, source: str, state_root: str | No
     return f"{base}/checkpoint", f"{base}/table"
 
 
-def follow_item_latest_live_order(spark: SparkSession, root: str, state_root: str | None = None,
-                                  source: str | None = None, available_now: bool = True,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the per-item live order total over the order-line files; return the table."""
+def item_latest_live_order_job(spark: SparkSession, root: str, state_root: str | None = None,
+                               source: str | None = None,
+                               max_files_per_trigger: int | None = None) -> RunningTotal:
+    """Per-item live order total over the order-line files under ``root`` (or ``source``)."""
     source = source or f"{root.rstrip('/')}/oe_line.parquet"
     checkpoint, path = _locations(spark, "item_latest_live_order", source, state_root)
-    table = RunningTotalTable(spark, path, ["inv_mast_uid"])
+    table = RunningTotalTable(spark, path, ["inv_mast_uid"], ITEM_LATEST_SCHEMA)
     lines = file_stream(spark, source, schema_of("oe_line"), max_files_per_trigger)
     catalog = Catalog(spark, root)
-    run_running_total(spark, item_latest_live_order_totals(lines, catalog), table,
-                      checkpoint, f"item_latest_live_order_{path_key(source)}", available_now)
-    table.compact(ITEM_LATEST_SCHEMA)
-    return live_item_totals(table.current(ITEM_LATEST_SCHEMA), catalog)
+    return RunningTotal(spark, f"item_latest_live_order_{path_key(source)}",
+                        item_latest_live_order_totals(lines, catalog), table, checkpoint,
+                        lambda rows: live_item_totals(rows, catalog))
 
 
-def follow_vendor_cleared_totals(spark: SparkSession, root: str, state_root: str | None = None,
-                                 source: str | None = None, available_now: bool = True,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the cleared payment totals over the payment files; return the table."""
+def vendor_cleared_totals_job(spark: SparkSession, root: str, state_root: str | None = None,
+                              source: str | None = None,
+                              max_files_per_trigger: int | None = None) -> RunningTotal:
+    """Cleared payment totals over the payment files under ``root`` (or ``source``)."""
     source = source or f"{root.rstrip('/')}/payments.parquet"
     checkpoint, path = _locations(spark, "vendor_cleared_totals", source, state_root)
-    table = RunningTotalTable(spark, path, ["vendor_id", "year"])
+    table = RunningTotalTable(spark, path, ["vendor_id", "year"], VENDOR_TOTALS_SCHEMA)
     payments = file_stream(spark, source, schema_of("payments"), max_files_per_trigger)
-    run_running_total(spark, vendor_cleared_totals(payments), table, checkpoint,
-                      f"vendor_cleared_totals_{path_key(source)}", available_now)
-    table.compact(VENDOR_TOTALS_SCHEMA)
-    return table.current(VENDOR_TOTALS_SCHEMA)
+    return RunningTotal(spark, f"vendor_cleared_totals_{path_key(source)}",
+                        vendor_cleared_totals(payments), table, checkpoint)
 
 
-def follow_contact_order_counts(spark: SparkSession, root: str, state_root: str | None = None,
-                                source: str | None = None, available_now: bool = True,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the monthly contact order counts over the header files; return the table."""
+def contact_order_counts_job(spark: SparkSession, root: str, state_root: str | None = None,
+                             source: str | None = None,
+                             max_files_per_trigger: int | None = None) -> RunningTotal:
+    """Monthly contact order counts over the header files under ``root`` (or ``source``)."""
     source = source or f"{root.rstrip('/')}/oe_hdr.parquet"
     checkpoint, path = _locations(spark, "contact_order_counts", source, state_root)
-    table = RunningTotalTable(spark, path, ["customer_id", "contact_id", "month"])
+    table = RunningTotalTable(spark, path, ["customer_id", "contact_id", "month"], CONTACT_MONTH_SCHEMA)
     headers = file_stream(spark, source, schema_of("oe_hdr"), max_files_per_trigger)
-    run_running_total(spark, contact_order_counts_by_month(headers), table, checkpoint,
-                      f"contact_order_counts_{path_key(source)}", available_now)
-    table.compact(CONTACT_MONTH_SCHEMA)
-    return table.current(CONTACT_MONTH_SCHEMA)
+    return RunningTotal(spark, f"contact_order_counts_{path_key(source)}",
+                        contact_order_counts_by_month(headers), table, checkpoint)
+
+
+def follow_item_latest_live_order(spark: SparkSession, root: str, state_root: str | None = None,
+                                  source: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the per-item live order total up to date with the files present; return it."""
+    return item_latest_live_order_job(spark, root, state_root, source, max_files_per_trigger).run_once()
+
+
+def follow_vendor_cleared_totals(spark: SparkSession, root: str, state_root: str | None = None,
+                                 source: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the cleared payment totals up to date with the files present; return them."""
+    return vendor_cleared_totals_job(spark, root, state_root, source, max_files_per_trigger).run_once()
+
+
+def follow_contact_order_counts(spark: SparkSession, root: str, state_root: str | None = None,
+                                source: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the monthly contact order counts up to date with the files present; return them."""
+    return contact_order_counts_job(spark, root, state_root, source, max_files_per_trigger).run_once()
 
 
 def run_stream_item_latest_live_order(spark: SparkSession, root: str) -> DataFrame:

@@ -128,11 +128,12 @@ def test_compacted_table_keeps_the_latest_values(spark, sf001, scratch):
         shutil.copy(f, watched)
         totals.follow_contact_order_counts(spark, sf001, state, source=watched)
     folder = glob.glob(f"{state}/contact_order_counts/*/table")[0]
-    table = RunningTotalTable(spark, folder, ["customer_id", "contact_id", "month"])
-    before = sorted(table.current(totals.CONTACT_MONTH_SCHEMA).collect())
-    table.compact(totals.CONTACT_MONTH_SCHEMA, force=True)
+    table = RunningTotalTable(spark, folder, ["customer_id", "contact_id", "month"],
+                              totals.CONTACT_MONTH_SCHEMA)
+    before = sorted(table.current().collect())
+    table.compact(force=True)
     assert glob.glob(f"{folder}/snapshot=*/_COMMITTED")
-    assert sorted(table.current(totals.CONTACT_MONTH_SCHEMA).collect()) == before
+    assert sorted(table.current().collect()) == before
     assert_same_rows(before, duckdb_rows(sf001, reference_sql("stream_contact_order_counts")))
 
 
@@ -176,3 +177,23 @@ def test_a_file_missing_a_column_is_rejected(spark, sf0001, scratch):
     lines.limit(5).drop("disposition").write.parquet(f"{src}/part=b")
     with pytest.raises(ingest.SchemaMismatch, match="lacks columns disposition"):
         ingest.load_order_lines(spark, src, f"{scratch}/out")
+
+
+def test_running_total_keeps_up_on_a_trigger(spark, sf001, scratch):
+    files = _split_into_files(spark, f"{sf001}/payments.parquet", scratch, 3)
+    watched = f"{scratch}/arriving"
+    os.makedirs(watched)
+    shutil.copy(files[0], watched)
+    job = totals.vendor_cleared_totals_job(spark, sf001, f"{scratch}/state", source=watched)
+    query = job.start(processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        for f in files[1:]:
+            # land each file under a hidden name first, so the stream never sees it half written
+            hidden = os.path.join(watched, "." + os.path.basename(f))
+            shutil.copy(f, hidden)
+            os.rename(hidden, os.path.join(watched, os.path.basename(f)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.current().collect(), duckdb_rows(sf001, reference_sql("stream_vendor_cleared_totals")))
