@@ -251,6 +251,31 @@ def discount_group_mismatch(t: Catalog) -> DataFrame:
             .distinct())
 
 
+def items_priced_below_cost(t: Catalog) -> DataFrame:
+    """Undeleted items whose first price is below the cost of a primary supplier link.
+
+    One row per item and undeleted supplier link that is primary (``Y``) at
+    one location at least, where the link's cost exceeds the item's
+    ``price1``: price, cost, the (negative) margin and the number of distinct
+    locations where the link is primary. Items without a price and links
+    without a cost are left out. Location rows are counted per link in two
+    balanced steps before they meet the links, so a supplier holding many
+    links is never gathered in one task.
+    """
+    places = (t["inventory_supplier_x_loc"].where(F.col("primary_supplier") == F.lit("Y"))
+              .select("inventory_supplier_uid", "location_id"))
+    primary_at = distinct_counts(places, ["inventory_supplier_uid"], "location_id", "primary_locations")
+    links = (t["inventory_supplier"].where(flag_not("delete_flag") & F.col("cost").isNotNull())
+             .select("inventory_supplier_uid", "inv_mast_uid", "supplier_id", "cost"))
+    items = (t["inv_mast"].where(flag_not("delete_flag") & F.col("price1").isNotNull())
+             .select("inv_mast_uid", "item_id", "price1"))
+    return (items.join(links, "inv_mast_uid", "inner")
+            .where(F.col("cost") > F.col("price1"))
+            .join(primary_at, "inventory_supplier_uid", "inner")
+            .select("inv_mast_uid", "item_id", "inventory_supplier_uid", "supplier_id", "price1", "cost",
+                    (F.col("price1") - F.col("cost")).alias("margin"), "primary_locations"))
+
+
 def conflicting_stock_rows(t: Catalog) -> DataFrame:
     """Item and location pairs stored more than once with differing values.
 
@@ -318,6 +343,7 @@ run_payments_unknown_vendor = _job(payments_unknown_vendor)
 run_late_entered_orders = _job(late_entered_orders)
 run_min_max_inverted = _job(min_max_inverted)
 run_discount_group_mismatch = _job(discount_group_mismatch)
+run_items_priced_below_cost = _job(items_priced_below_cost)
 run_conflicting_stock_rows = _job(conflicting_stock_rows)
 run_orders_unknown_customer = _job(orders_unknown_customer)
 run_orders_foreign_contact = _job(orders_foreign_contact)

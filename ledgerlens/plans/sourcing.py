@@ -294,6 +294,43 @@ def stock_value_by_location(t: Catalog) -> DataFrame:
         F.sum(value).cast("decimal(38,8)").alias("value"))
 
 
+def stock_below_minimum(t: Catalog) -> DataFrame:
+    """Stock rows below their minimum, with the quantity to reorder and its cost.
+
+    Undeleted, stockable (``Y``) and not discontinued stock rows of undeleted
+    items whose quantity on hand is below ``inv_min``; a NULL flag, quantity
+    or minimum leaves the row out. The reorder quantity brings the row up to
+    the larger of its two limits, since some rows have the minimum above the
+    maximum. The supplier is the item's undeleted primary link at that
+    location with the lowest link uid, reduced to one row per item and
+    location before the join; without one, supplier, cost and value are NULL.
+    Each stock row gives one row, repeated stock rows included.
+    """
+    links = (t["inventory_supplier"].where(flag_not("delete_flag"))
+             .select("inventory_supplier_uid", "inv_mast_uid", "supplier_id", "cost"))
+    places = (t["inventory_supplier_x_loc"].where(F.col("primary_supplier") == F.lit("Y"))
+              .select("inventory_supplier_uid", "location_id"))
+    primary = first_match(links.join(places, "inventory_supplier_uid", "inner"),
+                          ["inv_mast_uid", "location_id"], "inventory_supplier_uid",
+                          ["supplier_id", "cost"])
+    short = (t["inv_loc"]
+             .where(flag_not("delete_flag") & (F.col("stockable") == F.lit("Y"))
+                    & flag_not("discontinued") & (F.col("qty_on_hand") < F.col("inv_min")))
+             .select("inv_mast_uid", "location_id", "qty_on_hand", "inv_min", "inv_max"))
+    items = t["inv_mast"].where(flag_not("delete_flag")).select("inv_mast_uid", "item_id")
+    target = F.greatest("inv_min", F.coalesce("inv_max", "inv_min"))
+    rows = (short.join(items, "inv_mast_uid", "inner")
+            .join(primary, ["inv_mast_uid", "location_id"], "left")
+            .withColumn("reorder_qty", (target - F.col("qty_on_hand")).cast("decimal(20,4)")))
+    return rows.select("location_id", "inv_mast_uid", "item_id", "qty_on_hand", "inv_min", "inv_max",
+                       "reorder_qty", "supplier_id", "cost",
+                       exact_product(F.col("reorder_qty"), F.col("cost")).alias("reorder_value"))
+
+
+def run_stock_below_minimum(spark: SparkSession, root: str) -> DataFrame:
+    return stock_below_minimum(Catalog(spark, root))
+
+
 def discount_group_sizes(t: Catalog, as_of=AS_OF) -> DataFrame:
     """Per location and stock discount group: current primary-sourced items and their suppliers.
 

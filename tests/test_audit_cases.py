@@ -66,3 +66,28 @@ def test_late_orders_use_whole_days(spark):
         {"order_no": 3, "order_date": None, "date_created": ts("2020-06-01 00:00:00")}])
     got = [(r.order_no, r.lag_days) for r in audits.late_entered_orders(t, 30).collect()]
     assert got == [(2, 30)]
+
+
+def test_items_priced_below_cost_need_a_primary_link_and_count_its_locations(spark):
+    items = [{"inv_mast_uid": 1, "item_id": "A", "price1": money(10), "delete_flag": "N"},
+             {"inv_mast_uid": 2, "item_id": "B", "price1": None, "delete_flag": "N"},
+             {"inv_mast_uid": 3, "item_id": "C", "price1": money(1), "delete_flag": None}]
+    links = [{"inventory_supplier_uid": 10, "inv_mast_uid": 1, "supplier_id": 7, "cost": money(12),
+              "delete_flag": "N"},
+             # Cost equal to the price, a link primary nowhere, a deleted link.
+             {"inventory_supplier_uid": 11, "inv_mast_uid": 1, "supplier_id": 8, "cost": money(10),
+              "delete_flag": "N"},
+             {"inventory_supplier_uid": 12, "inv_mast_uid": 1, "supplier_id": 9, "cost": money(20),
+              "delete_flag": "N"},
+             {"inventory_supplier_uid": 13, "inv_mast_uid": 1, "supplier_id": 6, "cost": money(20),
+              "delete_flag": "Y"},
+             {"inventory_supplier_uid": 20, "inv_mast_uid": 2, "supplier_id": 7, "cost": money(5),
+              "delete_flag": "N"},
+             {"inventory_supplier_uid": 30, "inv_mast_uid": 3, "supplier_id": 7, "cost": money(5),
+              "delete_flag": "N"}]
+    places = [{"inventory_supplier_uid": uid, "location_id": loc, "primary_supplier": flag}
+              for uid, loc, flag in [(10, 1, "Y"), (10, 2, "Y"), (10, 2, "Y"), (10, 3, "N"),
+                                     (11, 1, "Y"), (12, 1, "X"), (13, 1, "Y"), (20, 1, "Y"), (30, 1, "Y")]]
+    t = catalog(spark, inv_mast=items, inventory_supplier=links, inventory_supplier_x_loc=places)
+    got = [tuple(r) for r in audits.items_priced_below_cost(t).collect()]
+    assert got == [(1, "A", 10, 7, money(10), money(12), money(-2), 2)]

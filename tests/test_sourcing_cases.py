@@ -108,3 +108,41 @@ def test_serialized_items_keep_deleted_stock_and_drop_null_groups(spark):
     assert [(r.item_id, r.product_group_id) for r in got] == [("acmx-1", "9999")]
     outside = sourcing.serialized_items_outside_groups(t, ["ACMX"], ["311"]).collect()
     assert [(r.item_id, r.product_group_id) for r in outside] == [("acmx-1", "9999")]
+
+
+def test_stock_below_minimum_orders_up_to_the_larger_limit_from_the_first_primary_link(spark):
+    rows = [
+        # Short by 3 against a maximum of 5; two primary links, the lower uid wins.
+        sourced(1, 3, supplier=7, link_uid=70, stock_extra={"qty_on_hand": money(1), "inv_min": money(2)},
+                link_extra={"cost": money("1.25")}),
+        (None, {"inventory_supplier_uid": 71, "inv_mast_uid": 1, "supplier_id": 8, "delete_flag": "N",
+                "cost": money(9)},
+         {"inventory_supplier_uid": 71, "location_id": 3, "primary_supplier": "Y"}),
+        # Minimum above maximum: order up to the minimum.
+        sourced(2, 3, stock_extra={"qty_on_hand": money(0), "inv_min": money(6), "inv_max": money(4)},
+                link_extra={"cost": money(2)}),
+        # NULL maximum: order up to the minimum; no primary link here, so no supplier.
+        ({"inv_mast_uid": 3, "location_id": 4, "delete_flag": "N", "stockable": "Y", "discontinued": "N",
+          "qty_on_hand": money("-1.5"), "inv_min": money(1), "inv_max": None},
+         {"inventory_supplier_uid": 30, "inv_mast_uid": 3, "supplier_id": 7, "delete_flag": "N"},
+         {"inventory_supplier_uid": 30, "location_id": 5, "primary_supplier": "Y"}),
+        # Left out: at the minimum, not stockable, NULL discontinued flag, NULL quantity.
+        sourced(4, 3, stock_extra={"qty_on_hand": money(1), "inv_min": money(1)}),
+        sourced(5, 3, stock_extra={"qty_on_hand": money(0), "stockable": "N"}),
+        sourced(6, 3, stock_extra={"qty_on_hand": money(0), "discontinued": None}),
+        sourced(7, 3, stock_extra={"qty_on_hand": None}),
+    ]
+    for stock, _, _ in rows:
+        if stock is not None:
+            stock.setdefault("discontinued", "N")
+    items = [item(uid, f"I{uid}") for uid in range(1, 8)]
+    data = tables(items, rows)
+    # The same short stock row extracted twice is listed twice.
+    data["inv_loc"].append(dict(data["inv_loc"][0]))
+    got = sorted(tuple(r) for r in sourcing.stock_below_minimum(catalog(spark, **data)).collect())
+    one = (3, 1, "I1", money(1), money(2), money(5), money(4), 7, money("1.25"), money(5))
+    assert got == sorted([
+        one, one,
+        (3, 2, "I2", money(0), money(6), money(4), money(6), 7, money(2), money(12)),
+        (4, 3, "I3", money("-1.5"), money(1), None, money("2.5"), None, None, None),
+    ])
