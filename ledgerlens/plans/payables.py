@@ -46,6 +46,26 @@ def vendor_payment_totals_by_year(t: Catalog) -> DataFrame:
                  F.sum("check_amount").alias("amount")))
 
 
+def vendor_payment_reversals(t: Catalog) -> DataFrame:
+    """Reversed payments per vendor and calendar year, beside all payments.
+
+    Over non-void payments (a NULL void flag fails the test, like every flag
+    test): per vendor id and year of the check date with at least one
+    negative amount, the number of payments, the number and sum of the
+    negative ones (reversals) and their share of the payments. Payment rows
+    count as they are stored, repeated rows included; vendor ids without a
+    vendor row are kept, their audit is separate.
+    """
+    paid = t["payments"].where(flag_not("void")).select("vendor_id", "check_date", "check_amount")
+    negative = F.col("check_amount") < F.lit(0)
+    per_year = paid.groupBy("vendor_id", F.year("check_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count(F.when(negative, F.lit(1))).alias("reversals"),
+        F.sum(F.when(negative, F.col("check_amount"))).cast("decimal(29,4)").alias("reversed_amount"))
+    return (per_year.where(F.col("reversals") > F.lit(0))
+            .withColumn("reversal_share", F.col("reversals") / F.col("payments")))
+
+
 def eligible_vendors(t: Catalog, bank_no: int = BANK_NO) -> DataFrame:
     """Vendors with an address, a supported method and a non-void payment
     from the chosen bank of their own company (any date, cleared or not)."""
@@ -238,5 +258,9 @@ def run_remit_address_from_contact(spark: SparkSession, root: str) -> DataFrame:
     return remit_address_from_contact(Catalog(spark, root))
 
 
+def run_vendor_payment_reversals(spark: SparkSession, root: str) -> DataFrame:
+    return vendor_payment_reversals(Catalog(spark, root))
+
+
 def run_vendor_payment_method_summary(spark: SparkSession, root: str) -> DataFrame:
     return vendor_payment_method_summary(Catalog(spark, root))

@@ -327,6 +327,28 @@ def stock_below_minimum(t: Catalog) -> DataFrame:
                        exact_product(F.col("reorder_qty"), F.col("cost")).alias("reorder_value"))
 
 
+def reorder_by_supplier(t: Catalog) -> DataFrame:
+    """Reorder totals per location and primary supplier: one purchase order each.
+
+    The rows of ``stock_below_minimum`` summed per location and supplier:
+    stock rows, distinct items, reorder quantity and value. Rows without a
+    primary supplier at their location form the group with a NULL supplier
+    and a NULL value, so purchasing sees what needs a supplier first. Sums
+    are combined in each task before the shuffle, so a supplier holding many
+    links never meets its rows in one task.
+    """
+    rows = stock_below_minimum(t)
+    return rows.groupBy("location_id", "supplier_id").agg(
+        F.count(F.lit(1)).alias("stock_rows"),
+        F.countDistinct("inv_mast_uid").alias("items"),
+        F.sum("reorder_qty").cast("decimal(30,4)").alias("reorder_qty"),
+        F.sum("reorder_value").cast("decimal(38,8)").alias("reorder_value"))
+
+
+def run_reorder_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    return reorder_by_supplier(Catalog(spark, root))
+
+
 def run_stock_below_minimum(spark: SparkSession, root: str) -> DataFrame:
     return stock_below_minimum(Catalog(spark, root))
 

@@ -122,3 +122,17 @@ def test_results_late_on_the_end_date_are_kept_with_the_header_date(spark):
     t = catalog(spark, **_count_tables([(1, 10)], created="2000-12-31 23:59:59"))
     got = counts.cycle_count_accuracy(t, "2000-01-01", "2000-12-31", 5).collect()
     assert [r.adjustment_date for r in got] == [ts("2000-05-01 00:00:00")]
+
+
+def test_reversals_count_repeated_rows_and_skip_void_and_unflagged_payments(spark):
+    def pay(vendor, date, amount, void="N"):
+        return {"check_no": 1, "vendor_id": vendor, "check_date": ts(date), "check_amount": money(amount),
+                "void": void}
+    rows = [pay(1, "2024-02-01 00:00:00", 100), pay(1, "2024-03-01 00:00:00", -40),
+            pay(1, "2024-03-01 00:00:00", -40), pay(1, "2024-04-01 00:00:00", 10),
+            pay(1, "2024-05-01 00:00:00", -500, void="Y"), pay(1, "2024-05-01 00:00:00", -7, void=None),
+            # A year without reversals and a vendor with no vendor row.
+            pay(1, "2025-01-01 00:00:00", 5), pay(99, "2023-06-01 00:00:00", -1)]
+    t = catalog(spark, payments=rows)
+    got = sorted(tuple(r) for r in payables.vendor_payment_reversals(t).collect())
+    assert got == [(1, 2024, 4, 2, money(-80), 0.5), (99, 2023, 1, 1, money(-1), 1.0)]

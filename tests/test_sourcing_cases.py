@@ -146,3 +146,25 @@ def test_stock_below_minimum_orders_up_to_the_larger_limit_from_the_first_primar
         (3, 2, "I2", money(0), money(6), money(4), money(6), 7, money(2), money(12)),
         (4, 3, "I3", money("-1.5"), money(1), None, money("2.5"), None, None, None),
     ])
+
+
+def test_reorder_totals_per_supplier_keep_unsourced_rows_apart(spark):
+    rows = [sourced(1, 3, supplier=7, stock_extra={"qty_on_hand": money(0)}, link_extra={"cost": money(2)}),
+            sourced(2, 3, supplier=7, stock_extra={"qty_on_hand": money(4)}, link_extra={"cost": money(1)}),
+            sourced(3, 3, supplier=8, stock_extra={"qty_on_hand": money(0)}, link_extra={"cost": None}),
+            ({"inv_mast_uid": 4, "location_id": 3, "delete_flag": "N", "stockable": "Y",
+              "qty_on_hand": money(0), "inv_min": money(2), "inv_max": money(3)},
+             {"inventory_supplier_uid": 40, "inv_mast_uid": 4, "supplier_id": 7, "delete_flag": "Y"},
+             {"inventory_supplier_uid": 40, "location_id": 3, "primary_supplier": "Y"})]
+    for stock, _, _ in rows:
+        stock["discontinued"] = "N"
+        stock["inv_min"] = money(5) if stock["inv_mast_uid"] < 4 else stock["inv_min"]
+    data = tables([item(uid, f"I{uid}") for uid in range(1, 5)], rows)
+    # Item 1 stored twice at the location: two stock rows, one item.
+    data["inv_loc"].append(dict(data["inv_loc"][0]))
+    got = sorted(tuple(r) for r in sourcing.reorder_by_supplier(catalog(spark, **data)).collect()
+                 if r.supplier_id is not None)
+    unsourced = [tuple(r) for r in sourcing.reorder_by_supplier(catalog(spark, **data)).collect()
+                 if r.supplier_id is None]
+    assert got == [(3, 7, 3, 2, money(11), money(21)), (3, 8, 1, 1, money(5), None)]
+    assert unsourced == [(3, None, 1, 1, money(3), None)]
