@@ -353,6 +353,37 @@ def run_stock_below_minimum(spark: SparkSession, root: str) -> DataFrame:
     return stock_below_minimum(Catalog(spark, root))
 
 
+def item_supplier_cost_spread(t: Catalog) -> DataFrame:
+    """Spread of supplier costs per item, with the cheapest link.
+
+    Per undeleted item with two or more undeleted supplier links that carry a
+    cost: the number of such links and of distinct suppliers, the lowest and
+    highest cost, their difference, and the cheapest link (lowest cost, then
+    lowest link uid) with its supplier. Links are reduced to one row per item
+    with partial aggregation before the shuffle, and only then meet the item
+    master.
+    """
+    links = (t["inventory_supplier"].where(flag_not("delete_flag") & F.col("cost").isNotNull())
+             .select("inventory_supplier_uid", "inv_mast_uid", "supplier_id", "cost"))
+    per_item = (links.groupBy("inv_mast_uid").agg(
+        F.count(F.lit(1)).alias("links"),
+        F.countDistinct("supplier_id").alias("suppliers"),
+        F.min("cost").alias("min_cost"),
+        F.max("cost").alias("max_cost"),
+        F.min(F.struct("cost", "inventory_supplier_uid", "supplier_id")).alias("_cheapest"))
+        .where(F.col("links") >= F.lit(2)))
+    items = t["inv_mast"].where(flag_not("delete_flag")).select("inv_mast_uid", "item_id")
+    return (per_item.join(items, "inv_mast_uid", "inner")
+            .select("inv_mast_uid", "item_id", "links", "suppliers", "min_cost", "max_cost",
+                    (F.col("max_cost") - F.col("min_cost")).alias("spread"),
+                    F.col("_cheapest.inventory_supplier_uid").alias("cheapest_link"),
+                    F.col("_cheapest.supplier_id").alias("cheapest_supplier")))
+
+
+def run_item_supplier_cost_spread(spark: SparkSession, root: str) -> DataFrame:
+    return item_supplier_cost_spread(Catalog(spark, root))
+
+
 def discount_group_sizes(t: Catalog, as_of=AS_OF) -> DataFrame:
     """Per location and stock discount group: current primary-sourced items and their suppliers.
 

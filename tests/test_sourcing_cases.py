@@ -168,3 +168,18 @@ def test_reorder_totals_per_supplier_keep_unsourced_rows_apart(spark):
                  if r.supplier_id is None]
     assert got == [(3, 7, 3, 2, money(11), money(21)), (3, 8, 1, 1, money(5), None)]
     assert unsourced == [(3, None, 1, 1, money(3), None)]
+
+
+def test_cost_spread_breaks_cost_ties_by_link_uid_and_needs_two_costed_links(spark):
+    def link(uid, item_uid, supplier, cost, delete_flag="N"):
+        return {"inventory_supplier_uid": uid, "inv_mast_uid": item_uid, "supplier_id": supplier,
+                "cost": None if cost is None else money(cost), "delete_flag": delete_flag}
+    links = [link(12, 1, 8, 3), link(11, 1, 7, 3), link(13, 1, 7, 9),
+             # One costed link only: a NULL cost and a deleted link do not count.
+             link(21, 2, 7, 1), link(22, 2, 8, None), link(23, 2, 9, 5, delete_flag="Y"),
+             # A deleted item.
+             link(31, 3, 7, 1), link(32, 3, 8, 2)]
+    items = [item(1, "A"), item(2, "B"), item(3, "C", delete_flag="Y")]
+    t = catalog(spark, inv_mast=items, inventory_supplier=links)
+    got = [tuple(r) for r in sourcing.item_supplier_cost_spread(t).collect()]
+    assert got == [(1, "A", 3, 2, money(3), money(9), money(6), 11, 7)]
