@@ -294,6 +294,16 @@ def stock_value_by_location(t: Catalog) -> DataFrame:
         F.sum(value).cast("decimal(38,8)").alias("value"))
 
 
+def _first_primary_link(t: Catalog) -> DataFrame:
+    """Supplier and cost of the lowest-uid undeleted primary link per item and location."""
+    links = (t["inventory_supplier"].where(flag_not("delete_flag"))
+             .select("inventory_supplier_uid", "inv_mast_uid", "supplier_id", "cost"))
+    places = (t["inventory_supplier_x_loc"].where(F.col("primary_supplier") == F.lit("Y"))
+              .select("inventory_supplier_uid", "location_id"))
+    return first_match(links.join(places, "inventory_supplier_uid", "inner"),
+                       ["inv_mast_uid", "location_id"], "inventory_supplier_uid", ["supplier_id", "cost"])
+
+
 def stock_below_minimum(t: Catalog) -> DataFrame:
     """Stock rows below their minimum, with the quantity to reorder and its cost.
 
@@ -306,13 +316,7 @@ def stock_below_minimum(t: Catalog) -> DataFrame:
     location before the join; without one, supplier, cost and value are NULL.
     Each stock row gives one row, repeated stock rows included.
     """
-    links = (t["inventory_supplier"].where(flag_not("delete_flag"))
-             .select("inventory_supplier_uid", "inv_mast_uid", "supplier_id", "cost"))
-    places = (t["inventory_supplier_x_loc"].where(F.col("primary_supplier") == F.lit("Y"))
-              .select("inventory_supplier_uid", "location_id"))
-    primary = first_match(links.join(places, "inventory_supplier_uid", "inner"),
-                          ["inv_mast_uid", "location_id"], "inventory_supplier_uid",
-                          ["supplier_id", "cost"])
+    primary = _first_primary_link(t)
     short = (t["inv_loc"]
              .where(flag_not("delete_flag") & (F.col("stockable") == F.lit("Y"))
                     & flag_not("discontinued") & (F.col("qty_on_hand") < F.col("inv_min")))
@@ -327,6 +331,32 @@ def stock_below_minimum(t: Catalog) -> DataFrame:
                        exact_product(F.col("reorder_qty"), F.col("cost")).alias("reorder_value"))
 
 
+def stock_above_maximum(t: Catalog) -> DataFrame:
+    """Stock rows holding more than their maximum, with the excess and its value.
+
+    Undeleted stock rows of undeleted items whose quantity on hand exceeds
+    ``inv_max``; a NULL quantity or maximum leaves the row out. The excess is
+    valued at the cost of the item's lowest-uid undeleted primary link at that
+    location (NULL without one), to plan transfers to short locations or
+    clearance; the stock row's discontinued flag is shown beside it. Each
+    stock row gives one row, repeated stock rows included.
+    """
+    over = (t["inv_loc"]
+            .where(flag_not("delete_flag") & (F.col("qty_on_hand") > F.col("inv_max")))
+            .select("inv_mast_uid", "location_id", "discontinued", "qty_on_hand", "inv_max"))
+    items = t["inv_mast"].where(flag_not("delete_flag")).select("inv_mast_uid", "item_id")
+    rows = (over.join(items, "inv_mast_uid", "inner")
+            .join(_first_primary_link(t), ["inv_mast_uid", "location_id"], "left")
+            .withColumn("excess_qty", (F.col("qty_on_hand") - F.col("inv_max")).cast("decimal(20,4)")))
+    return rows.select("location_id", "inv_mast_uid", "item_id", "discontinued", "qty_on_hand", "inv_max",
+                       "excess_qty", "supplier_id", "cost",
+                       exact_product(F.col("excess_qty"), F.col("cost")).alias("excess_value"))
+
+
+def run_stock_above_maximum(spark: SparkSession, root: str) -> DataFrame:
+    return stock_above_maximum(Catalog(spark, root))
+
+
 def reorder_by_supplier(t: Catalog) -> DataFrame:
     """Reorder totals per location and primary supplier: one purchase order each.
 

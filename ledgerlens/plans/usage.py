@@ -276,6 +276,36 @@ def approx_heavy_hitter_items(t: Catalog, min_share: float = 0.01) -> DataFrame:
     return shares.where(F.col("share") >= F.lit(min_share))
 
 
+def items_sold_below_cost(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
+    """Items sold below their lowest supplier cost on live lines entered in the window.
+
+    The lowest cost over an item's undeleted supplier links is one row per
+    item. Live lines in the window with a quantity are first summed per item
+    and unit price (combined in each task before the shuffle, so the hot item
+    reaches the join as a few rows); a price below the item's lowest cost
+    marks those lines. Per undeleted item with such lines: the lowest cost,
+    the lines, their quantity and the margin lost, the sum of
+    ``(lowest cost - unit price) * quantity`` (returns count with their sign).
+    """
+    costs = (t["inventory_supplier"].where(flag_not("delete_flag") & F.col("cost").isNotNull())
+             .groupBy("inv_mast_uid").agg(F.min("cost").alias("lowest_cost")))
+    per_price = (live_line_facts(t)
+                 .where(entry_window("date_created", since, as_of) & F.col("qty_ordered").isNotNull()
+                        & F.col("unit_price").isNotNull())
+                 .groupBy("inv_mast_uid", "unit_price")
+                 .agg(F.count(F.lit(1)).alias("lines"),
+                      F.sum("qty_ordered").cast("decimal(29,4)").alias("qty_ordered")))
+    below = (per_price.join(costs, "inv_mast_uid", "inner")
+             .where(F.col("unit_price") < F.col("lowest_cost")))
+    lost = exact_product(F.col("qty_ordered"), (F.col("lowest_cost") - F.col("unit_price")))
+    per_item = below.groupBy("inv_mast_uid", "lowest_cost").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("qty_ordered").cast("decimal(29,4)").alias("qty_ordered"),
+        F.sum(lost).cast("decimal(38,8)").alias("lost_margin"))
+    return _with_live_item(per_item, t).select("inv_mast_uid", "item_id", "lowest_cost", "lines",
+                                               "qty_ordered", "lost_margin")
+
+
 def customer_top_items(t: Catalog, as_of: str = "2026-07-01 00:00:00", n: int = 5) -> DataFrame:
     """Each customer's ``n`` items with the largest live ordered quantity in the year up to ``as_of``."""
     per_pair = (live_line_facts(t).where(trailing_year("order_date", as_of))
@@ -376,6 +406,10 @@ def run_approx_heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
     return approx_heavy_hitter_items(Catalog(spark, root))
 
 
+def run_items_sold_below_cost(spark: SparkSession, root: str) -> DataFrame:
+    return items_sold_below_cost(Catalog(spark, root))
+
+
 def run_customer_top_items(spark: SparkSession, root: str) -> DataFrame:
     return customer_top_items(Catalog(spark, root))
 

@@ -183,3 +183,24 @@ def test_cost_spread_breaks_cost_ties_by_link_uid_and_needs_two_costed_links(spa
     t = catalog(spark, inv_mast=items, inventory_supplier=links)
     got = [tuple(r) for r in sourcing.item_supplier_cost_spread(t).collect()]
     assert got == [(1, "A", 3, 2, money(3), money(9), money(6), 11, 7)]
+
+
+def test_stock_above_maximum_values_the_excess_at_the_first_primary_link(spark):
+    rows = [sourced(1, 3, link_uid=70, stock_extra={"qty_on_hand": money(8), "discontinued": "Y"},
+                    link_extra={"cost": money("0.5")}),
+            (None, {"inventory_supplier_uid": 71, "inv_mast_uid": 1, "supplier_id": 8, "delete_flag": "N",
+                    "cost": money(9)},
+             {"inventory_supplier_uid": 71, "location_id": 3, "primary_supplier": "Y"}),
+            # At the maximum, NULL maximum, deleted stock row: left out.
+            sourced(2, 3, stock_extra={"qty_on_hand": money(5)}),
+            sourced(3, 3, stock_extra={"qty_on_hand": money(50), "inv_max": None}),
+            sourced(4, 3, stock_extra={"qty_on_hand": money(50), "delete_flag": "Y"}),
+            # Above the maximum where the item has no primary link.
+            ({"inv_mast_uid": 5, "location_id": 4, "delete_flag": "N", "qty_on_hand": money("5.25"),
+              "inv_max": money(5)},
+             {"inventory_supplier_uid": 50, "inv_mast_uid": 5, "supplier_id": 7, "delete_flag": "N"},
+             {"inventory_supplier_uid": 50, "location_id": 9, "primary_supplier": "Y"})]
+    data = tables([item(uid, f"I{uid}") for uid in range(1, 6)], rows)
+    got = sorted(tuple(r) for r in sourcing.stock_above_maximum(catalog(spark, **data)).collect())
+    assert got == [(3, 1, "I1", "Y", money(8), money(5), money(3), 7, money("0.5"), money("1.5")),
+                   (4, 5, "I5", None, money("5.25"), money(5), money("0.25"), None, None, None)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ledgerlens.plans import usage
 
-from builders import catalog, live_header, live_item, live_line, ts
+from builders import catalog, live_header, live_item, live_line, money, ts
 
 AS_OF = "2026-06-15 10:00:00"
 SINCE = "2024-01-01 00:00:00"
@@ -151,3 +151,31 @@ def test_distinct_customer_sketch_stays_within_five_percent(spark, sf001):
            for r in usage.approx_distinct_customers_per_item(t, rsd=0.01).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= round(0.05 * exact[k]) for k in exact)
+
+
+def test_items_sold_below_cost_use_the_lowest_undeleted_cost_and_net_returns(spark):
+    links = [{"inventory_supplier_uid": 10, "inv_mast_uid": 1, "supplier_id": 7, "cost": money(5),
+              "delete_flag": "N"},
+             {"inventory_supplier_uid": 11, "inv_mast_uid": 1, "supplier_id": 8, "cost": money(4),
+              "delete_flag": "N"},
+             # A deleted cheaper link and a link without a cost do not count.
+             {"inventory_supplier_uid": 12, "inv_mast_uid": 1, "supplier_id": 9, "cost": money(1),
+              "delete_flag": "Y"},
+             {"inventory_supplier_uid": 13, "inv_mast_uid": 1, "supplier_id": 6, "cost": None,
+              "delete_flag": "N"},
+             {"inventory_supplier_uid": 20, "inv_mast_uid": 2, "supplier_id": 7, "cost": money(1),
+              "delete_flag": "N"}]
+    headers = [live_header(1, "2025-03-01 10:00:00"), live_header(2, "2020-03-01 10:00:00")]
+    lines = [live_line(1, 1, line_no=1, qty=3, unit_price=money("2.5")),
+             live_line(1, 1, line_no=1, qty=3, unit_price=money("2.5")),
+             live_line(1, 1, line_no=2, qty=-1, unit_price=money(3)),
+             live_line(1, 1, line_no=3, qty=1, unit_price=money(4)),
+             live_line(1, 1, line_no=4, qty=2, unit_price=None),
+             # Outside the window, and an item sold above its cost.
+             live_line(2, 1, line_no=1, qty=9, unit_price=money(1)),
+             live_line(1, 2, line_no=5, qty=1, unit_price=money(2))]
+    t = catalog(spark, inv_mast=[live_item(1), live_item(2)], inventory_supplier=links,
+                oe_hdr=headers, oe_line=lines)
+    got = [tuple(r) for r in usage.items_sold_below_cost(t).collect()]
+    # Two repeated lines of 3 at 2.50 lose 9; the return of 1 at 3.00 gives back 1.
+    assert got == [(1, "ITEM-1", money(4), 3, money(5), money(8))]
