@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from helpers import job_for
@@ -31,6 +33,8 @@ def test_no_python_and_no_pairing_joins(spark, sf0001, name):
     ("serialized_items_report", "In(product_group_id"),
     ("top_contacts_per_customer", "In(customer_id"),
     ("hub_item_status", "EqualTo(delete_flag,N)"),
+    ("vendor_payment_reversals", "Not(EqualTo(void,Y))"),
+    ("items_sold_below_cost", "GreaterThanOrEqual(date_created"),
 ])
 def test_filters_reach_the_parquet_scan(spark, sf0001, name, fragment):
     plan = physical_plan(job_for(name)(spark, sf0001))
@@ -52,7 +56,14 @@ def test_top_n_is_limited_before_the_shuffle(spark, sf0001, name):
 
 
 @pytest.mark.parametrize("name", ["item_last_live_order", "approx_distinct_customers_per_item",
-                                  "vendor_payment_totals", "audit_payments_unknown_vendor"])
+                                  "vendor_payment_totals", "audit_payments_unknown_vendor",
+                                  "items_sold_below_cost", "vendor_payment_reversals"])
 def test_large_inputs_are_combined_before_the_shuffle(spark, sf0001, name):
     plan = physical_plan(job_for(name)(spark, sf0001))
     assert "partial_" in plan or "HashAggregate(keys=[inv_mast_uid, customer_id], functions=[]" in plan, plan
+
+
+def test_lines_meet_the_item_costs_already_summed_per_item_and_price(spark, sf0001):
+    plan = physical_plan(job_for("items_sold_below_cost")(spark, sf0001))
+    assert "partial_count(1)" in plan, plan
+    assert re.search(r"keys=\[inv_mast_uid(#\d+L?)?, unit_price(#\d+)?\]", plan), plan
