@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (exact_product, flag_not, starts_with_any_ci, starts_with_ci,
                                           still_current, text_equals)
-from ledgerlens.operators.relational import count_flag, distinct_counts, first_match
+from ledgerlens.operators.relational import count_flag, distinct_counts, first_match, top_n_per_group
 from ledgerlens.sources.catalog import Catalog
 
 # Parameters of the standard sourcing run. Location 13 is the hub
@@ -414,6 +414,33 @@ def run_item_supplier_cost_spread(spark: SparkSession, root: str) -> DataFrame:
     return item_supplier_cost_spread(Catalog(spark, root))
 
 
+def supplier_concentration(t: Catalog) -> DataFrame:
+    """How much of each location's primary sourcing rests on its largest supplier.
+
+    Over primary sourcing rows (nothing deleted): per location, the distinct
+    items and suppliers, the supplier primary for the most distinct items
+    there (ties go to the lowest supplier id), its item count and its share
+    of the location's items. An item with several primary suppliers counts
+    once for the location and once for each of them. Distinct counts run in
+    two balanced steps, since the hub holds most stock rows; the top supplier
+    is a window group limit over one row per location and supplier.
+    """
+    rows = _sourcing(t).select("location_id", "supplier_id", "inv_mast_uid")
+    per_supplier = distinct_counts(rows, ["location_id", "supplier_id"], "inv_mast_uid", "items")
+    per_location = distinct_counts(rows, ["location_id"], "inv_mast_uid", "items")
+    suppliers = per_supplier.groupBy("location_id").agg(F.count(F.lit(1)).alias("suppliers"))
+    top = (top_n_per_group(per_supplier, ["location_id"], [F.desc("items"), F.asc("supplier_id")], 1, "_rank")
+           .select("location_id", F.col("supplier_id").alias("top_supplier_id"),
+                   F.col("items").alias("top_supplier_items")))
+    return (per_location.join(suppliers, "location_id", "inner").join(top, "location_id", "inner")
+            .select("location_id", "items", "suppliers", "top_supplier_id", "top_supplier_items",
+                    (F.col("top_supplier_items") / F.col("items")).alias("top_supplier_share")))
+
+
+def run_supplier_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return supplier_concentration(Catalog(spark, root))
+
+
 def discount_group_sizes(t: Catalog, as_of=AS_OF) -> DataFrame:
     """Per location and stock discount group: current primary-sourced items and their suppliers.
 

@@ -204,3 +204,14 @@ def test_stock_above_maximum_values_the_excess_at_the_first_primary_link(spark):
     got = sorted(tuple(r) for r in sourcing.stock_above_maximum(catalog(spark, **data)).collect())
     assert got == [(3, 1, "I1", "Y", money(8), money(5), money(3), 7, money("0.5"), money("1.5")),
                    (4, 5, "I5", None, money("5.25"), money(5), money("0.25"), None, None, None)]
+
+
+def test_supplier_concentration_counts_items_once_and_breaks_ties_by_supplier_id(spark):
+    rows = [sourced(1, 3, supplier=8), sourced(2, 3, supplier=7),
+            # Item 3 has two primary suppliers at location 3, and its stock row is repeated.
+            sourced(3, 3, supplier=7, link_uid=37), sourced(3, 3, supplier=8, link_uid=38),
+            sourced(4, 3, supplier=9, stock_extra={"delete_flag": "Y"}),
+            sourced(5, 4, supplier=9)]
+    data = tables([item(uid, f"I{uid}") for uid in range(1, 6)], rows)
+    got = sorted(tuple(r) for r in sourcing.supplier_concentration(catalog(spark, **data)).collect())
+    assert got == [(3, 3, 2, 7, 2, 2 / 3), (4, 1, 1, 9, 1, 1.0)]
