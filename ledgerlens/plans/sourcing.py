@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (exact_product, flag_not, starts_with_any_ci, starts_with_ci,
                                           still_current, text_equals)
-from ledgerlens.operators.relational import count_flag, distinct_counts, first_match, top_n_per_group
+from ledgerlens.operators.relational import count_flag, distinct_counts, first_match
 from ledgerlens.sources.catalog import Catalog
 
 # Parameters of the standard sourcing run. Location 13 is the hub
@@ -421,20 +421,31 @@ def supplier_concentration(t: Catalog) -> DataFrame:
     items and suppliers, the supplier primary for the most distinct items
     there (ties go to the lowest supplier id), its item count and its share
     of the location's items. An item with several primary suppliers counts
-    once for the location and once for each of them. Distinct counts run in
-    two balanced steps, since the hub holds most stock rows; the top supplier
-    is a window group limit over one row per location and supplier.
+    once for the location and once for each of them.
+
+    One chain, so the sourcing join runs once: distinct (location, supplier,
+    item) triples, shuffled on all three keys so the hub (most stock rows) is
+    spread over many tasks; each item's first supplier at a location marked
+    by a window over (location, item), whose partitions hold one row per
+    supplier of the item; counts per location and supplier, combined before
+    the shuffle; and one aggregate per location that also picks the top
+    supplier, so no location's rows are gathered or joined back.
     """
-    rows = _sourcing(t).select("location_id", "supplier_id", "inv_mast_uid")
-    per_supplier = distinct_counts(rows, ["location_id", "supplier_id"], "inv_mast_uid", "items")
-    per_location = distinct_counts(rows, ["location_id"], "inv_mast_uid", "items")
-    suppliers = per_supplier.groupBy("location_id").agg(F.count(F.lit(1)).alias("suppliers"))
-    top = (top_n_per_group(per_supplier, ["location_id"], [F.desc("items"), F.asc("supplier_id")], 1, "_rank")
-           .select("location_id", F.col("supplier_id").alias("top_supplier_id"),
-                   F.col("items").alias("top_supplier_items")))
-    return (per_location.join(suppliers, "location_id", "inner").join(top, "location_id", "inner")
-            .select("location_id", "items", "suppliers", "top_supplier_id", "top_supplier_items",
-                    (F.col("top_supplier_items") / F.col("items")).alias("top_supplier_share")))
+    triples = _sourcing(t).select("location_id", "supplier_id", "inv_mast_uid").distinct()
+    by_item = Window.partitionBy("location_id", "inv_mast_uid").orderBy("supplier_id")
+    marked = triples.withColumn("_first", F.row_number().over(by_item) == F.lit(1))
+    per_supplier = marked.groupBy("location_id", "supplier_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count(F.when(F.col("_first"), F.lit(1))).alias("_first_items"))
+    per_location = per_supplier.groupBy("location_id").agg(
+        F.sum("_first_items").alias("items"),
+        F.count(F.lit(1)).alias("suppliers"),
+        F.min(F.struct((-F.col("items")).alias("less_items"), F.col("supplier_id"))).alias("_top"))
+    top_items = -F.col("_top.less_items")
+    return per_location.select("location_id", "items", "suppliers",
+                               F.col("_top.supplier_id").alias("top_supplier_id"),
+                               top_items.alias("top_supplier_items"),
+                               (top_items / F.col("items")).alias("top_supplier_share"))
 
 
 def run_supplier_concentration(spark: SparkSession, root: str) -> DataFrame:
