@@ -21,12 +21,17 @@ from ledgerlens.sources.schemas import SCHEMAS
 
 
 def order_lines_without_order(t: Catalog) -> DataFrame:
-    """Order numbers on lines that have no header, with line and item counts."""
+    """Order numbers on lines that have no header, with line and item counts.
+
+    One pass over the lines: orphan lines are counted per order and item
+    (combined before the shuffle), then per order, where the number of
+    non-NULL item groups is the number of distinct items.
+    """
     headers = t["oe_hdr"].select("order_no")
-    orphans = t["oe_line"].join(headers, "order_no", "left_anti")
-    lines = orphans.groupBy("order_no").agg(F.count(F.lit(1)).alias("lines"))
-    items = distinct_counts(orphans, ["order_no"], "inv_mast_uid", "items")
-    return lines.join(items, "order_no", "inner").select("order_no", "lines", "items")
+    orphans = t["oe_line"].select("order_no", "inv_mast_uid").join(headers, "order_no", "left_anti")
+    per_item = orphans.groupBy("order_no", "inv_mast_uid").agg(F.count(F.lit(1)).alias("_n"))
+    return per_item.groupBy("order_no").agg(F.sum("_n").cast("bigint").alias("lines"),
+                                            F.count("inv_mast_uid").alias("items"))
 
 
 def orders_without_lines(t: Catalog) -> DataFrame:
