@@ -233,19 +233,22 @@ def serialized_items_outside_groups(t: Catalog, prefixes: Sequence[str] = ("ACMX
 def location_assortment_summary(t: Catalog) -> DataFrame:
     """Stock rows, distinct items and flagged rows per location.
 
-    The hub holds most stock rows, so its distinct items are counted in two
-    balanced steps rather than gathered in one task.
+    The hub holds most stock rows, so rows are first counted per location
+    and item (spread over many tasks by item), then per location, where the
+    number of non-NULL item groups is the number of distinct items: one pass
+    over the stock rows, combined before each shuffle.
     """
-    stock = t["inv_loc"]
-    flags = stock.groupBy("location_id").agg(
-        F.count(F.lit(1)).alias("stock_rows"),
-        count_flag("stockable").alias("stockable"),
-        count_flag("delete_flag").alias("deleted"),
-        count_flag("discontinued").alias("discontinued"))
-    items = distinct_counts(stock, ["location_id"], "inv_mast_uid", "items")
-    return (flags.join(items, "location_id", "left")
-            .select("location_id", "stock_rows", F.coalesce("items", F.lit(0)).alias("items"),
-                    "stockable", "deleted", "discontinued"))
+    per_item = t["inv_loc"].groupBy("location_id", "inv_mast_uid").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        count_flag("stockable").alias("_stockable"),
+        count_flag("delete_flag").alias("_deleted"),
+        count_flag("discontinued").alias("_discontinued"))
+    return per_item.groupBy("location_id").agg(
+        F.sum("_rows").cast("bigint").alias("stock_rows"),
+        F.count("inv_mast_uid").alias("items"),
+        F.sum("_stockable").cast("bigint").alias("stockable"),
+        F.sum("_deleted").cast("bigint").alias("deleted"),
+        F.sum("_discontinued").cast("bigint").alias("discontinued"))
 
 
 def supplier_item_coverage(t: Catalog) -> DataFrame:
