@@ -254,21 +254,27 @@ def location_assortment_summary(t: Catalog) -> DataFrame:
 def supplier_item_coverage(t: Catalog) -> DataFrame:
     """Items linked, items primarily sourced and primary locations per supplier.
 
-    Distinct counts run in two balanced steps: one supplier holds about a
-    twelfth of all links.
+    One supplier holds about a twelfth of all links, so every distinct count
+    runs in two balanced steps. Linked and primary items come from one
+    aggregate per supplier and item that carries whether any of the links is
+    primary somewhere; primary locations are distinct (supplier, location)
+    pairs of the primary links.
     """
     links = (t["inventory_supplier"].where(flag_not("delete_flag"))
              .select("inventory_supplier_uid", "inv_mast_uid", "supplier_id"))
-    linked = distinct_counts(links, ["supplier_id"], "inv_mast_uid", "linked_items")
     places = (t["inventory_supplier_x_loc"].where(F.col("primary_supplier") == F.lit("Y"))
               .select("inventory_supplier_uid", "location_id"))
-    primary = links.join(places, "inventory_supplier_uid", "inner")
-    primary_items = distinct_counts(primary, ["supplier_id"], "inv_mast_uid", "primary_items")
-    primary_locations = distinct_counts(primary, ["supplier_id"], "location_id", "primary_locations")
-    return (linked.join(primary_items, "supplier_id", "left")
-            .join(primary_locations, "supplier_id", "left")
-            .select("supplier_id", "linked_items",
-                    F.coalesce("primary_items", F.lit(0)).cast("bigint").alias("primary_items"),
+    primary_links = places.select("inventory_supplier_uid").distinct().withColumn("_primary", F.lit(True))
+    per_item = (links.join(primary_links, "inventory_supplier_uid", "left")
+                .groupBy("supplier_id", "inv_mast_uid")
+                .agg(F.bool_or(F.coalesce("_primary", F.lit(False))).alias("_primary")))
+    items = per_item.groupBy("supplier_id").agg(
+        F.count("inv_mast_uid").alias("linked_items"),
+        F.count(F.when(F.col("_primary"), F.col("inv_mast_uid"))).alias("primary_items"))
+    primary_locations = distinct_counts(links.join(places, "inventory_supplier_uid", "inner"),
+                                        ["supplier_id"], "location_id", "primary_locations")
+    return (items.join(primary_locations, "supplier_id", "left")
+            .select("supplier_id", "linked_items", "primary_items",
                     F.coalesce("primary_locations", F.lit(0)).cast("bigint").alias("primary_locations")))
 
 
