@@ -265,12 +265,15 @@ def approx_order_quantity_quantiles(t: Catalog, accuracy: int = 1000) -> DataFra
 def approx_heavy_hitter_items(t: Catalog, min_share: float = 0.01) -> DataFrame:
     """Items carrying at least ``min_share`` of all live lines, with the share.
 
-    Counts per item are combined before the shuffle; the grand total is a
-    scalar subquery over those counts, computed once and inlined.
+    Counts per item are combined before the shuffle and checkpointed to the
+    shared folder (one row per item), so the order lines are read once: the
+    grand total is a scalar subquery over the checkpointed counts, computed
+    once and inlined, and the shares are taken from the same counts.
     """
     per_item = live_line_facts(t).groupBy("inv_mast_uid").agg(F.count(F.lit(1)).alias("lines"))
     items = live_items(t).select("inv_mast_uid")
-    live = per_item.join(items, "inv_mast_uid", "left_semi")
+    shared_dir(per_item.sparkSession)
+    live = per_item.join(items, "inv_mast_uid", "left_semi").checkpoint(eager=True)
     total = live.agg(F.sum("lines")).scalar()
     shares = live.select("inv_mast_uid", (F.col("lines") / total).alias("share"))
     return shares.where(F.col("share") >= F.lit(min_share))
