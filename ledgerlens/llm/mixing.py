@@ -80,7 +80,8 @@ def _cycle(sizes: DataFrame, cycle: int) -> DataFrame:
     share = F.transform("floors", lambda f, k: f + F.when(
         F.col("short") >= 0, (F.array_position("order", k) <= F.col("short")).cast("long")).otherwise(
         F.when(k == F.col("largest"), F.col("short")).otherwise(0)))
-    listed = listed.withColumn("shares", share)
+    # Written out, so that the fold below reads the shares and doesn't work them out at each step.
+    listed = cut(listed.select("late", "sources", share.alias("shares")))
 
     none = F.array().cast("array<struct<source:int,slot:int,release:int,deadline:int>>")
     start = F.struct(F.transform("shares", lambda s: F.lit(0).cast("long")).alias("given"), none.alias("slots"))
