@@ -198,15 +198,20 @@ def train(findings: DataFrame, most: int = 3000, recall: float = 0.95, seed: int
     held, used = order[:len(order) // 5], order[len(order) // 5:]
     if not 0 < labels[held].sum() < len(held):
         return None
-    windows = [rows[k][0] for k in used]
-    bare = [bytes(BEFORE) + window[BEFORE:BEFORE + INSIDE].rstrip(b"\0").rpartition(b"=")[2].ljust(INSIDE, b"\0") + bytes(AFTER)
-            for window in windows]
     net = CharacterNet.new(rng)
-    net.fit(codes_of(windows + bare), np.tile(labels[used], 2), rng)
-    net.calibrate(codes_of([rows[k][0] for k in held]), labels[held], recall)
+    for rows_of, step in ((used, lambda codes, goal: net.fit(codes, goal, rng)),
+                          (held, lambda codes, goal: net.calibrate(codes, goal, recall))):
+        windows = [rows[k][0] for k in rows_of]
+        step(codes_of(windows + [bare(window) for window in windows]), np.tile(labels[rows_of], 2))
     return net
 
 
+def bare(window: bytes) -> bytes:
+    """The same candidate without its surroundings and the name it is assigned to."""
+    value = window[BEFORE:BEFORE + INSIDE].rstrip(b"\0").rpartition(b"=")[2]
+    return bytes(BEFORE) + value.ljust(INSIDE, b"\0") + bytes(AFTER)
+
+
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans of secrets in every whole text: all that the rules find, and what the network adds.
 

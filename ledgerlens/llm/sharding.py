@@ -52,7 +52,7 @@ def _places(counts: DataFrame, shards: int, virtual_nodes: int, cells: int) -> D
     spark = counts.sparkSession
     points = spark.range(shards * virtual_nodes).select(
         F.pmod(F.col("id"), F.lit(shards)).cast("int").alias("shard"),
-        F.pmod(F.xxhash64(F.lit("point"), "id"), F.lit(cells)).cast("int").alias("_cell"))
+        F.pmod(F.xxhash64(F.col("id") % shards, F.floor(F.col("id") / shards)), F.lit(cells)).cast("int").alias("_cell"))
     # Places count clockwise from the last point, so that no arc wraps around.
     last = points.agg(F.max("_cell")).first()[0]
     place = F.pmod(F.col("_cell") - last - 1, F.lit(cells))
