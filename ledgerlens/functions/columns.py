@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,10 +27,6 @@ def flag_not(c: ColumnLike, value: str = "Y") -> Column:
     return col(c) != F.lit(value)
 
 
-def all_flags_not(columns: Iterable[ColumnLike], value: str = "Y") -> Column:
-    return reduce(and_, [flag_not(c, value) for c in columns])
-
-
 def text_key(c: ColumnLike) -> Column:
     """Matching form of text: trailing spaces dropped, upper case.
 
@@ -117,23 +113,18 @@ def percent_complement(part: ColumnLike, whole: ColumnLike) -> Column:
     return (share * F.lit(100.0)) * F.lit(-1.0) + F.lit(100.0)
 
 
-# Below this magnitude a DECIMAL(19,4) value also fits DECIMAL(18,4).
-_FITS_18_4 = 10 ** 14
-
-
 def exact_product(qty: Column, price: Column) -> Column:
-    """``qty * price`` for two DECIMAL(19,4) columns, to all eight decimals.
+    """``qty * price`` for two values with four decimals, to all eight decimals.
 
-    Spark types the product of two DECIMAL(19,4) values as DECIMAL(38,7),
-    rounding away the eighth decimal. Values below 10^14 (any realistic
-    quantity or price) are multiplied as DECIMAL(18,4), whose product type
-    DECIMAL(37,8) is exact; larger ones keep Spark's rounded product. NULL
-    when either side is NULL.
+    Spark rounds the product of two DECIMAL(19,4) values to seven decimals. The
+    price is therefore split at the point: both products fit their types
+    exactly, and so does their sum. NULL when either side is NULL; a value or
+    product that doesn't fit raises an error.
     """
-    fits = (F.abs(qty) < F.lit(_FITS_18_4)) & (F.abs(price) < F.lit(_FITS_18_4))
-    exact = qty.cast("decimal(18,4)") * price.cast("decimal(18,4)")
-    return (F.when(fits, exact.cast("decimal(38,8)"))
-             .otherwise((qty * price).cast("decimal(38,8)")))
+    qty, price = qty.cast("decimal(19,4)"), price.cast("decimal(19,4)")
+    whole = F.floor(price).cast("decimal(16,0)")
+    rest = (price - whole).cast("decimal(5,4)")
+    return ((qty * whole).cast("decimal(37,8)") + qty * rest).cast("decimal(38,8)")
 
 
 def parse_id_list(text: str | None) -> list[int]:

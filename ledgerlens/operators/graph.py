@@ -22,8 +22,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
-                    max_rounds: int | None = None) -> DataFrame:
+def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Every (source, target) pair joined by a directed path, with fewest hops.
 
     Breadth-first search from all sources at once: round ``k`` extends the
@@ -38,8 +37,6 @@ def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
     levels = [frontier.withColumn("hops", F.lit(1))]
     hops = 1
     while not frontier.isEmpty():
-        if max_rounds is not None and hops >= max_rounds:
-            break
         hops += 1
         seen = reduce(DataFrame.unionByName, [
             level.select(F.col("src").alias("seen_src"), F.col("dst").alias("seen_dst"))

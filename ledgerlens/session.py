@@ -38,14 +38,12 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
     return builder.getOrCreate()
 
 
-def partitions_for(input_bytes: int, partition_bytes: int = 256 << 20,
-                   max_partitions: int = 100_000) -> int:
+def partitions_for(input_bytes: int, partition_bytes: int = 256 << 20) -> int:
     """About one shuffle partition per ``partition_bytes`` of input, at least 200."""
-    return min(max_partitions, max(200, input_bytes // partition_bytes))
+    return max(200, input_bytes // partition_bytes)
 
 
-def size_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 << 20,
-                   max_partitions: int = 100_000) -> int:
+def size_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 << 20) -> int:
     """Size shuffles and scan splits for an input of ``input_bytes``.
 
     Sets the initial shuffle partition count to about one partition per
@@ -56,7 +54,7 @@ def size_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int =
     """
     launched = spark.sparkContext.getConf()
     wanted = {
-        "spark.sql.shuffle.partitions": str(partitions_for(input_bytes, partition_bytes, max_partitions)),
+        "spark.sql.shuffle.partitions": str(partitions_for(input_bytes, partition_bytes)),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
     }

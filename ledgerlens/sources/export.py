@@ -23,6 +23,9 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": NULL_TOKEN,
+    # Text may hold line breaks, so only a line feed outside quotes ends a row.
+    "lineSep": "\n",
+    "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
 }
