@@ -162,8 +162,10 @@ class CharacterNet:
                     w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
 
     def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Fit probabilities to held-out findings, then take the highest threshold, 0.5 or
-        more, that still finds ``recall`` of them."""
+        """Fit probabilities to held-out findings, then set the threshold, 0.5 or more.
+
+        It finds at least ``recall`` of the secrets and, where that allows, passes one in a
+        hundred of the other strings at most. Those few may be secrets that no rule named."""
         logits = self.logits(codes)
         goal = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
         for _ in range(500):
@@ -171,7 +173,9 @@ class CharacterNet:
             self.slope -= 0.1 * float((error * logits).mean()) / (1 + float((logits ** 2).mean()) / 4)
             self.shift -= 0.5 * float(error.mean())
         found = np.sort(self.chances(codes[labels == 1]))
-        self.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+        most = float(found[int((1 - recall) * len(found))])
+        others = float(np.quantile(self.chances(codes[labels == 0]), 0.99))
+        self.threshold = max(0.5, min(most, others))
 
 
 def codes_of(windows: list[bytes]) -> np.ndarray:
@@ -198,11 +202,25 @@ def train(findings: DataFrame, most: int = 3000, recall: float = 0.95, seed: int
     held, used = order[:len(order) // 5], order[len(order) // 5:]
     if not 0 < labels[held].sum() < len(held):
         return None
+
+    def samples(picked):
+        windows = [rows[k][0] for k in picked]
+        return codes_of(windows + [bare(window) for window in windows]), np.tile(labels[picked], 2)
+
+    # A string that no rule named may be a secret all the same. Those that a network
+    # trained on the other half of the findings takes for one are not shown as others.
+    clear = np.ones(len(rows), dtype=bool)
+    for own, other in ((order[::2], order[1::2]), (order[1::2], order[::2])):
+        if 0 < labels[own].sum() < len(own):
+            first = CharacterNet.new(rng)
+            first.fit(*samples(own), rng, epochs=3)
+            clear[other] = (labels[other] == 1) | (first.logits(codes_of([rows[k][0] for k in other])) < 0)
     net = CharacterNet.new(rng)
-    for rows_of, step in ((used, lambda codes, goal: net.fit(codes, goal, rng)),
-                          (held, lambda codes, goal: net.calibrate(codes, goal, recall))):
-        windows = [rows[k][0] for k in rows_of]
-        step(codes_of(windows + [bare(window) for window in windows]), np.tile(labels[rows_of], 2))
+    used, held = used[clear[used]], held[clear[held]]
+    if min(labels[used].min(), labels[held].min()) > 0:
+        return None
+    net.fit(*samples(used), rng)
+    net.calibrate(*samples(held), recall)
     return net
 
 
@@ -234,7 +252,7 @@ def _judge(batches: Iterator[pa.RecordBatch], net: CharacterNet | None) -> Itera
         open_ = [(row, c) for row, found in enumerate(batch.column(2).to_pylist()) for c in found if not c["known"]]
         if net is not None and open_:
             for (row, c), chance in zip(open_, net.chances(codes_of([c["window"] for _, c in open_]))):
-                if chance >= net.threshold:
+                if chance > net.threshold:
                     spans[row].append({"kind": "learned", "start": c["start"], "end": c["end"]})
         for own in spans:
             own.sort(key=lambda s: (s["start"], KINDS.index(s["kind"])))
