@@ -207,18 +207,7 @@ def train(findings: DataFrame, most: int = 3000, recall: float = 0.95, seed: int
         windows = [rows[k][0] for k in picked]
         return codes_of(windows + [bare(window) for window in windows]), np.tile(labels[picked], 2)
 
-    # A string that no rule named may be a secret all the same. Those that a network
-    # trained on the other half of the findings takes for one are not shown as others.
-    clear = np.ones(len(rows), dtype=bool)
-    for own, other in ((order[::2], order[1::2]), (order[1::2], order[::2])):
-        if 0 < labels[own].sum() < len(own):
-            first = CharacterNet.new(rng)
-            first.fit(*samples(own), rng, epochs=3)
-            clear[other] = (labels[other] == 1) | (first.logits(codes_of([rows[k][0] for k in other])) < 0)
     net = CharacterNet.new(rng)
-    used, held = used[clear[used]], held[clear[held]]
-    if min(labels[used].min(), labels[held].min()) > 0:
-        return None
     net.fit(*samples(used), rng)
     net.calibrate(*samples(held), recall)
     return net

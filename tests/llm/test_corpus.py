@@ -144,8 +144,10 @@ def test_network_finds_secrets_without_a_name(spark):
     secret = lambda: "".join(rng.choices("0123456789abcdef", k=30))
     word = lambda: "".join(rng.choices(["tion", "ing", "and", "er", "st", "on", "le"], k=8))
     rows = [(k, f"the {word()} and password={secret()} of {word()}") for k in range(300)]
+    schema = "doc_id long, text string"
+    findings = secrets.scan(spark.createDataFrame(rows, schema)).selectExpr("inline(candidates)")
     rows += [(300, f"just {secret()} here"), (301, f"just {word()} here"), (302, None)]
-    got = {r.doc_id: r.spans for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: r.spans for r in secrets.find_secrets(spark.createDataFrame(rows, schema), findings).collect()}
     assert [s.kind for s in got[300]] == ["learned"] and got[301] == [] and got[302] == []
     assert all("assign" in [s.kind for s in got[k]] for k in range(300))
 
