@@ -2,27 +2,23 @@
 
 Extracts are CSV files with display labels as headers. Blank and padded text
 is written as stored: Spark's CSV writer trims by default, so trimming is
-switched off, and NULL (``\\N``) and empty text (``""``) get distinct spellings so that a round
-trip returns exactly what was written. Executors write the part files in
+switched off. NULL is written as nothing at all and empty text as ``""``, so that a
+round trip returns exactly what was written. Executors write the part files in
 parallel; nothing passes through the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# How an extract spells NULL. Empty text is written as "" (quoted), so the
-# two stay apart when the file is read back.
-NULL_TOKEN = "\\N"
-
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": NULL_TOKEN,
     # Text may hold line breaks, so only a line feed outside quotes ends a row.
     "lineSep": "\n",
     "multiLine": "true",
@@ -59,7 +55,9 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType,
     file_schema = T.StructType([
         T.StructField(labels.get(f.name, f.name), f.dataType, True) for f in schema.fields])
     if fmt == "csv":
-        df = spark.read.schema(file_schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+        # The reader puts this word where a field has nothing, so it must not occur as text.
+        df = (spark.read.schema(file_schema).options(**_CSV_OPTIONS).option("nullValue", uuid.uuid4().hex)
+              .option("mode", "FAILFAST").csv(path))
     elif fmt == "parquet":
         df = spark.read.schema(file_schema).parquet(path)
     else:

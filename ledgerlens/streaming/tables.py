@@ -42,6 +42,31 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+def state_folder(spark: SparkSession, base: str, source: str) -> str:
+    """Folder under ``base`` for the state that fits the files of ``source``.
+
+    A file stream never reads a path twice. When a file that was already read has
+    been replaced, its old rows can't be taken back out of the totals, so a new
+    folder is started and all files are read again. The files seen are kept
+    beside the state as a table; new files only add to it.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    started = [name for name in storage.list_dirs(spark, base) if name.startswith("start=")]
+    if started and storage.exists(spark, f"{base}/{started[-1]}/files/_SUCCESS"):
+        latest = f"{base}/{started[-1]}"
+        seen = spark.read.parquet(f"{latest}/files")
+        before = seen.select("path", F.col("modificationTime").alias("_time"), F.col("length").alias("_length"))
+        replaced = files.join(before, "path").where("modificationTime <> _time OR length <> _length")
+        if replaced.isEmpty():
+            new = files.join(seen, "path", "left_anti")
+            if not new.isEmpty():
+                new.write.mode("append").parquet(f"{latest}/files")
+            return latest
+    fresh = f"{base}/start={len(started):06d}"
+    files.write.parquet(f"{fresh}/files")
+    return fresh
+
+
 class RunningTotalTable:
     """Result table of a running total, keyed by ``keys``.
 
@@ -51,10 +76,15 @@ class RunningTotalTable:
     batch ``id``, published the same way. Every row carries the batch that
     emitted it, so the current value of a key is its row with the highest
     batch, found by one aggregation over one read.
+
+    An ``additive`` table takes plain rows instead of running values: each batch
+    is summed per key before it is written, and a key's value is the sum over
+    all batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
-                 compact_every: int = 50):
+                 compact_every: int = 50, additive: bool = False):
+        self.additive = additive
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
@@ -67,8 +97,8 @@ class RunningTotalTable:
         Every ``compact_every`` batches the table is compacted as well, so a
         long-running stream keeps its reads short.
         """
-        self._publish(f"{self.path}/batch={batch_id:012d}",
-                      batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        self._publish(f"{self.path}/batch={batch_id:012d}", self._summed(rows) if self.additive else rows)
         if (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
@@ -79,33 +109,34 @@ class RunningTotalTable:
         rows.write.mode("errorifexists").parquet(f"{folder}/{attempt}")
         storage.create_once(self.spark, f"{folder}/_COMMITTED", attempt)
 
-    def _committed(self, kind: str, after: int = -1) -> list[tuple[int, str]]:
-        out = []
-        for name in storage.list_dirs(self.spark, self.path):
-            if not name.startswith(f"{kind}="):
-                continue
-            number = int(name.split("=", 1)[1])
-            if number <= after:
-                continue
-            attempt = storage.read_text(self.spark, f"{self.path}/{name}/_COMMITTED")
-            if attempt:
-                out.append((number, f"{self.path}/{name}/{attempt.strip()}"))
-        return sorted(out)
+    def _published(self, name: str) -> str | None:
+        attempt = storage.read_text(self.spark, f"{self.path}/{name}/_COMMITTED")
+        return f"{self.path}/{name}/{attempt.strip()}" if attempt else None
 
     def _sources(self) -> tuple[list[str], int, int]:
-        snapshots = self._committed("snapshot")
+        """The latest snapshot and the batches after it; older markers are not read."""
+        names = storage.list_dirs(self.spark, self.path)
         upto, paths = -1, []
-        if snapshots:
-            upto, snapshot_path = snapshots[-1]
-            paths.append(snapshot_path)
-        batches = self._committed("batch", after=upto)
-        paths += [p for _, p in batches]
-        last = batches[-1][0] if batches else upto
-        return paths, len(batches), last
+        for name in reversed([n for n in names if n.startswith("snapshot=")]):
+            if path := self._published(name):
+                upto, paths = int(name.split("=", 1)[1]), [path]
+                break
+        last, pending = upto, 0
+        for name in names:
+            if name.startswith("batch=") and int(name.split("=", 1)[1]) > upto and (path := self._published(name)):
+                last, pending = int(name.split("=", 1)[1]), pending + 1
+                paths.append(path)
+        return paths, pending, last
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in values], F.max("_batch").alias("_batch"))
 
     def _latest(self, schema: T.StructType, paths: list[str]) -> DataFrame:
         stored = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
         rows = self.spark.read.schema(stored).parquet(*paths)
+        if self.additive:
+            return self._summed(rows)
         values = [c for c in schema.fieldNames() if c not in self.keys]
         return rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_v")).select(

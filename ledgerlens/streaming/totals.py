@@ -18,11 +18,11 @@ from ledgerlens.session import shared_dir
 from ledgerlens.sources.catalog import Catalog
 from ledgerlens.sources.schemas import schema_of
 from ledgerlens.sources.storage import path_key
-from ledgerlens.streaming.tables import RunningTotal, RunningTotalTable, file_stream
+from ledgerlens.streaming.tables import RunningTotal, RunningTotalTable, file_stream, state_folder
 
-ITEM_LATEST_SCHEMA = T.StructType([
+LINE_COUNTS_SCHEMA = T.StructType([
+    T.StructField("order_no", T.LongType()),
     T.StructField("inv_mast_uid", T.LongType()),
-    T.StructField("last_order_created", T.TimestampNTZType()),
     T.StructField("live_lines", T.LongType()),
 ])
 VENDOR_TOTALS_SCHEMA = T.StructType([
@@ -39,30 +39,24 @@ CONTACT_MONTH_SCHEMA = T.StructType([
 ])
 
 
-def item_latest_live_order_totals(lines: DataFrame, t: Catalog) -> DataFrame:
-    """Streaming totals per item: latest live entry time and live line count.
+def live_line_counts(lines: DataFrame) -> DataFrame:
+    """Streamed order lines that pass the line tests, to be counted per order and item."""
+    live = lines.where(flag_not("cancel_flag") & flag_not("delete_flag") & flag_not("disposition", "C"))
+    return live.select("order_no", "inv_mast_uid", F.lit(1).cast("bigint").alias("live_lines"))
+
+
+def live_item_totals(counts: DataFrame, t: Catalog) -> DataFrame:
+    """Latest live entry time and live line count per item, from counts per order and item.
 
-    ``lines`` is the streamed order-line table; headers are looked up in the
-    catalog as they stand (a stream-static join on the order number, which
-    has no hot keys). The item test is applied when the table is read
-    (``live_item_totals``): it depends on the item alone, so filtering the
-    per-item totals gives the same result as filtering lines, and the stream
-    never joins on the item uid, where one item carries a large share of the
-    lines and streaming runs without adaptive skew handling.
+    Headers and items are looked up when the table is read, so a header that
+    arrives after its lines, or is cancelled later, counts as it stands now.
     """
-    live = lines.where(flag_not("cancel_flag") & flag_not("delete_flag") & flag_not("disposition", "C"))
     headers = (t["oe_hdr"].where(flag_not("delete_flag") & flag_not("cancel_flag"))
                .select("order_no", "date_created"))
-    return (live.select("order_no", "inv_mast_uid").join(headers, "order_no", "inner")
-            .groupBy("inv_mast_uid")
-            .agg(F.max("date_created").alias("last_order_created"),
-                 F.count(F.lit(1)).alias("live_lines")))
-
-
-def live_item_totals(totals: DataFrame, t: Catalog) -> DataFrame:
-    """Keep the totals of undeleted items."""
     items = t["inv_mast"].where(flag_not("delete_flag")).select("inv_mast_uid")
-    return totals.join(items, "inv_mast_uid", "left_semi")
+    return (counts.join(headers, "order_no").groupBy("inv_mast_uid")
+            .agg(F.max("date_created").alias("last_order_created"), F.sum("live_lines").alias("live_lines"))
+            .join(items, "inv_mast_uid", "left_semi"))
 
 
 def vendor_cleared_totals(payments: DataFrame) -> DataFrame:
@@ -83,12 +77,12 @@ def contact_order_counts_by_month(headers: DataFrame) -> DataFrame:
 
 # Version of the state and result-table layout. A new version starts fresh
 # state, because a checkpoint cannot be resumed by a changed query plan.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _locations(spark: SparkSession, name: str, source: str, state_root: str | None):
     root = state_root or shared_dir(spark, "streams")
-    base = f"{root.rstrip('/')}/{name}/{STATE_LAYOUT}-{path_key(source)}"
+    base = state_folder(spark, f"{root.rstrip('/')}/{name}/{STATE_LAYOUT}-{path_key(source)}", source)
     return f"{base}/checkpoint", f"{base}/table"
 
 
@@ -98,11 +92,11 @@ def item_latest_live_order_job(spark: SparkSession, root: str, state_root: str |
     """Per-item live order total over the order-line files under ``root`` (or ``source``)."""
     source = source or f"{root.rstrip('/')}/oe_line.parquet"
     checkpoint, path = _locations(spark, "item_latest_live_order", source, state_root)
-    table = RunningTotalTable(spark, path, ["inv_mast_uid"], ITEM_LATEST_SCHEMA)
+    table = RunningTotalTable(spark, path, ["order_no", "inv_mast_uid"], LINE_COUNTS_SCHEMA, additive=True)
     lines = file_stream(spark, source, schema_of("oe_line"), max_files_per_trigger)
     catalog = Catalog(spark, root)
     return RunningTotal(spark, f"item_latest_live_order_{path_key(source)}",
-                        item_latest_live_order_totals(lines, catalog), table, checkpoint,
+                        live_line_counts(lines), table, checkpoint,
                         lambda rows: live_item_totals(rows, catalog))
 
 

@@ -10,7 +10,7 @@ from ledgerlens.sources.export import read_extract, write_extract
 
 
 def test_line_breaks_quotes_and_blanks_come_back(spark, scratch):
-    texts = ["a\nb", "a\rb", "a\r\nb", 'say "x"', "back\\slash", " ", "", None, "tab\t", "a,b", 'end\\"', "\n"]
+    texts = ["a\nb", "a\rb", "a\r\nb", 'say "x"', "back\\slash", " ", "", None, "tab\t", "a,b", "end\\\"", "\n", "\\N", "NULL", "\\"]
     df = spark.createDataFrame(list(enumerate(texts)), "id int, note string")
     write_extract(df, f"{scratch}/out", {"note": "Note"})
     got = read_extract(spark, f"{scratch}/out", df.schema, {"note": "Note"}).orderBy("id").collect()

@@ -16,6 +16,7 @@ from ledgerlens.sources.export import read_extract, write_extract
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.streaming import totals
 
+from builders import catalog, live_header, live_item, live_line
 from helpers import assert_same_rows, duckdb_rows
 
 
@@ -127,7 +128,7 @@ def test_compacted_table_keeps_the_latest_values(spark, sf001, scratch):
     for f in files:
         shutil.copy(f, watched)
         totals.follow_contact_order_counts(spark, sf001, state, source=watched)
-    folder = glob.glob(f"{state}/contact_order_counts/*/table")[0]
+    folder = glob.glob(f"{state}/contact_order_counts/*/*/table")[0]
     table = RunningTotalTable(spark, folder, ["customer_id", "contact_id", "month"],
                               totals.CONTACT_MONTH_SCHEMA)
     before = sorted(table.current().collect())
@@ -197,3 +198,29 @@ def test_running_total_keeps_up_on_a_trigger(spark, sf001, scratch):
     finally:
         query.stop()
     assert_same_rows(job.current().collect(), duckdb_rows(sf001, reference_sql("stream_vendor_cleared_totals")))
+
+
+def test_a_replaced_file_is_read_again_in_full(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/payments.parquet").coalesce(1)
+    os.makedirs(f"{scratch}/extract")
+    for part, count in (("few", 5), ("all", 10**9)):
+        rows.limit(count).coalesce(1).write.parquet(f"{scratch}/{part}")
+        shutil.copy(glob.glob(f"{scratch}/{part}/part-*.parquet")[0], f"{scratch}/extract/payments.parquet")
+        result = totals.follow_vendor_cleared_totals(spark, f"{scratch}/extract", f"{scratch}/state")
+    assert_same_rows(result.collect(), duckdb_rows(sf001, reference_sql("stream_vendor_cleared_totals")))
+
+
+def test_headers_count_as_they_stand_when_totals_are_read(spark, scratch):
+    t = catalog(spark, inv_mast=[live_item(1)], oe_line=[live_line(7, 1), live_line(8, 1)])
+    for name in ("inv_mast", "oe_line"):
+        t[name].write.parquet(f"{scratch}/{name}.parquet")
+    late = {"order_no": 8, "created": "2026-02-01 00:00:00"}
+    seen = []
+    for number, headers in enumerate([[], [live_header(**late)], [live_header(**late, cancel_flag="Y")]]):
+        root = f"{scratch}/{number}"
+        rows = [live_header(7, "2026-01-01 00:00:00"), *headers]
+        catalog(spark, oe_hdr=rows)["oe_hdr"].write.parquet(f"{root}/oe_hdr.parquet")
+        t["inv_mast"].write.parquet(f"{root}/inv_mast.parquet")
+        result = totals.follow_item_latest_live_order(spark, root, f"{scratch}/state", source=f"{scratch}/oe_line.parquet")
+        seen += [(r.last_order_created.month, r.live_lines) for r in result.collect()]
+    assert seen == [(1, 1), (2, 2), (1, 1)]
