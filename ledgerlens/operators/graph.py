@@ -52,6 +52,29 @@ def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     return reached.select("src", "dst", F.col("hops").cast("int").alias("hops"))
 
 
+def nearest_targets(edges: DataFrame, targets: DataFrame, src: str, dst: str, key: str) -> DataFrame:
+    """For every node with a directed path to a target, the nearest one.
+
+    The search starts at all targets (column ``key``) at once and walks edges
+    backwards: each round reaches the nodes one edge further away, and a node
+    takes the smallest target offered in its first round. A target is its own
+    nearest. Returns columns ``node``, ``target`` and ``hops``.
+    """
+    links = _cut(edges.select(F.col(src).alias("node"), F.col(dst).alias("via"))
+                 .where(F.col("node").isNotNull() & F.col("via").isNotNull()).distinct())
+    ends = links.select(F.col("node").alias("end")).unionByName(links.select(F.col("via").alias("end")))
+    frontier = _cut(targets.select(F.col(key).alias("node"), F.col(key).alias("target")).distinct()
+                    .join(ends, F.col("node") == F.col("end"), "left_semi"))
+    levels = []
+    while not frontier.isEmpty():
+        levels.append(frontier.withColumn("hops", F.lit(len(levels))))
+        seen = reduce(DataFrame.unionByName, [level.select("node") for level in levels])
+        frontier = _cut(links.join(frontier.withColumnRenamed("node", "via"), "via")
+                        .groupBy("node").agg(F.min("target").alias("target"))
+                        .join(seen, "node", "left_anti"))
+    return reduce(DataFrame.unionByName, levels, frontier.withColumn("hops", F.lit(0)))
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node on an edge with the smallest node of its component.
 

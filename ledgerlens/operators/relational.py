@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import shared_dir
+
 
 def top_n_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
                     n: int, rank_col: str = "rank") -> DataFrame:
@@ -34,6 +37,29 @@ def first_match(df: DataFrame, key: Sequence[str], order_by: str,
     return out.select(*key, *[F.col(f"_first.{v}").alias(v) for v in values])
 
 
+def sum_before(df: DataFrame, order_by: Sequence[Column], value: str) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over all rows ranked earlier, and ``total``.
+
+    Rows are range-partitioned in rank order and checkpointed, so every partition
+    sums its own rows and adds the sum of the partitions before it. Only one
+    number per partition reaches the driver. ``order_by`` must be unique, and ``value``
+    a decimal of up to 34 digits that is never NULL.
+    """
+    spark, kind = df.sparkSession, df.schema[value].dataType.simpleString()
+    shared_dir(spark)
+    placed = (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order_by)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    starts, total = [], Decimal(0)
+    for part, amount in sorted(placed.groupBy("_part").agg(F.sum(value)).collect()):
+        starts.append((part, total))
+        total += amount
+    earlier = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(value).over(earlier), F.lit(Decimal(0))).cast(kind) + F.col("_start")
+    return (placed.join(F.broadcast(spark.createDataFrame(starts, f"_part int, _start {kind}")), "_part")
+            .withColumn("before", before.cast(kind)).withColumn("total", F.lit(total).cast(kind))
+            .drop("_part", "_start"))
+
+
 def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row.
 

@@ -10,6 +10,7 @@ large payments table is aggregated map-side and never joined row by row.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import flag_not, in_year, non_blank, text_equals, text_in, text_key
@@ -172,6 +173,29 @@ def vendor_ach_readiness(t: Catalog) -> DataFrame:
     return rows.select("vendor_id", "class_1id", "contact_id", "address_id", status.alias("status"))
 
 
+def possible_duplicate_payments(t: Catalog, days: int = 365) -> DataFrame:
+    """Payments that repeat the one before of the same amount to the same vendor.
+
+    Re-sent copies of a payment (same date and number) are one payment, and void
+    payments don't count. The payment before is found within a month; the first of a
+    month looks to the last one of earlier months, so that no task sorts all
+    payments of a vendor that is paid one amount very often.
+    """
+    group, order = ["vendor_id", "check_amount"], ["check_date", "check_no"]
+    month = F.trunc("check_date", "month").alias("month")
+    paid = (t["payments"].where(flag_not("void") & (F.col("check_amount") > 0))
+            .select(*group, month, *order).distinct())
+    earlier = Window.partitionBy(*group).orderBy("month")
+    lasts = (paid.groupBy(*group, "month").agg(F.max(F.struct(*order)).alias("last"))
+             .select(*group, "month", F.lag("last").over(earlier).alias("last")))
+    within = Window.partitionBy(*group, "month").orderBy(*order)
+    previous = F.coalesce(F.lag(F.struct(*order)).over(within), "last")
+    found = paid.join(lasts, [*group, "month"]).withColumn("previous", previous)
+    recent = F.col("check_date") <= F.col("previous.check_date") + F.make_dt_interval(F.lit(days))
+    return found.where(recent).select(*group, *order, F.col("previous.check_date").alias("previous_check_date"),
+                                      F.col("previous.check_no").alias("previous_check_no"))
+
+
 def run_vendor_ach_readiness(spark: SparkSession, root: str) -> DataFrame:
     return vendor_ach_readiness(Catalog(spark, root))
 
@@ -264,3 +288,7 @@ def run_vendor_payment_reversals(spark: SparkSession, root: str) -> DataFrame:
 
 def run_vendor_payment_method_summary(spark: SparkSession, root: str) -> DataFrame:
     return vendor_payment_method_summary(Catalog(spark, root))
+
+
+def run_possible_duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
+    return possible_duplicate_payments(Catalog(spark, root))
