@@ -183,8 +183,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     keyed = sketched.select(F.explode("keys").alias("_key"), F.col("id").alias("dst"))
     shared = (keyed.withColumn("src", F.min("dst").over(Window.partitionBy("_key")))
               .where("src <> dst").select("src", "dst"))
-    candidates = connected_components(
-        shared.unionByName(sketched.select(F.explode("parents").alias("src"), F.col("id").alias("dst"))))
+    pairs = shared.unionByName(sketched.select(F.explode("parents").alias("src"), F.col("id").alias("dst")))
+    candidates = connected_components(cut(pairs.distinct()))
 
     same = ["items", "sum_a", "sum_b"]
     sets = sketched.where("items > 0 AND id IS NOT NULL").groupBy(same).agg(F.min("id").alias("first"))
