@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import cut, read_table
 
+# Slots of a cycle from which a source has turns of its own.
+OWN_TURNS = 4
+
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, temperature: float = 0.7,
                 source: str = "source", key: str = "doc_id", block_rows: int = 64, cycle: int = 1000,
@@ -20,22 +23,24 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     to ``1 / cycle``, so the order of one cycle is worked out once and repeats. When a
     source ends, the others go on in the same order.
 
+    Sources of less than ``OWN_TURNS / cycle`` take turns together, as one source of their
+    joint weight. Among themselves they are spread by their exact weights, each in up to
+    ``cells`` pieces, so there can be any number of them. When one ends, the others
+    of them take its place.
+
     ``weights`` gives relative weights by source; one not named gets none of its own and
     follows after the others. Without it, a source weighs its row count to the power of
-    ``temperature``, which lifts small sources. The number of sources is at most half of
-    ``cycle``. No row is dropped or repeated. NULL is a source like any other.
+    ``temperature``, which lifts small sources. No row is dropped or repeated. NULL is a
+    source like any other.
 
     Returns all columns of ``docs`` with ``mix_weight``, ``mix_block`` (the block's number in its
-    source), ``mix_release`` and ``mix_deadline`` (within the cycle), ``mix_slot`` (the block's
+    source, or in the joint one), ``mix_release`` and ``mix_deadline`` (within the cycle), ``mix_slot`` (the block's
     place in the mix, with gaps once sources end) and ``mix_order``, to sort by.
     """
     docs = docs.drop("mix_weight", "mix_block", "mix_release", "mix_deadline", "mix_slot", "mix_order")
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     cell = F.pmod(F.xxhash64(F.col(key)), F.lit(cells)).cast("int")
     counts = cut(docs.groupBy(name.alias("_name"), cell.alias("_cell")).agg(F.count("*").alias("_rows")))
-    before = Window.partitionBy("_name").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_name", "_cell", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-
     sizes = counts.groupBy("_name").agg(F.sum("_rows").alias("rows"))
     if weights is None:
         weight = F.pow("rows", F.lit(temperature))
@@ -43,31 +48,66 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         weight = F.lit(0.0)
         for named, value in weights.items():
             weight = F.when(F.col("_name") == ("" if named is None else f"={named}"), float(value)).otherwise(weight)
-    plan = cut(_cycle(sizes.withColumn("weight", weight), cycle))
+    sources = cut(_lanes(sizes.withColumn("weight", weight), cycle))
+    plan = cut(_cycle(sources.groupBy("late", "_lane").agg(F.sum("weight").alias("weight")), cycle))
+    starts = _starts(counts.join(sources, "_name"))
 
     # Cells keep a source of any size in many partitions while its rows are counted.
     within = Window.partitionBy("_name", "_cell").orderBy(key)
     rows = (docs.withColumns({"_name": name, "_cell": cell}).withColumn("_rank", F.row_number().over(within) - 1)
             .join(starts, ["_name", "_cell"]).withColumn("_at", F.col("_rank") + F.col("_start"))
             .withColumn("mix_block", F.floor(F.col("_at") / block_rows)))
-    # At most one row per source, each with its blocks of the cycle.
-    rows = rows.join(F.broadcast(plan), "_name")
+    # At most ``cycle`` rows, each with its blocks of the cycle.
+    rows = rows.join(F.broadcast(plan), "_lane", "left")
     turn = F.get("_blocks", F.pmod(F.col("mix_block"), F.col("_share")).cast("int"))
     slot = (F.floor(F.col("mix_block") / F.col("_share")) + F.col("_late") * (1 << 40)) * cycle + turn["slot"]
     return (rows.withColumn("mix_slot", slot)
-            .select(*docs.columns, F.col("_weight").alias("mix_weight"), "mix_block",
+            .select(*docs.columns, F.coalesce("_exact", "_weight").alias("mix_weight"), "mix_block",
                     turn["release"].alias("mix_release"), turn["deadline"].alias("mix_deadline"), "mix_slot",
                     (F.col("mix_slot") * block_rows + F.pmod(F.col("_at"), F.lit(block_rows))).alias("mix_order")))
 
 
-def _cycle(sizes: DataFrame, cycle: int) -> DataFrame:
-    """One cycle of the mix: for each source its weight and the slots of its blocks, due first first served."""
+def _lanes(sizes: DataFrame, cycle: int) -> DataFrame:
+    """The lane of each source: its own name, or one that all small sources share, with their exact weights."""
     # Sources of no weight follow once the others have ended, in shares of their own.
     weighed = sizes.withColumn("late", (F.col("weight") <= 0).cast("int")).withColumn(
-        "weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(F.col("rows")))
-    listed = (weighed.groupBy("late").agg(
-        F.sort_array(F.collect_list(F.struct("_name", "weight"))).alias("sources"), F.sum("weight").alias("total")))
-    # Every source has one slot; the rest is shared out by weight, and fractions by size.
+        "weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(F.col("rows")).cast("double"))
+    totals = weighed.groupBy("late").agg(F.sum("weight").alias("total"))
+    share = F.col("weight") / F.col("total")
+    small = share * cycle < OWN_TURNS
+    # Names start with = or are empty, so no source is called like a shared lane.
+    return weighed.join(F.broadcast(totals), "late").select(
+        "_name", "late", "weight", F.when(small, F.concat(F.lit("+"), "late")).otherwise(F.col("_name")).alias("_lane"),
+        F.when(small, F.when(F.col("late") == 0, share).otherwise(0.0)).alias("_exact"))
+
+
+def _starts(cells: DataFrame) -> DataFrame:
+    """The number of rows in its lane before each cell of a source."""
+    def before(*names: str) -> Column:
+        return F.coalesce(F.sum("_rows").over(
+            Window.partitionBy(*names[:-1]).orderBy(names[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    cells = cells.withColumn("_start", before("_name", "_cell"))
+    columns = ["_name", "_cell", "_start", "_lane", "_exact"]
+    # Each small source starts at a point of its own, or all would have their first rows at once.
+    phase = F.pmod(F.xxhash64("_name"), F.lit(1 << 20)) / (1 << 20)
+    due = F.struct(((F.col("_start") + phase * F.col("_rows")) / F.col("weight")).alias("due"), "_name", "_cell")
+    # Sorted over all partitions; rows are summed up within each and over the partitions.
+    shared = cut(cells.where("_exact IS NOT NULL").withColumn("_due", due).repartitionByRange("_lane", "_due")
+                 .withColumn("_part", F.spark_partition_id()))
+    parts = shared.groupBy("_lane", "_part").agg(F.sum("_rows").alias("_rows")).select(
+        "_lane", "_part", before("_lane", "_part").alias("_base"))
+    shared = (shared.withColumn("_start", before("_lane", "_part", "_due"))
+              .join(F.broadcast(parts), ["_lane", "_part"]).withColumn("_start", F.col("_start") + F.col("_base")))
+    return cells.where("_exact IS NULL").select(columns).unionByName(shared.select(columns))
+
+
+def _cycle(lanes: DataFrame, cycle: int) -> DataFrame:
+    """One cycle of the mix: for each lane its weight and the slots of its blocks, due first first served."""
+    listed = (lanes.groupBy("late").agg(
+        F.sort_array(F.collect_list(F.struct("_lane", "weight"))).alias("sources"), F.sum("weight").alias("total")))
+    # Slots are shared out by weight, and fractions by size. Only the shared lane can be due less
+    # than one slot; it gets one, at most at the cost of a lane that has several.
     free = F.lit(cycle)
     ideal = F.transform("sources", lambda s: F.greatest(s["weight"] / F.col("total") * free, F.lit(1.0)))
     listed = listed.withColumn("ideal", ideal)
@@ -101,10 +141,10 @@ def _cycle(sizes: DataFrame, cycle: int) -> DataFrame:
 
     slots = F.aggregate(F.sequence(F.lit(0), F.lit(cycle - 1)), start, give)["slots"]
     return (listed.withColumn("slots", slots).select("late", "sources", "shares", F.explode("slots").alias("s"))
-            .groupBy("late", F.get("sources", F.col("s.source"))["_name"].alias("_name"),
+            .groupBy("late", F.get("sources", F.col("s.source"))["_lane"].alias("_lane"),
                      F.get("shares", F.col("s.source")).alias("_share"))
             .agg(F.sort_array(F.collect_list(F.struct("s.slot", "s.release", "s.deadline"))).alias("_blocks"))
-            .select("_name", "_share", F.col("late").alias("_late"),
+            .select("_lane", "_share", F.col("late").alias("_late"),
                     F.when(F.col("late") == 0, F.col("_share") / cycle).otherwise(0.0).alias("_weight"), "_blocks"))
 
 

@@ -168,6 +168,20 @@ def test_mix_stays_within_a_block_of_the_weights(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [[2000, *[60] * 20, *[2] * 400], [500] * 10 + [1] * 150, [3000] + [1] * 3000])
+def test_mix_keeps_every_row_of_many_small_sources(spark, sizes):
+    rows = spark.createDataFrame([(k, n) for k, n in enumerate(sizes)], "source int, n int").selectExpr(
+        "source", "explode(sequence(1, n)) k").selectExpr("source * 10000L + k doc_id", "source")
+    mixed = mixing.mix_sources(rows, block_rows=4).orderBy("mix_order").collect()
+    assert collections.Counter(r.source for r in mixed) == dict(enumerate(sizes))
+    assert len({r.mix_order for r in mixed}) == sum(sizes)
+    # The first rows hold the largest source and the small ones by their weights.
+    weights = [n ** 0.7 for n in sizes]
+    first = [r.source for r in mixed[:200]]
+    assert abs(first.count(0) / 200 - weights[0] / sum(weights)) < 0.05
+    assert len({r.source for r in mixed[:200]}) > 10
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     found = language_id.run_language_id(spark, sf001).where("held_out").join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id").collect()
