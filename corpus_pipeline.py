@@ -34,13 +34,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in the order of a mix that lifts small sources."""
-    return mixing.mix_sources(docs).orderBy("mix_order").select(*docs.columns)
+    """Add ``mix_order``, the place of each document in a mix that lifts small sources.
+
+    Files are not read again in the order they were written, so the order is kept as a column.
+    """
+    return mixing.mix_sources(docs).select(*docs.drop("mix_order").columns, "mix_order")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the mix in its order and pack it into sequences of 4096 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Tokenise the mix in its order and pack it into sequences of 4096 tokens, numbered in that order."""
+    return packing.pack(docs.orderBy("mix_order"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
