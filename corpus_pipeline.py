@@ -15,10 +15,13 @@ LEAST_SURE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a letter and those that fit no language."""
+    """Drop texts without a letter and, where labels teach languages, those that fit none."""
     model = language_id.train(docs)
     found = language_id.identify(docs, model)
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SURE)).select(*docs.columns)
+    if model.languages != [language_id.UNDETERMINED]:
+        found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+    # Texts without a letter score 0, with or without known languages.
+    return found.where(F.col("score") >= LEAST_SURE).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,3 +13,9 @@ def test_sequences_follow_the_mix_whatever_the_order_of_files(spark, scratch):
     mixed.repartition(5, "doc_id").write.parquet(f"{scratch}/mix")
     packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch}/mix"), "")
     assert [r.doc_id for r in packed.where("start = 0").orderBy("sequence_id").collect()] == want
+
+
+def test_texts_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "a clean text", None), (2, "12 + 3", None), (3, None, None), (4, "été", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
