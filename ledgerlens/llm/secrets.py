@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import cut, read_table, text_bytes
+from ledgerlens.llm.common import cut, mix, read_table, text_bytes
 
 KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -24,7 +24,9 @@ NAMES = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 CANDIDATE = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"))
 HEX_BYTE = np.isin(np.arange(256), list(b"0123456789abcdef"))
 BEFORE, INSIDE, AFTER = 24, 48, 8
-LEAST = 16
+LEAST = 8
+TOGETHER = 4096
+MOST = 3000
 
 
 def _runs(data: np.ndarray, members: np.ndarray, least: int) -> list[tuple[int, int]]:
@@ -52,20 +54,60 @@ def _code_points(raw: bytes, run: tuple[int, int]) -> tuple[int, int]:
     return start, start + run[1] - run[0]
 
 
-def window(raw: bytes, run: tuple[int, int]) -> bytes:
-    """A candidate with its surroundings, at fixed places: what comes before, its first
-    characters and what follows."""
-    before = raw[max(0, run[0] - BEFORE):run[0]].rjust(BEFORE, b"\0")
-    inside = raw[run[0]:min(run[1], run[0] + INSIDE)].ljust(INSIDE, b"\0")
-    return before + inside + raw[run[1]:run[1] + AFTER].ljust(AFTER, b"\0")
+@dataclass
+class Candidates:
+    """Runs of ``LEAST`` or more characters that keys and tokens are written in, and the windows that cover them.
+
+    A window shows up to ``INSIDE`` characters of a run. A longer run has several that overlap
+    by half, the last one at its end. ``owner`` is the run of each window, ``known`` says that a
+    rule found a secret in the window, and ``open`` that no rule found anything in the run.
+    """
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    owner: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    known: np.ndarray
+    open: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, spans: list[tuple[str, int, int]]) -> Candidates:
+        runs = np.array(_runs(data, CANDIDATE, LEAST), dtype=np.int64).reshape(-1, 2)
+        # Code points before each byte, for places in the text.
+        points = np.zeros(len(data) + 1, dtype=np.int64)
+        np.cumsum((data & 0xC0) != 0x80, out=points[1:])
+        step = INSIDE // 2
+        count = 1 + np.maximum(runs[:, 1] - runs[:, 0] - INSIDE + step - 1, 0) // step
+        owner = np.repeat(np.arange(len(runs)), count)
+        turn = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        first = np.maximum(np.minimum(runs[owner, 0] + turn * step, runs[owner, 1] - INSIDE), runs[owner, 0])
+        last = np.minimum(first + INSIDE, runs[owner, 1])
+        known, open_ = np.zeros(len(owner), dtype=bool), np.ones(len(runs), dtype=bool)
+        starts, ends = points[runs[:, 0]], points[runs[:, 1]]
+        for kind, a, b in spans:
+            open_ &= (ends <= a) | (starts >= b)
+            if kind == "assign":  # the name is no secret
+                text = data[np.searchsorted(points, a, "right") - 1:np.searchsorted(points, b, "right") - 1].tobytes().decode()
+                a += ASSIGN.match(text).start(2)
+            known |= np.minimum(points[last], b) - np.maximum(points[first], a) >= LEAST
+        return cls(data, starts, ends, owner, first, last, known, open_)
+
+    def windows(self, picked: np.ndarray) -> np.ndarray:
+        """A row of bytes per window, at fixed places: what comes before, its part of the run and what follows."""
+        padded = np.concatenate([np.zeros(BEFORE, np.uint8), self.data, np.zeros(INSIDE + AFTER, np.uint8)])
+        first, last = self.first[picked, None], self.last[picked, None]
+        shown = padded[first + np.arange(BEFORE + INSIDE)]
+        shown[:, BEFORE:][first + np.arange(INSIDE) >= last] = 0
+        return np.concatenate([shown, padded[last + BEFORE + np.arange(AFTER)]], axis=1)
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rule spans and all candidates of every whole text.
+    """Rule spans and the windows of all candidates of every whole text.
 
-    A candidate is a run of ``LEAST`` or more characters that keys and tokens are
-    written in. Returns the key, ``spans`` (kind, start, end) and ``candidates``
-    (start, end, window and whether a rule found it too).
+    Returns the key, ``spans`` (kind, start, end) and ``candidates`` (start and end of the
+    candidate, window and whether a rule found a secret in it), a row for each window.
     """
     rows = docs.select(F.col(key).alias("_key"), F.col(text))
     kind = rows.schema["_key"].dataType.simpleString()
@@ -78,22 +120,61 @@ SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end",
 FOUND = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("window", pa.binary()), ("known", pa.bool_())]))
 
 
+def _labelled(found: Candidates) -> np.ndarray:
+    """Windows that can teach: those with a secret, and those of runs in which no rule found anything."""
+    return np.flatnonzero(found.known | found.open[found.owner])
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, candidates = [], []
         for data in text_bytes(batch.column(1)):
-            found, raw = rule_spans(data), data.tobytes()
-            spans.append([dict(zip(("kind", "start", "end"), span)) for span in found])
-            own = []
-            for run in _runs(data, CANDIDATE, LEAST):
-                start, end = _code_points(raw, run)
-                known = any(a < end and start < b for _, a, b in found)
-                own.append({"start": start, "end": end, "window": window(raw, run), "known": known})
-            candidates.append(own)
+            rules = rule_spans(data)
+            spans.append([dict(zip(("kind", "start", "end"), span)) for span in rules])
+            found = Candidates.of(data, rules)
+            picked = _labelled(found)
+            own = found.owner[picked]
+            candidates.append([dict(zip(("start", "end", "window", "known"), row)) for row in zip(
+                found.starts[own].tolist(), found.ends[own].tolist(), map(bytes, found.windows(picked)), found.known[picked].tolist())])
         yield pa.record_batch([batch.column(0), pa.array(spans, SPAN), pa.array(candidates, FOUND)],
                               names=["_key", "spans", "candidates"])
 
 
+def _lowest(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The ``most`` different windows of each label that hash lowest in these texts."""
+    kept = {label: (np.zeros(0, np.uint64), np.zeros((0, BEFORE + INSIDE + AFTER), np.uint8)) for label in (True, False)}
+    waiting = {True: [], False: []}
+
+    def settle(label):
+        order, windows = (np.concatenate(part) for part in zip(kept[label], *waiting[label]))
+        order, at = np.unique(order, return_index=True)
+        kept[label], waiting[label] = (order[:most], windows[at[:most]]), []
+
+    for batch in batches:
+        for data in text_bytes(batch.column(0)):
+            found = Candidates.of(data, rule_spans(data))
+            picked = _labelled(found)
+            for at in range(0, len(picked), TOGETHER):
+                part = picked[at:at + TOGETHER]
+                windows, known = found.windows(part), found.known[part]
+                order = np.zeros(len(part), np.uint64)
+                for column in np.ascontiguousarray(windows).view(np.uint64).T:
+                    order = mix(order + column + np.uint64(1))
+                for label in (True, False):
+                    low = known == label
+                    if len(kept[label][0]) == most:
+                        low &= order < kept[label][0][-1]
+                    if low.any():
+                        waiting[label].append((order[low], windows[low]))
+                        if sum(len(part[0]) for part in waiting[label]) > most:
+                            settle(label)
+    for label in (True, False):
+        settle(label)
+        order, windows = kept[label]
+        yield pa.record_batch([pa.array([bytes(w) for w in windows], pa.binary()), pa.array([label] * len(order), pa.bool_()),
+                               pa.array(order.view(np.int64) ^ np.int64(-1 << 63))], names=["window", "known", "place"])
+
+
 @dataclass
 class CharacterNet:
     """One convolution over characters, its strongest responses, and a logistic layer."""
@@ -126,7 +207,21 @@ class CharacterNet:
         return slices, response, top, pooled, pooled @ self.out + self.level[0]
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._forward(codes[a:a + 512])[-1] for a in range(0, len(codes), 512)] or [np.zeros(0)])
+        """As ``_forward``, from what each character adds at each place of a filter, worked out once."""
+        parts = self.filters.reshape(self.WIDTH, -1, self.filters.shape[1])
+        plain = np.einsum("vs,ksf->kvf", self.letters, parts[:, :-1])
+        table = np.concatenate([plain, plain + parts[:, -1:]], axis=1).astype(np.float32)
+        table[0] += self.bias
+        found, length = np.zeros(len(codes)), codes.shape[1] - self.WIDTH + 1
+        for a in range(0, len(codes), 128):
+            seen = codes[a:a + 128].astype(np.intp)
+            seen[:, BEFORE:BEFORE + INSIDE] += 256 * (seen[:, BEFORE:BEFORE + INSIDE] > 0)
+            response = table[0].take(seen[:, :length], axis=0)
+            for k in range(1, self.WIDTH):
+                response += table[k].take(seen[:, k:k + length], axis=0)
+            np.maximum(response, 0, out=response)
+            found[a:a + 128] = np.concatenate([response.max(axis=1), response.mean(axis=1)], axis=1) @ self.out + self.level[0]
+        return found
 
     def chances(self, codes: np.ndarray) -> np.ndarray:
         """Calibrated probability that each window holds a secret."""
@@ -182,18 +277,18 @@ def codes_of(windows: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(windows), dtype=np.uint8).reshape(len(windows), -1)
 
 
-def train(findings: DataFrame, most: int = 3000, recall: float = 0.95, seed: int = 0) -> CharacterNet | None:
-    """Train on labelled findings: ``window`` (see the function of that name) and ``known``.
+def train(findings: DataFrame, most: int = MOST, recall: float = 0.95, seed: int = 0) -> CharacterNet | None:
+    """Train on labelled findings: ``window`` and ``known``, as ``scan`` returns them.
 
     At most ``most`` findings of each label are used, those whose window hashes lowest. Each
     secret is shown again without what stands before it and without the name it is assigned
     to, so that the network learns the look of the value. A fifth is held out to calibrate.
     With under ten findings of either label there is no network.
     """
-    rows = []
+    rows, place = [], F.col("place") if "place" in findings.columns else F.xxhash64("window")
     for known in (True, False):
-        rows += [(bytes(row[0]), known) for row in findings.where(F.col("known") == known).select("window").distinct()
-                 .orderBy(F.xxhash64("window"), "window").limit(most).collect()]
+        rows += [(bytes(row[0]), known) for row in findings.where(F.col("known") == known).select("window", place.alias("place"))
+                 .distinct().orderBy("place", "window").limit(most).collect()]
     labels = np.array([known for _, known in rows], dtype=np.float64)
     if min(labels.sum(), (1 - labels).sum()) < 10:
         return None
@@ -222,30 +317,55 @@ def bare(window: bytes) -> bytes:
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans of secrets in every whole text: all that the rules find, and what the network adds.
 
-    The network scores every candidate that no rule found, with its surroundings. It is
-    trained on ``findings``, labelled windows as ``train`` takes them; without any, on what the
-    rules say about the candidates of these texts. NULL and empty text have no spans.
-    Returns the key and ``spans``: kind, start and end in code points, sorted.
+    The network scores every candidate that no rule found, with its surroundings; a long one
+    counts by its highest score. It is trained on ``findings``, labelled windows as ``train``
+    takes them; without any, on what the rules say about the candidates of these texts. NULL and
+    empty text have no spans. Returns the key and ``spans``: kind, start and end in code points, sorted.
     """
-    scanned = cut(scan(docs, key, text))
-    net = train(findings if findings is not None else scanned.select(F.inline("candidates")))
-    kind = scanned.schema[key].dataType.simpleString()
-    return scanned.withColumnRenamed(key, "_key").select("_key", "spans", "candidates").mapInArrow(
-        lambda batches: _judge(batches, net), f"_key {kind}, spans array<struct<kind:string,start:long,end:long>>"
-    ).withColumnRenamed("_key", key)
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    if findings is None:
+        findings = rows.select("_text").mapInArrow(lambda batches: _lowest(batches, MOST),
+                                                   "window binary, known boolean, place long")
+        findings = cut(findings)
+    net = train(findings)
+    kind = rows.schema["_key"].dataType.simpleString()
+    return rows.mapInArrow(lambda batches: _judge(batches, net), f"_key {kind}, spans array<struct<kind:string,start:long,end:long>>"
+                           ).withColumnRenamed("_key", key)
 
 
 def _judge(batches: Iterator[pa.RecordBatch], net: CharacterNet | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = batch.column(1).to_pylist()
-        open_ = [(row, c) for row, found in enumerate(batch.column(2).to_pylist()) for c in found if not c["known"]]
-        if net is not None and open_:
-            for (row, c), chance in zip(open_, net.chances(codes_of([c["window"] for _, c in open_]))):
-                if chance > net.threshold:
-                    spans[row].append({"kind": "learned", "start": c["start"], "end": c["end"]})
-        for own in spans:
-            own.sort(key=lambda s: (s["start"], KINDS.index(s["kind"])))
-        yield pa.record_batch([batch.column(0), pa.array(spans, SPAN)], names=["_key", "spans"])
+        spans, waiting, size = [], [], 0
+
+        def settle():
+            chances = net.chances(np.concatenate([windows for *_, windows in waiting]))
+            at = 0
+            for own, found, part, windows in waiting:
+                runs = found.owner[part[chances[at:at + len(part)] > net.threshold]]
+                own.update(("learned", int(found.starts[k]), int(found.ends[k])) for k in runs)
+                at += len(part)
+            waiting.clear()
+
+        for data in text_bytes(batch.column(1)):
+            rules = rule_spans(data)
+            learned = set()
+            spans.append((rules, learned))
+            if net is None:
+                continue
+            found = Candidates.of(data, rules)
+            picked = np.flatnonzero(found.open[found.owner])
+            for at in range(0, len(picked), TOGETHER):
+                part = picked[at:at + TOGETHER]
+                waiting.append((learned, found, part, found.windows(part)))
+                size += len(part)
+                if size >= TOGETHER:
+                    settle()
+                    size = 0
+        if waiting:
+            settle()
+        listed = [[dict(zip(("kind", "start", "end"), span)) for span in sorted(
+            [*rules, *learned], key=lambda s: (s[1], KINDS.index(s[0])))] for rules, learned in spans]
+        yield pa.record_batch([batch.column(0), pa.array(listed, SPAN)], names=["_key", "spans"])
 
 
 def run_secret_spans(spark: SparkSession, folder: str) -> DataFrame:

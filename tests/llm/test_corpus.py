@@ -152,6 +152,21 @@ def test_network_finds_secrets_without_a_name(spark):
     assert all("assign" in [s.kind for s in got[k]] for k in range(300))
 
 
+def test_network_finds_short_secrets_and_those_at_the_end_of_a_path(spark):
+    rng = random.Random(6)
+    secret = lambda size: "".join(rng.choices("0123456789abcdef", k=size))
+    word = lambda size=8: "".join(rng.choices(["tion", "ing", "and", "er", "st", "on", "le"], k=size))
+    rows = [(k, f"the {word()} and {word(4)} password={secret(rng.randint(8, 31))} of {word()}") for k in range(600)]
+    schema = "doc_id long, text string"
+    findings = secrets.scan(spark.createDataFrame(rows, schema)).selectExpr("inline(candidates)")
+    path = "//" + "/".join(word(3) for _ in range(12)) + "/"
+    texts = [f"see {path}{secret(31)} now", f"see {path} now", f"just {secret(12)} here"]
+    assert len(path) > 70
+    got = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in secrets.find_secrets(
+        spark.createDataFrame(list(enumerate(texts)), schema), findings).collect()}
+    assert got == {0: [("learned", 4)], 1: [], 2: [("learned", 5)]}
+
+
 def test_mix_stays_within_a_block_of_the_weights(spark, empty):
     rows = spark.range(6000).selectExpr("id doc_id", "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 7 = 0 THEN NULL ELSE 'b' END source")
     weights = {"a": 5.0, "b": 3.0, None: 2.0}
