@@ -257,10 +257,7 @@ class CharacterNet:
                     w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
 
     def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Fit probabilities to held-out findings, then set the threshold, 0.5 or more.
-
-        It finds at least ``recall`` of the secrets and, where that allows, passes one in a
-        hundred of the other strings at most. Those few may be secrets that no rule named."""
+        """Fit probabilities to held-out findings, then set the highest threshold that finds ``recall`` of the secrets."""
         logits = self.logits(codes)
         goal = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
         for _ in range(500):
@@ -268,9 +265,7 @@ class CharacterNet:
             self.slope -= 0.1 * float((error * logits).mean()) / (1 + float((logits ** 2).mean()) / 4)
             self.shift -= 0.5 * float(error.mean())
         found = np.sort(self.chances(codes[labels == 1]))
-        most = float(found[int((1 - recall) * len(found))])
-        others = float(np.quantile(self.chances(codes[labels == 0]), 0.99))
-        self.threshold = max(0.5, min(most, others))
+        self.threshold = float(found[int((1 - recall) * len(found))])
 
 
 def codes_of(windows: list[bytes]) -> np.ndarray:
@@ -341,7 +336,7 @@ def _judge(batches: Iterator[pa.RecordBatch], net: CharacterNet | None) -> Itera
             chances = net.chances(np.concatenate([windows for *_, windows in waiting]))
             at = 0
             for own, found, part, windows in waiting:
-                runs = found.owner[part[chances[at:at + len(part)] > net.threshold]]
+                runs = found.owner[part[chances[at:at + len(part)] >= net.threshold]]
                 own.update(("learned", int(found.starts[k]), int(found.ends[k])) for k in runs)
                 at += len(part)
             waiting.clear()

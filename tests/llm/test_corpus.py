@@ -152,6 +152,14 @@ def test_network_finds_secrets_without_a_name(spark):
     assert all("assign" in [s.kind for s in got[k]] for k in range(300))
 
 
+def test_threshold_keeps_the_recall_when_secrets_look_like_other_text():
+    rng = np.random.default_rng(1)
+    codes, labels = rng.integers(97, 123, (500, 80)).astype(np.uint8), (np.arange(500) % 4 == 0).astype(float)
+    net = secrets.CharacterNet.new(rng)
+    net.calibrate(codes, labels, 0.95)
+    assert 0.95 <= np.mean(net.chances(codes[labels == 1]) >= net.threshold) < 0.97
+
+
 def test_network_finds_short_secrets_and_those_at_the_end_of_a_path(spark):
     rng = random.Random(6)
     secret = lambda size: "".join(rng.choices("0123456789abcdef", k=size))
