@@ -12,11 +12,15 @@ from ledgerlens.llm.common import read_table
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
-CARD = r"(?<![\w.,-])\d(?:[ -]?\d){12,18}(?![\w]|[.,-]\d)"
 PHONE = r"(?<![\w.,-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?![\w]|[.,-]\d)"
 SOCIAL = r"(?<![\w.,-])\d{3}-\d{2}-\d{4}(?![\w]|[.,-]\d)"
 DATE = r"(?<![\w.,/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w]|[.,/-]\d)"
-ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD))
+OTHERS = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE))
+# All groups of digits in a row, as a card can stand next to other numbers.
+GROUP = r"\d++(?!\w|[.,]\d|-\d++(?:\w|[.,]\d))"
+CARDS = rf"(?<![\w.,-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{OTHERS}){GROUP})*+"
+ANY = f"{OTHERS}|{CARDS}"
+USUAL = r"^(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})$"
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Stand-ins for the first digit of a group: 2 to 9 and 0 to 1 stay among themselves,
@@ -100,11 +104,47 @@ def _number(value: Column, secret: Column) -> Column:
 
 def _card(value: Column, secret: Column) -> Column:
     """A card number that passes its check digit; its issuer digit stays and so does the check."""
-    digits = F.regexp_replace(value, r"\D", "")
     body = F.concat(F.substr(value, F.lit(1), F.lit(1)),
                     permute_text(F.substr(value, F.lit(2), F.length(value) - 2), secret, (DIGITS,)))
     check = F.pmod(-_luhn_sum(F.regexp_replace(body, r"\D", ""), 1), F.lit(10)).cast("string")
-    return F.when(_luhn_sum(digits, 0) % 10 == 0, F.concat(body, check)).otherwise(value)
+    return F.concat(body, check)
+
+
+def _cards(value: Column, secret: Column) -> Column:
+    """Replace the cards in a row of digit groups; returns the text and an empty string for each card.
+
+    A card begins and ends with a group. Usual layouts go first, then longer numbers. Groups of one or
+    two digits belong to a card only if it is the whole row, as they are mostly counts and dates.
+    """
+    groups = F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0))
+
+    def span(start: Column, count: Column) -> Column:
+        text = F.regexp_replace(F.array_join(F.slice(groups, start, count), ""), "[ -]$", "")
+        return F.struct((~text.rlike(USUAL)).cast("int").alias("rank"), (-F.length(F.regexp_replace(text, "[ -]", ""))).alias("size"),
+                        start.alias("start"), count.alias("count"), text.alias("text"))
+
+    def valid(s: Column) -> Column:
+        return (s["size"].between(-19, -13) & ((s["text"] == value) | s["text"].rlike(r"^\d{3,}(?:[ -]\d{3,})*$"))
+                & (_luhn_sum(F.regexp_replace(s["text"], "[ -]", ""), 0) % 10 == 0))
+
+    last = F.size(groups)
+    spans = F.flatten(F.transform(F.sequence(F.lit(1), last), lambda k: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(19), last - k + 1)), lambda n: span(k, n))))
+    none = F.array().cast("array<struct<rank:int,size:int,start:int,count:int,text:string>>")
+
+    def accept(taken: Column, s: Column) -> Column:
+        free = ~F.exists(taken, lambda t: (t["start"] < s["start"] + s["count"]) & (s["start"] < t["start"] + t["count"]))
+        return F.when(free, F.concat(taken, F.array(s))).otherwise(taken)
+
+    def written(taken: Column) -> Column:
+        def part(group: Column, k: Column) -> Column:
+            own = F.get(F.filter(taken, lambda t: (t["start"] <= k + 1) & (k + 1 < t["start"] + t["count"])), F.lit(0))
+            new = F.when(own["start"] == k + 1, _card(own["text"], secret)).otherwise("")
+            after = F.when(own["start"] + own["count"] == k + 2, F.regexp_extract(group, "[ -]?$", 0)).otherwise("")
+            return F.when(own.isNull(), group).otherwise(F.concat(new, after))
+        return F.concat(F.array(F.array_join(F.transform(groups, part), "")), F.transform(taken, lambda t: F.lit("")))
+
+    return F.aggregate(F.array_sort(F.filter(spans, valid)), none, accept, written)
 
 
 def _address(value: Column, secret: Column) -> Column:
@@ -134,13 +174,13 @@ def _date_in(value: Column, secret: Column, form: str) -> Column:
 
 
 def pseudonym(value: Column, secret: Column) -> Column:
-    """The pseudonym of one value; what fails its check stays as it is."""
+    """The pseudonym of one value, then an empty string for each card in it; what fails its check stays as it is."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (F.when(F.contains(value, F.lit("@")), permute_text(value, secret, (LOWER, UPPER, DIGITS)))
-            .when(whole(ADDRESS), _address(value, secret))
-            .when(whole(DATE), _date(value, secret))
-            .when(whole(SOCIAL) | whole(PHONE), _number(value, secret))
-            .otherwise(_card(value, secret)))
+    return (F.when(F.contains(value, F.lit("@")), F.array(permute_text(value, secret, (LOWER, UPPER, DIGITS))))
+            .when(whole(ADDRESS), F.array(_address(value, secret)))
+            .when(whole(DATE), F.array(_date(value, secret)))
+            .when(whole(SOCIAL) | whole(PHONE), F.array(_number(value, secret)))
+            .otherwise(_cards(value, secret)))
 
 
 def pseudonymise(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
@@ -163,8 +203,9 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
              .withColumn("_found", F.when(private, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
              .withColumn("_between", F.when(private, F.split(text, ANY, -1)))
              .withColumn("_new", F.transform("_found", lambda value: pseudonym(value, key))))
-    merged = F.array_join(F.zip_with("_between", "_new", lambda before, new: F.concat(before, F.coalesce(new, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda old, new: old != new), lambda differs: differs))
+    merged = F.array_join(F.zip_with("_between", "_new", lambda before, new: F.concat(before, F.coalesce(new[0], F.lit("")))), "")
+    changes = F.zip_with("_found", "_new", lambda old, new: F.when(old == new[0], 0).otherwise(F.greatest(F.size(new) - 1, F.lit(1))))
+    changed = F.aggregate(changes, F.lit(0), lambda total, n: total + n)
     columns = [F.coalesce(merged, body).alias(text) if name == text else F.col(name) for name in docs.drop("n_replaced").columns]
     return found.select(*columns, F.when(F.col("_found").isNotNull(), changed).otherwise(0).cast("long").alias("n_replaced"))
 

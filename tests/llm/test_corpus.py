@@ -132,6 +132,16 @@ def test_pseudonyms_keep_format_links_and_other_text(spark):
     assert got[4:] == texts[4:]
 
 
+def test_cards_next_to_other_digits_get_their_pseudonym(spark):
+    card = "4539 1488 0343 6467"
+    texts = ["{}", "{} 12/27", "{} 123", "item 2 {}", "{} 123 12/27", "{} {}", "{} 2024-02-31", "1 {} 12.50"]
+    rows = spark.createDataFrame([(k, t.replace("{}", card)) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = pseudonyms.pseudonymise(rows, "made up").orderBy("doc_id").collect()
+    assert got[0].text != card
+    assert [r.text for r in got] == [t.replace("{}", got[0].text) for t in texts]
+    assert [r.n_replaced for r in got] == [t.count("{}") for t in texts]
+
+
 def test_rule_spans_of_secrets():
     text = "é password = 'abcdefgh12' token=short AKIAABCDEFGHIJKL12 " + "0a" * 20
     spans = secrets.rule_spans(np.frombuffer(text.encode(), np.uint8))
