@@ -116,8 +116,12 @@ def _cards(value: Column, secret: Column) -> Column:
     A card begins and ends with a group. Usual layouts go first, then longer numbers. Groups of one or
     two digits belong to a card only if it is the whole row, as they are mostly counts and dates.
     """
+    # Inside a lambda the groups are worked out once and not at each use.
     groups = F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0))
+    return F.transform(F.array(groups), lambda found: _cards_of(value, found, secret))[0]
 
+
+def _cards_of(value: Column, groups: Column, secret: Column) -> Column:
     def span(start: Column, count: Column) -> Column:
         text = F.regexp_replace(F.array_join(F.slice(groups, start, count), ""), "[ -]$", "")
         return F.struct((~text.rlike(USUAL)).cast("int").alias("rank"), (-F.length(F.regexp_replace(text, "[ -]", ""))).alias("size"),
