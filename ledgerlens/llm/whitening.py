@@ -156,25 +156,26 @@ def steps(column: pa.Array, scale: float, offset: int) -> np.ndarray:
     return (np.floor(flat * scale).astype(np.int64) + offset).reshape(len(column), -1)
 
 
-def _total(table: DataFrame, work, kind: str) -> np.ndarray:
+def _total(table: DataFrame, work, kind: str = "<f8") -> np.ndarray:
     """The sum over all batches of the arrays that ``work`` makes of their packed vectors.
 
-    A task adds up its own batches, so its share of the shuffle is one array.
+    Every task adds up its own batches, a few tasks add up what those found, and the
+    driver gets one array from each of the few.
     """
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added(batches: Iterator[pa.RecordBatch], read) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             if batch.num_rows:
-                part = work(np.stack([np.frombuffer(row.as_buffer(), "<i8") for row in batch.column(0)]))
+                part = read([row.as_buffer() for row in batch.column(0)])
                 total = part if total is None else total + part
         if total is not None:
-            yield pa.record_batch([pa.array([total.ravel().tolist()])], names=["part"])
+            yield pa.record_batch([pa.array([total.astype(kind).tobytes()], pa.binary())], names=["part"])
 
-    summed = (table.mapInArrow(partial, f"part array<{kind}>").select(F.posexplode("part"))
-              .groupBy("pos").agg(F.sum("col").alias("total")).toArrow())
-    found = np.zeros(summed.num_rows, dtype=np.int64 if kind == "long" else np.float64)
-    found[summed.column("pos").to_numpy()] = summed.column("total").to_numpy()
-    return found
+    first = table.mapInArrow(lambda batches: added(batches, lambda rows: work(np.stack([np.frombuffer(row, "<i8") for row in rows]))),
+                             "part binary")
+    few = first.repartition(8).mapInArrow(lambda batches: added(batches, lambda rows: sum(np.frombuffer(row, kind) for row in rows)),
+                                          "part binary")
+    return sum(np.frombuffer(row["part"], kind) for row in few.collect())
 
 
 def _outer(rows: np.ndarray) -> np.ndarray:
@@ -183,18 +184,17 @@ def _outer(rows: np.ndarray) -> np.ndarray:
 
 def fit(distinct: DataFrame, count: int) -> tuple[Whitening, float]:
     """Fit to a table of packed vectors; also returns how far the whitened covariance is from the identity."""
-    sums = _total(distinct, lambda x: np.append(x.sum(axis=0), len(x)), "long")
+    sums = _total(distinct, lambda x: np.append(x.sum(axis=0), len(x)), "<i8")
     rows, sums = int(sums[-1]), sums[:-1]
     size = len(sums)
     plain = Whitening(rows, sums, np.ones(size), np.eye(size), 0.0)
-    covariance = _total(distinct, lambda x: _outer(plain.apply(x)), "double").reshape(size, size) / rows
+    covariance = _total(distinct, lambda x: _outer(plain.apply(x))).reshape(size, size) / rows
     values, vectors = largest_components((covariance + covariance.T) / 2, count)
     model = Whitening(rows, sums, values, vectors, float(np.trace(covariance)))
     if not len(values):
         return model, 0.0
     # A constant column beside the components gives their means in the same pass.
-    moments = _total(distinct, lambda x: _outer(np.pad(model.apply(x), ((0, 0), (0, 1)), constant_values=1.0)),
-                     "double").reshape(len(values) + 1, -1) / rows
+    moments = _total(distinct, lambda x: _outer(np.pad(model.apply(x), ((0, 0), (0, 1)), constant_values=1.0))).reshape(len(values) + 1, -1) / rows
     spread = moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
     return model, float(np.abs(spread - np.eye(len(values))).max())
 
