@@ -1,14 +1,15 @@
 """Command line: run one report over a folder of extract tables.
 
     python -m ledgerlens list
-    python -m ledgerlens sql "SELECT vendor_id, count(*) FROM payments GROUP BY 1" --data /data/erp --out /shared/out/q
+    python -m ledgerlens sql "SELECT count(*) FROM payments WHERE bank_no = :bank" --param bank=1 --data /data/erp --out /shared/out/q
     python -m ledgerlens run stale_items_report --data /data/erp --out /shared/out/stale \\
         --param since=2024-01-01T00:00:00 --param as_of=2027-01-01T00:00:00 [--format csv]
 
 Reports are the public functions of the plan modules that take a catalog;
 audits may be named with or without their ``audit_`` prefix. Parameters are
 passed as keyword arguments (integers are converted; lists are comma
-separated). The result is written to a new folder; nothing is collected.
+separated). In SQL, ``:name`` stands for a parameter, whose value is never read as part of the
+query. The result is written to a new folder; nothing is collected.
 CSV output of the hand-over reports uses their display labels as headers.
 """
 
@@ -51,6 +52,10 @@ def reports() -> dict[str, object]:
 def _value(text: str):
     if "," in text:
         return [_value(v) for v in text.split(",") if v != ""]
+    return _scalar(text)
+
+
+def _scalar(text: str) -> int | str:
     try:
         return int(text)
     except ValueError:
@@ -72,6 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     sql.add_argument("--data", required=True, help="folder holding <table>.parquet")
     sql.add_argument("--out", required=True, help="new folder for the result")
     sql.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="value of :NAME in the query")
     args = parser.parse_args(argv)
 
     if args.command == "sql":
@@ -80,7 +86,8 @@ def main(argv: list[str] | None = None) -> int:
         catalog = Catalog(spark, args.data, check_schema=True)
         present = {name for name in SCHEMAS if storage.exists(spark, catalog.path(name))}
         catalog.register_views(sorted(present))
-        write_extract(spark.sql(args.query), args.out, fmt=args.format)
+        params = {name: _scalar(value) for name, value in (p.split("=", 1) for p in args.param)}
+        write_extract(spark.sql(args.query, args=params), args.out, fmt=args.format)
         return 0
 
     available = reports()

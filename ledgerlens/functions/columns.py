@@ -8,12 +8,14 @@ Parquet scan as pushed filters.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 ColumnLike = Column | str
 
@@ -35,9 +37,24 @@ def text_key(c: ColumnLike) -> Column:
     return F.upper(F.rtrim(col(c)))
 
 
+def key_column(c: str) -> str:
+    """Name of the column in which a stored table keeps the matching form of ``c``."""
+    return f"{c}_key"
+
+
 def text_equals(c: ColumnLike, value: str) -> Column:
     """Equality that ignores case and trailing spaces, but not leading ones."""
-    return text_key(c) == F.upper(F.rtrim(F.lit(value)))
+    return text_key(c) == text_key(F.lit(value))
+
+
+def where_text(df: DataFrame, c: str, value: str) -> DataFrame:
+    """Rows whose text equals ``value`` regardless of case and trailing spaces.
+
+    A table that stores the matching form is searched by it, which reaches the scan.
+    """
+    if key_column(c) in df.columns:
+        return df.where(F.col(key_column(c)) == text_key(F.lit(value)))
+    return df.where(text_equals(c, value))
 
 
 def text_in(c: ColumnLike, values: Iterable[str]) -> Column:
@@ -67,44 +84,77 @@ def non_blank(c: ColumnLike) -> Column:
     return col(c).isNotNull() & ~is_blank(c)
 
 
-def ts_literal(value: dt.datetime | dt.date | str) -> Column:
-    """A zone-less timestamp literal."""
+_MOMENT = re.compile(r"\s*(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ]+(\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d{1,6}))?)?)?\s*")
+
+
+def moment(value: dt.datetime | dt.date | str | Column | None = None) -> Column:
+    """A zone-less timestamp to compare with: ``value``, or the current time without one.
+
+    Text is a date or a date and time; months, days and hours may have one digit. The current time
+    is taken once for the whole query, so it reaches the scan like any other bound. A column
+    is used as it is, so a bound can also be worked out from others.
+    """
+    if value is None:
+        return F.localtimestamp()
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
     if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        parts = _MOMENT.fullmatch(value)
+        if parts is None:
+            raise ValueError(f"not a date or time: {value!r}")
+        numbers = [int(part or 0) for part in parts.groups()[:6]]
+        value = dt.datetime(*numbers, int((parts[7] or "").ljust(6, "0")))
+    elif not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
 
 
-def entry_window(c: ColumnLike, since, as_of) -> Column:
-    """From ``since`` up to midnight at the start of the day after ``as_of``.
+def moment_of_text(c: ColumnLike) -> Column:
+    """Timestamps of a text column in the forms that ``moment`` takes; other text raises an error."""
+    text = F.trim(col(c))
+    found = text.try_cast("timestamp_ntz")
+    bad = F.raise_error(F.concat(F.lit("not a date or time: "), text)).cast("timestamp_ntz")
+    return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).when(found.isNotNull(), found).otherwise(bad)
+
+
+def entry_window(c: ColumnLike, since, as_of=None) -> Column:
+    """From ``since`` up to midnight at the start of the day after ``as_of``, by default today.
 
     Both ends are included, so an order entered exactly at the next midnight
     still counts as in the window.
     """
-    upper = F.date_add(F.to_date(ts_literal(as_of)), 1).cast("timestamp_ntz")
-    return col(c).between(ts_literal(since), upper)
+    upper = F.date_add(F.to_date(moment(as_of)), 1).cast("timestamp_ntz")
+    return col(c).between(moment(since), upper)
 
 
-def trailing_year(c: ColumnLike, as_of) -> Column:
-    """Between one calendar year before ``as_of`` and ``as_of``, inclusive."""
-    end = ts_literal(as_of)
+def trailing_year(c: ColumnLike, as_of=None) -> Column:
+    """Between one calendar year before ``as_of``, by default now, and ``as_of``, inclusive."""
+    end = moment(as_of)
     start = F.timestamp_add("YEAR", F.lit(-1), end)
     return col(c).between(start, end)
 
 
+def on_days(c: ColumnLike, first, last) -> Column:
+    """From the start of the day of ``first`` to the end of the day of ``last``.
+
+    A range of times rather than a test on their dates, so that it reaches the scan.
+    """
+    after = F.date_add(F.to_date(moment(last)), 1).cast("timestamp_ntz")
+    return (col(c) >= F.to_date(moment(first)).cast("timestamp_ntz")) & (col(c) < after)
+
+
 def in_year(c: ColumnLike, year: int) -> Column:
     """From 1 January of ``year`` up to, not including, 1 January of the next.
 
     A range rather than ``year(c) = year`` so that the test reaches the scan.
     """
-    return (col(c) >= ts_literal(dt.datetime(year, 1, 1))) & \
-           (col(c) < ts_literal(dt.datetime(year + 1, 1, 1)))
+    return (col(c) >= moment(dt.datetime(year, 1, 1))) & \
+           (col(c) < moment(dt.datetime(year + 1, 1, 1)))
 
 
-def still_current(c: ColumnLike, as_of) -> Column:
-    """Rows whose end lies strictly after ``as_of``, or that never end."""
-    return (col(c) > ts_literal(as_of)) | col(c).isNull()
+def still_current(c: ColumnLike, as_of=None) -> Column:
+    """Rows whose end lies strictly after ``as_of``, by default now, or that never end."""
+    return (col(c) > moment(as_of)) | col(c).isNull()
 
 
 def percent_complement(part: ColumnLike, whole: ColumnLike) -> Column:
@@ -150,5 +200,20 @@ def split_to_rows(c: ColumnLike, delimiter: str = ",") -> Column:
 
     Use with ``select``/``withColumn``; it is a generator expression.
     """
-    import re
     return F.explode(F.split(col(c), re.escape(delimiter)))
+
+
+def listed_ids(rows: DataFrame) -> DataFrame:
+    """The distinct ids in the first column of ``rows``, as column ``id``.
+
+    The column holds numbers, or comma-separated lists of them as text, where spaces and empty
+    tokens don't count. NULL adds no id, and a token that is not a whole number raises an error.
+    """
+    name = rows.columns[0]
+    if isinstance(rows.schema[0].dataType, StringType):
+        tokens = rows.select(split_to_rows(F.replace(F.col(name), F.lit(" "), F.lit(""))).alias("token")).where("token <> ''")
+        bad = F.raise_error(F.concat(F.lit("not an id: "), F.col("token"))).cast("bigint")
+        ids = tokens.select(F.coalesce(F.col("token").try_cast("bigint"), bad).alias("id"))
+    else:
+        ids = rows.select(F.col(name).cast("bigint").alias("id")).where("id IS NOT NULL")
+    return ids.distinct()

@@ -4,21 +4,23 @@ Each accuracy row of a count reports the items counted and the items whose
 count had to be edited. A row's accuracy is ``100 - edited / counted * 100``;
 the period total is the same formula over the sums of both columns (a ratio
 of sums, not an average of the row percentages). Division by zero gives
-NULL. The total is a scalar subquery over the same rows, computed once and
-attached to every report row, so no window over all rows is needed.
+NULL. The rows are kept in the shared folder while the total is taken from them
+and attached to each, so every table is read once and no window over all rows is needed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import percent_complement
+from ledgerlens.functions.columns import on_days, percent_complement
 from ledgerlens.operators.relational import attach_total
+from ledgerlens.session import shared_dir
 from ledgerlens.sources.catalog import Catalog
 
+# Parameters of the standard run.
+START_DATE, END_DATE, LOCATION_ID = "2025-12-1", "2025-12-31", 5
+
 # Display labels of the accuracy report.
 ACCURACY_LABELS = {
     "adjustment_date": "Adjustment Date",
@@ -32,10 +34,8 @@ ACCURACY_LABELS = {
 
 
 def _counts_in_scope(t: Catalog, start_date, end_date, location_id: int) -> DataFrame:
-    start = dt.date.fromisoformat(start_date) if isinstance(start_date, str) else start_date
-    end = dt.date.fromisoformat(end_date) if isinstance(end_date, str) else end_date
     results = (t["cycle_count_accuracy"]
-               .where(F.to_date("date_created").between(F.lit(start), F.lit(end)))
+               .where(on_days("date_created", start_date, end_date))
                .select("cycle_count_hdr_uid", "adjustment_number", "items_on_count",
                        "edited_items_on_count"))
     headers = t["cycle_count_hdr"].select("cycle_count_hdr_uid", "cycle_count_no",
@@ -61,7 +61,8 @@ def cycle_count_accuracy(t: Catalog, start_date, end_date, location_id: int) ->
     included; the date shown is the count header's. A missing adjustment
     number shows as ``Approved``.
     """
-    rows = _counts_in_scope(t, start_date, end_date, location_id)
+    shared_dir(t.spark)
+    rows = _counts_in_scope(t, start_date, end_date, location_id).checkpoint(eager=True)
     total = weighted_accuracy_total(rows)
     return attach_total(rows, total).select(
         F.col("hdr_date_created").alias("adjustment_date"),
@@ -71,3 +72,8 @@ def cycle_count_accuracy(t: Catalog, start_date, end_date, location_id: int) ->
         F.col("edited_items_on_count").alias("items_edited"),
         F.round(percent_complement("edited_items_on_count", "items_on_count"), 2).alias("accuracy_pct"),
         "total_accuracy_pct")
+
+
+def run_cycle_count_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the counts at location 5 in December 2025."""
+    return cycle_count_accuracy(Catalog(spark, root), START_DATE, END_DATE, LOCATION_ID)

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import entry_window, exact_product, flag_not, in_year, still_current, ts_literal
+from ledgerlens.functions.columns import entry_window, exact_product, flag_not, in_year, moment, still_current
 from ledgerlens.operators.graph import nearest_targets
 from ledgerlens.operators.relational import sum_before
 from ledgerlens.plans.usage import live_items, live_line_facts
@@ -56,7 +56,7 @@ def item_cleanup_plan(t: Catalog, since, as_of) -> DataFrame:
     named = (t["inv_sub"].where(flag_not("delete_flag")).join(in_use, "inv_mast_uid", "left_semi")
              .groupBy(F.col("sub_inv_mast_uid").alias("inv_mast_uid"))
              .agg(F.countDistinct("inv_mast_uid").alias("substitute_for")))
-    old = F.col("item_date_created").isNull() | (F.col("item_date_created") < ts_literal(since))
+    old = F.col("item_date_created").isNull() | (F.col("item_date_created") < moment(since))
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("stocked_locations", "substitute_for")]
     return (items.where(~F.coalesce("used", F.lit(False)) & old)
             .join(stocked, "inv_mast_uid", "left").join(named, "inv_mast_uid", "left")
@@ -90,7 +90,7 @@ def item_demand_forecast(t: Catalog, cutoff, months: int = 6) -> DataFrame:
     pair that would have forecast it with the smallest total error is taken.
     """
     spans, shares = (1, 2, 3, 4), (0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
-    edges = [F.timestamp_add("MONTH", F.lit(-months * k), ts_literal(cutoff)) for k in range(max(spans) + 2)]
+    edges = [F.timestamp_add("MONTH", F.lit(-months * k), moment(cutoff)) for k in range(max(spans) + 2)]
     entered = F.col("date_created")
     sold = [F.coalesce(F.sum(F.when((entered >= edges[k + 1]) & (entered < edges[k]), F.col("qty_ordered"))),
                        F.lit(0)).cast("double").alias(f"sold_{k}") for k in range(max(spans) + 1)]
@@ -115,7 +115,7 @@ def overdue_reorders(t: Catalog, as_of, min_purchases: int = 4) -> DataFrame:
     are not discontinued.
     """
     day = F.to_date("order_date").alias("day")
-    bought = (live_line_facts(t).where((F.col("qty_ordered") > 0) & (F.col("order_date") <= ts_literal(as_of)))
+    bought = (live_line_facts(t).where((F.col("qty_ordered") > 0) & (F.col("order_date") <= moment(as_of)))
               .select("customer_id", "inv_mast_uid", day).distinct())
     items = t["inv_mast"].where(flag_not("delete_flag") & still_current("discontinued_date", as_of))
     regular = (bought.groupBy("customer_id", "inv_mast_uid")
@@ -123,7 +123,7 @@ def overdue_reorders(t: Catalog, as_of, min_purchases: int = 4) -> DataFrame:
                .where(F.col("purchases") >= min_purchases)
                .join(items.select("inv_mast_uid"), "inv_mast_uid", "left_semi")
                .withColumn("between", F.date_diff("last_purchase", "first"))
-               .withColumn("days_since", F.date_diff(F.to_date(ts_literal(as_of)), "last_purchase")))
+               .withColumn("days_since", F.date_diff(F.to_date(moment(as_of)), "last_purchase")))
     return (regular.where("days_since * (purchases - 1) > 2 * between")
             .select("customer_id", "inv_mast_uid", "purchases", "last_purchase",
                     F.expr("between / (purchases - 1)").alias("avg_interval_days"), "days_since"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (exact_product, flag_not, starts_with_any_ci, starts_with_ci,
-                                          still_current, text_equals)
+                                          still_current, where_text)
 from ledgerlens.operators.relational import count_flag, distinct_counts, first_match
 from ledgerlens.sources.catalog import Catalog
 
@@ -35,8 +35,8 @@ def _sourcing(t: Catalog, supplier_id: int | None = None, location_id: int | Non
               item_id: str | None = None) -> DataFrame:
     """Primary sourcing rows with the stock row's attributes.
 
-    The item side is joined first, so an item filter (which cannot reach the
-    scan, being case-insensitive) shrinks every later join.
+    The item side is joined first, so an item filter shrinks every later join,
+    whether or not the table stores the form by which ids match.
     """
     links = (t["inventory_supplier"].where(flag_not("delete_flag"))
              .select("inventory_supplier_uid", "inv_mast_uid", "supplier_id"))
@@ -45,15 +45,13 @@ def _sourcing(t: Catalog, supplier_id: int | None = None, location_id: int | Non
     stock = (t["inv_loc"].where(flag_not("delete_flag"))
              .select("inv_mast_uid", "location_id", "sales_discount_group", "stockable",
                      "inv_min", "inv_max"))
-    items = (t["inv_mast"].where(flag_not("delete_flag"))
-             .select("inv_mast_uid", "item_id", "discontinued_date"))
+    items = t["inv_mast"] if item_id is None else where_text(t["inv_mast"], "item_id", item_id)
+    items = items.where(flag_not("delete_flag")).select("inv_mast_uid", "item_id", "discontinued_date")
     if supplier_id is not None:
         links = links.where(F.col("supplier_id") == F.lit(supplier_id))
     if location_id is not None:
         places = places.where(F.col("location_id") == F.lit(location_id))
         stock = stock.where(F.col("location_id") == F.lit(location_id))
-    if item_id is not None:
-        items = items.where(text_equals("item_id", item_id))
     return (items.join(links, "inv_mast_uid", "inner")
             .join(places, "inventory_supplier_uid", "inner")
             .join(stock, ["inv_mast_uid", "location_id"], "inner"))
@@ -71,7 +69,7 @@ def _current_discount_groups(t: Catalog, as_of, supplier_id=None, location_id=No
             .where(still_current("discontinued_date", as_of)))
 
 
-def discount_groups_by_item(t: Catalog, item_id: str = ITEM_ID, as_of=AS_OF, limit: int = 100) -> DataFrame:
+def discount_groups_by_item(t: Catalog, item_id: str = ITEM_ID, as_of=None, limit: int = 100) -> DataFrame:
     """Primary supplier and stock discount group of one item per location.
 
     The item id matches ignoring case and trailing spaces, not leading ones.
@@ -84,14 +82,14 @@ def discount_groups_by_item(t: Catalog, item_id: str = ITEM_ID, as_of=AS_OF, lim
 
 
 def discount_groups_by_location_supplier(t: Catalog, location_id: int = HUB,
-                                         supplier_id: int = SUPPLIER_ID, as_of=AS_OF) -> DataFrame:
+                                         supplier_id: int = SUPPLIER_ID, as_of=None) -> DataFrame:
     """Discount groups of a supplier's current primary-sourced items at a location."""
     rows = (_current_discount_groups(t, as_of, supplier_id, location_id)
             .select("supplier_id", "sales_discount_group", "item_id"))
     return rows.orderBy("item_id", F.asc_nulls_first("sales_discount_group"))
 
 
-def discount_groups_all_items(t: Catalog, as_of=AS_OF) -> DataFrame:
+def discount_groups_all_items(t: Catalog, as_of=None) -> DataFrame:
     """Discount group and primary supplier of every current item everywhere."""
     return (_current_discount_groups(t, as_of)
             .select("item_id", "supplier_id", "sales_discount_group", "location_id"))
@@ -461,7 +459,7 @@ def run_supplier_concentration(spark: SparkSession, root: str) -> DataFrame:
     return supplier_concentration(Catalog(spark, root))
 
 
-def discount_group_sizes(t: Catalog, as_of=AS_OF) -> DataFrame:
+def discount_group_sizes(t: Catalog, as_of=None) -> DataFrame:
     """Per location and stock discount group: current primary-sourced items and their suppliers.
 
     Counts distinct items and suppliers over the same rows the discount-group
@@ -475,7 +473,7 @@ def discount_group_sizes(t: Catalog, as_of=AS_OF) -> DataFrame:
 
 
 def run_discount_group_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return discount_group_sizes(Catalog(spark, root))
+    return discount_group_sizes(Catalog(spark, root), as_of=AS_OF)
 
 
 def item_substitute_stock_gaps(t: Catalog) -> DataFrame:
@@ -529,15 +527,15 @@ def run_item_substitutes_all_suppliers(spark: SparkSession, root: str) -> DataFr
 
 
 def run_discount_groups_by_item(spark: SparkSession, root: str) -> DataFrame:
-    return discount_groups_by_item(Catalog(spark, root))
+    return discount_groups_by_item(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_discount_groups_by_location_supplier(spark: SparkSession, root: str) -> DataFrame:
-    return discount_groups_by_location_supplier(Catalog(spark, root))
+    return discount_groups_by_location_supplier(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_discount_groups_all_items(spark: SparkSession, root: str) -> DataFrame:
-    return discount_groups_all_items(Catalog(spark, root))
+    return discount_groups_all_items(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_serialized_items_report(spark: SparkSession, root: str) -> DataFrame:

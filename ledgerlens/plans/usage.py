@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import entry_window, exact_product, flag_not, text_equals, trailing_year
+from ledgerlens.functions.columns import entry_window, exact_product, flag_not, trailing_year, where_text
 from ledgerlens.operators.relational import top_n_per_group
 from ledgerlens.session import run_id, shared_dir
 from ledgerlens.sources.catalog import Catalog
@@ -77,14 +77,14 @@ def _item_usage(t: Catalog, since, as_of, projected_only: bool = False) -> DataF
     return _with_live_item(per_item, t)
 
 
-def items_used_in_window(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
+def items_used_in_window(t: Catalog, since=SINCE, as_of=None) -> DataFrame:
     """Distinct items with at least one live line entered in the window."""
     used = (live_line_facts(t).where(entry_window("date_created", since, as_of))
             .select("inv_mast_uid").distinct())
     return _with_live_item(used, t).select("inv_mast_uid", "item_id")
 
 
-def stale_items_report(t: Catalog, since=SINCE, as_of=AS_OF,
+def stale_items_report(t: Catalog, since=SINCE, as_of=None,
                        projected_only: bool = False) -> DataFrame:
     """Items with live lines but no use in the window, latest order first.
 
@@ -100,7 +100,7 @@ def stale_items_report(t: Catalog, since=SINCE, as_of=AS_OF,
             .orderBy(F.desc_nulls_last("latest_order"), F.asc("inv_mast_uid")))
 
 
-def stale_items_projected_only(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
+def stale_items_projected_only(t: Catalog, since=SINCE, as_of=None) -> DataFrame:
     """Stale items when only projected orders inside the window count as use."""
     return stale_items_report(t, since, as_of, projected_only=True)
 
@@ -115,7 +115,7 @@ STALE_ITEM_LABELS = {
 }
 
 
-def stale_items_on_hand(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
+def stale_items_on_hand(t: Catalog, since=SINCE, as_of=None) -> DataFrame:
     """Stale items that still hold stock, per location, with the quantity on hand.
 
     The stale items of ``stale_items_report`` joined to their undeleted stock
@@ -129,7 +129,7 @@ def stale_items_on_hand(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
             .select("inv_mast_uid", "item_id", "location_id", "qty_on_hand", "latest_order"))
 
 
-def stale_items_with_used_substitutes(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
+def stale_items_with_used_substitutes(t: Catalog, since=SINCE, as_of=None) -> DataFrame:
     """Stale items that have an undeleted substitute link to an item used in the window.
 
     Such items can be retired in favour of the substitute the customers
@@ -147,7 +147,7 @@ def stale_items_with_used_substitutes(t: Catalog, since=SINCE, as_of=AS_OF) -> D
             .select("inv_mast_uid", "item_id", "latest_order", "sub_inv_mast_uid", "sub_item_id"))
 
 
-def item_usage_status(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
+def item_usage_status(t: Catalog, since=SINCE, as_of=None) -> DataFrame:
     """Every undeleted item marked ``used``, ``stale`` or ``never``."""
     facts = live_line_facts(t)
     per_item = facts.groupBy("inv_mast_uid").agg(
@@ -169,7 +169,7 @@ def items_never_ordered(t: Catalog) -> DataFrame:
                     F.to_date("item_date_created").alias("date_created"), "product_type"))
 
 
-def item_quantity_ordered(t: Catalog, since=SINCE, as_of=AS_OF, stale: bool = False) -> DataFrame:
+def item_quantity_ordered(t: Catalog, since=SINCE, as_of=None, stale: bool = False) -> DataFrame:
     """Ordered quantity per item over its live lines in the window.
 
     With ``stale`` the report turns to the stale items instead: their
@@ -279,7 +279,7 @@ def approx_heavy_hitter_items(t: Catalog, min_share: float = 0.01) -> DataFrame:
     return shares.where(F.col("share") >= F.lit(min_share))
 
 
-def items_sold_below_cost(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
+def items_sold_below_cost(t: Catalog, since=SINCE, as_of=None) -> DataFrame:
     """Items sold below their lowest supplier cost on live lines entered in the window.
 
     The lowest cost over an item's undeleted supplier links is one row per
@@ -309,7 +309,7 @@ def items_sold_below_cost(t: Catalog, since=SINCE, as_of=AS_OF) -> DataFrame:
                                                "qty_ordered", "lost_margin")
 
 
-def customer_top_items(t: Catalog, as_of: str = "2026-07-01 00:00:00", n: int = 5) -> DataFrame:
+def customer_top_items(t: Catalog, as_of=None, n: int = 5) -> DataFrame:
     """Each customer's ``n`` items with the largest live ordered quantity in the year up to ``as_of``."""
     per_pair = (live_line_facts(t).where(trailing_year("order_date", as_of))
                 .groupBy("customer_id", "inv_mast_uid").agg(F.sum("qty_ordered").alias("qty"))
@@ -326,7 +326,7 @@ def item_order_history(t: Catalog, item_id: str = "ACMX HOTFLOW-100") -> DataFra
     The item id matches ignoring case and trailing spaces. No status filter
     applies; lines without a header are absent.
     """
-    items = t["inv_mast"].where(text_equals("item_id", item_id)).select("inv_mast_uid")
+    items = where_text(t["inv_mast"], "item_id", item_id).select("inv_mast_uid")
     lines = (t["oe_line"].join(items, "inv_mast_uid", "left_semi")
              .select("order_no", F.col("cancel_flag").alias("line_cancel_flag"),
                      F.col("delete_flag").alias("line_delete_flag"), "disposition"))
@@ -346,7 +346,7 @@ def run_stale_items_report(spark: SparkSession, root: str) -> DataFrame:
     The extract goes to a fresh folder under the shared folder; the rows
     returned are read back from it, in report order.
     """
-    report = stale_items_report(Catalog(spark, root))
+    report = stale_items_report(Catalog(spark, root), as_of=AS_OF)
     out = shared_dir(spark, "extracts", "stale_items", run_id())
     write_extract(report, out, STALE_ITEM_LABELS)
     return (read_extract(spark, out, report.schema, STALE_ITEM_LABELS)
@@ -354,11 +354,11 @@ def run_stale_items_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stale_items_on_hand(spark: SparkSession, root: str) -> DataFrame:
-    return stale_items_on_hand(Catalog(spark, root))
+    return stale_items_on_hand(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_stale_items_with_used_substitutes(spark: SparkSession, root: str) -> DataFrame:
-    return stale_items_with_used_substitutes(Catalog(spark, root))
+    return stale_items_with_used_substitutes(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_live_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -366,15 +366,15 @@ def run_live_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_items_used_in_window(spark: SparkSession, root: str) -> DataFrame:
-    return items_used_in_window(Catalog(spark, root))
+    return items_used_in_window(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_stale_items_projected_only(spark: SparkSession, root: str) -> DataFrame:
-    return stale_items_projected_only(Catalog(spark, root))
+    return stale_items_projected_only(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_item_usage_status(spark: SparkSession, root: str) -> DataFrame:
-    return item_usage_status(Catalog(spark, root))
+    return item_usage_status(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_items_never_ordered(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +382,7 @@ def run_items_never_ordered(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_item_quantity_ordered(spark: SparkSession, root: str) -> DataFrame:
-    return item_quantity_ordered(Catalog(spark, root))
+    return item_quantity_ordered(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_item_last_live_order(spark: SparkSession, root: str) -> DataFrame:
@@ -410,11 +410,11 @@ def run_approx_heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_items_sold_below_cost(spark: SparkSession, root: str) -> DataFrame:
-    return items_sold_below_cost(Catalog(spark, root))
+    return items_sold_below_cost(Catalog(spark, root), as_of=AS_OF)
 
 
 def run_customer_top_items(spark: SparkSession, root: str) -> DataFrame:
-    return customer_top_items(Catalog(spark, root))
+    return customer_top_items(Catalog(spark, root), as_of="2026-07-01 00:00:00")
 
 
 def run_item_order_history(spark: SparkSession, root: str) -> DataFrame:

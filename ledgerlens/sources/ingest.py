@@ -13,14 +13,13 @@ never published.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import run_id, shared_dir
-from ledgerlens.sources import storage
+from ledgerlens.sources import layout, storage
 from ledgerlens.sources.schemas import schema_mismatches, schema_of
 
 
@@ -38,6 +37,10 @@ class LoadResult:
     quarantine: DataFrame | None
     location: str
 
+    def store(self, database: str, table: str, buckets: int | None = None) -> DataFrame:
+        """Also keep the clean rows in a database, in the layout of ``table``; once per load."""
+        return layout.store(self.clean, database, table, buckets, source=self.location)
+
 
 def checked_read(spark: SparkSession, table: str, source: str) -> DataFrame:
     """Read an extract with its declared schema after checking the files.
@@ -51,12 +54,8 @@ def checked_read(spark: SparkSession, table: str, source: str) -> DataFrame:
     files = [path for path, _, _ in storage.data_files(spark, source)]
     if not files:
         raise SchemaMismatch(f"{table}: no data files at {source}")
-    wanted = set(declared.fieldNames())
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        for path, columns in zip(files, pool.map(lambda f: storage.parquet_columns(spark, f), files)):
-            missing = sorted(wanted - set(columns))
-            if missing:
-                raise SchemaMismatch(f"{table}: file {path} lacks columns {', '.join(missing)}")
+    for path, missing in storage.files_lacking(spark, files, declared.fieldNames()):
+        raise SchemaMismatch(f"{table}: file {path} lacks columns {', '.join(sorted(missing))}")
     try:
         found = spark.read.option("mergeSchema", "true").parquet(source).schema
     except Exception as err:
@@ -68,11 +67,6 @@ def checked_read(spark: SparkSession, table: str, source: str) -> DataFrame:
     return spark.read.schema(declared).parquet(source)
 
 
-def _published(spark: SparkSession, base: str) -> str | None:
-    attempt = storage.read_text(spark, f"{base}/_COMMITTED")
-    return f"{base}/{attempt.strip()}" if attempt else None
-
-
 def _load(spark: SparkSession, table: str, source: str, target_root: str,
           reason: tuple[Column, Column] | None, validate=None, sort_by: str | None = None) -> LoadResult:
     """Load ``table`` from ``source`` once per input fingerprint.
@@ -84,7 +78,7 @@ def _load(spark: SparkSession, table: str, source: str, target_root: str,
     raw = checked_read(spark, table, source)
     key = storage.fingerprint(spark, source, salt=table)
     base = f"{target_root.rstrip('/')}/{table}/{key}"
-    done = _published(spark, base)
+    done = storage.published(spark, base)
     if done is None:
         if validate is not None:
             validate(raw)
@@ -102,7 +96,7 @@ def _load(spark: SparkSession, table: str, source: str, target_root: str,
             clean = clean.sortWithinPartitions(sort_by)
         clean.write.mode("errorifexists").parquet(f"{out}/clean")
         storage.create_once(spark, f"{base}/_COMMITTED", attempt)
-        done = _published(spark, base)
+        done = storage.published(spark, base)
     declared = schema_of(table)
     clean_df = spark.read.schema(declared).parquet(f"{done}/clean")
     quarantine_df = None

@@ -9,7 +9,12 @@ never delete or overwrite anything.
 from __future__ import annotations
 
 import hashlib
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import SparkSession
 
 
@@ -75,6 +80,12 @@ def create_once(spark: SparkSession, path: str, text: str) -> str:
     return text
 
 
+def published(spark: SparkSession, base: str) -> str | None:
+    """The folder under ``base`` that its commit marker names, or None while there is none."""
+    attempt = read_text(spark, f"{base}/_COMMITTED")
+    return f"{base}/{attempt.strip()}" if attempt else None
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
@@ -108,18 +119,40 @@ def fingerprint(spark: SparkSession, source: str, salt: str = "") -> str:
     return h.hexdigest()[:16]
 
 
-def parquet_columns(spark: SparkSession, path: str) -> list[str]:
-    """Top-level column names stored in one Parquet file, read from its footer."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stream = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
-        jvm.org.apache.hadoop.fs.Path(path), conf)
-    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(stream)
+def files_lacking(spark: SparkSession, files: list[str], columns: list[str]) -> list[tuple[str, list[str]]]:
+    """Parquet files that lack some of ``columns``, with the names that are missing.
+
+    Tasks read the footers, so a folder of very many files is checked as fast as the cluster
+    reads them, and only faulty files reach the driver. Where Arrow does not know the file
+    system, Spark infers the schema of each file instead.
+    """
     try:
-        schema = reader.getFooter().getFileMetaData().getSchema()
-        return [field.getName() for field in schema.getFields()]
-    finally:
-        reader.close()
+        pyarrow.fs.FileSystem.from_uri(_uri(files[0]))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+        found = ((path, set(spark.read.parquet(path).columns)) for path in files)
+        return [(path, [c for c in columns if c not in names]) for path, names in found if not names.issuperset(columns)]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            faulty = []
+            for path in batch.column(0).to_pylist():
+                system, name = pyarrow.fs.FileSystem.from_uri(_uri(path))
+                with system.open_input_file(name) as file:
+                    names = pyarrow.parquet.ParquetFile(file).schema_arrow.names
+                missing = [c for c in columns if c not in names]
+                if missing:
+                    faulty.append((path, missing))
+            if faulty:
+                yield pa.record_batch([pa.array(column) for column in zip(*faulty)], names=["path", "missing"])
+
+    tasks = min(len(files), max(spark.sparkContext.defaultParallelism, len(files) // 100))
+    listed = spark.createDataFrame([(path,) for path in files], "path string").repartition(tasks)
+    return sorted((row["path"], row["missing"]) for row in listed.mapInArrow(check, "path string, missing array<string>").collect())
+
+
+def _uri(path: str) -> str:
+    """A Hadoop path as a URI; Hadoop writes local ones with a single slash."""
+    return re.sub(r"^file:/(?!/)", "file:///", path)
 
 
 def path_key(path: str) -> str:

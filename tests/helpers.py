@@ -8,12 +8,12 @@ from collections import Counter
 
 import duckdb
 
-from ledgerlens.plans import audits, customers, payables, sourcing, substitutes, usage
+from ledgerlens.plans import audits, counts, customers, mart, payables, products, sourcing, substitutes, usage
 from ledgerlens.sources import ingest
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.streaming import totals
 
-JOB_MODULES = [usage, customers, sourcing, payables, audits, substitutes, ingest, totals]
+JOB_MODULES = [usage, customers, sourcing, payables, audits, substitutes, counts, mart, products, ingest, totals]
 
 
 def job_for(name: str):
