@@ -16,7 +16,7 @@ WIDTH = 64
 
 
 class Bands:
-    """Bands of set sizes, each with the largest difference that a link in it can have."""
+    """Bands of set sizes, each with the largest difference of a link whose smaller set is in it."""
 
     def __init__(self, percent: int):
         self.percent = percent
@@ -26,82 +26,134 @@ class Bands:
         self.edges = np.array(edges)
 
     def of(self, size: int) -> list[tuple[int, int]]:
-        """Bands a set is sketched for, as ``(band, largest difference)``.
+        """Bands a set has join keys for, as ``(band, largest difference)``: its own, and those that a smaller linked set can be in."""
+        first, own = (int(np.searchsorted(self.edges, n, side="right")) - 1 for n in (-(-size * self.percent // 100), size))
+        return [(band, int((self.edges[band + 1] - 1) * (100 - self.percent) // self.percent)) for band in range(first, own + 1)]
 
-        Besides its own band, a set joins the next one if a linked set can be there.
-        """
-        own = int(np.searchsorted(self.edges, size, side="right")) - 1
-        found = [own, own + 1] if size * 100 >= self.percent * self.edges[own + 1] else [own]
-        return [(band, int(2 * (self.edges[band + 1] - 1) * (100 - self.percent) // (100 + self.percent)))
-                for band in found]
 
-
-def sketch_keys(items: np.ndarray, bands: Bands) -> np.ndarray:
+def join_keys(items: np.ndarray, bands: Bands) -> np.ndarray:
     """Join keys of a set: any two linked sets share at least one.
 
-    Items are dealt to blocks of 64 bits, where each flips one bit. An item that only
-    one of two sets has changes one block, so sets that differ in ``most`` items agree
-    in all blocks but ``most``. Of ``most + 1 + spare`` blocks they share ``spare + 1``,
-    and it is enough to join on the ``most + 1`` that come last in an order common to
-    all sets. That order starts with blocks of few set bits, which unlike texts share.
+    Items are dealt to blocks of 64 bits, where each flips one bit. An item that only one of two sets
+    has changes one block, so sets that differ in ``most`` items agree in all blocks but ``most``.
+    Three blocks each form a row, and every pair of blocks in a row is a key. It takes two changed blocks
+    to leave a row without a pair that agrees, so one of ``most // 2 + 1`` rows has such a pair. A pair
+    covers more items than a block of its own could, and unlike texts rarely share it.
     """
     found = []
     for band, most in bands.of(len(items)):
-        spare = (most + 1) // 3
-        blocks = most + 1 + spare
-        place = ((items >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-        parity = np.zeros(blocks, dtype=np.uint64)
+        rows = most // 2 + 1
+        place = ((items >> np.uint64(32)) * np.uint64(3 * rows)) >> np.uint64(32)
+        parity = np.zeros(3 * rows, dtype=np.uint64)
         np.bitwise_xor.at(parity, place.astype(np.int64), np.uint64(1) << (items & np.uint64(WIDTH - 1)))
-        keys = mix(parity ^ mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 40)))
-        rank = (np.bitwise_count(parity).astype(np.uint64) << np.uint64(57)) | (keys >> np.uint64(7))
-        found.append(keys[np.argpartition(rank, spare)[spare:]] if spare else keys)
+        blocks = mix(parity ^ mix(np.arange(3 * rows, dtype=np.uint64) + np.uint64(band << 40))).reshape(-1, 3)
+        found.append(mix(blocks + mix(np.roll(blocks, 1, axis=1))).ravel())
     return np.concatenate(found)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Sketch each text. Keys that several rows of a batch share leave it once, with
-    the batch's first row that has them; the others name that row as a parent."""
-    words, bands = Words(fold_case=True), Bands(percent)
+def parity_sketch(items: np.ndarray) -> np.ndarray:
+    """The parity of the items that hash to each bit, with one to two bits an item.
+
+    An item that only one of two sets has flips one bit, so sketches never differ in more bits
+    than the sets do in items. The two halves of a sketch, one laid over the other, are the sketch of half the length.
+    """
+    words = max(2, 1 << int(len(items) - 1).bit_length() >> 6)
+    place = mix(items) >> np.uint64(8)
+    sketch = np.zeros(words, dtype=np.uint64)
+    np.bitwise_xor.at(sketch, ((place >> np.uint64(6)) & np.uint64(words - 1)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return sketch
+
+
+def near_links(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that span all sets whose sketches are as near as those of linked sets can be.
+
+    Starting from the first set, each one reached is compared with all not yet reached, so sets that
+    are much alike cost about one comparison each. Linked sets are always reached from each other.
+    """
+    length = min(map(len, sketches))
+    folded = np.empty((len(sketches), length), dtype=np.uint64)
+    for row, sketch in zip(folded, sketches):
+        row[:] = np.bitwise_xor.reduce(sketch.reshape(-1, length), axis=0)
+    links, left = [], np.arange(len(sketches))
+    while len(left) > 1:
+        waiting, left = [left[0]], left[1:]
+        while waiting and len(left):
+            own = waiting.pop()
+            differ, total = np.bitwise_count(folded[left] ^ folded[own]).sum(axis=1, dtype=np.int64), sizes[left] + sizes[own]
+            near = 100 * (total - differ) >= percent * (total + differ)
+            reached, left = left[near], left[~near]
+            links.extend((own, other) for other in reached)
+            waiting.extend(reached)
+    return links
+
+
+def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Size, two digests and the sketch of each text's set."""
+    words = Words(fold_case=True)
     for batch in batches:
-        ids = batch.column(0)
-        known, numbers = ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
-        sums = np.zeros((batch.num_rows, 3), dtype=np.uint64)
-        keys, owners, sets = [], [], {}
-        twins = []
+        sums, sketches = np.zeros((batch.num_rows, 3), dtype=np.uint64), []
         for row, data in enumerate(text_bytes(batch.column(1))):
             items = np.unique(shingles(words.words(data), size))
-            if not len(items):
-                continue
             sums[row] = len(items), mix(items).sum(), mix(~items).sum()
-            if known[row]:
-                first = sets.setdefault(sums[row].tobytes(), row)
-                if first == row:
-                    found = sketch_keys(items, bands)
-                    keys.append(found)
-                    owners.append(np.full(len(found), row))
-                else:
-                    twins.append((row, first))
-        keys = np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
-        owners = np.concatenate(owners) if owners else np.zeros(0, dtype=np.int64)
-        order = np.argsort(keys, kind="stable")
-        keys, owners = keys[order], owners[order]
-        new = np.ones(len(keys), dtype=bool)
-        new[1:] = keys[1:] != keys[:-1]
-        heads = owners[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))] if len(keys) else owners
-        pairs = np.unique(np.concatenate([np.stack([owners[~new], heads[~new]], axis=1),
-                                          np.array(twins, dtype=np.int64).reshape(-1, 2)]), axis=0)
-        back = np.argsort(owners[new], kind="stable")
-        yield pa.record_batch({
-            "id": ids, "items": pa.array(sums[:, 0].astype(np.int64)),
-            "sum_a": pa.array(sums[:, 1].view(np.int64)), "sum_b": pa.array(sums[:, 2].view(np.int64)),
-            "keys": _lists(owners[new][back], keys[new][back].view(np.int64), batch.num_rows),
-            "parents": _lists(pairs[:, 0], numbers[pairs[:, 1]], batch.num_rows)})
-
-
-def _lists(rows: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
-    """A list per row from values sorted by row."""
-    offsets = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int64)))
+            sketches.append(parity_sketch(items).tobytes() if len(items) else None)
+        yield pa.record_batch([batch.column(0), *(pa.array(column.view(np.int64)) for column in np.ascontiguousarray(sums.T)),
+                               pa.array(sketches, pa.binary())], names=["id", "items", "digest", "check", "sketch"])
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row per set and join key. Texts with the same set, of which there may be very many, leave a task once."""
+    words, bands, seen = Words(fold_case=True), Bands(percent), set()
+    for batch in batches:
+        keys, owners = [], []
+        for data in text_bytes(batch.column(1)):
+            items = np.unique(shingles(words.words(data), size))
+            digest = int(mix(items).sum())
+            if len(items) and digest not in seen:
+                seen.add(digest)
+                keys.append(join_keys(items, bands))
+                owners.append(np.full(len(keys[-1]), digest, dtype=np.uint64))
+        if keys:
+            yield pa.record_batch([pa.array(np.concatenate(column).view(np.int64)) for column in (keys, owners)], names=["key", "digest"])
+
+
+def _groups(batches: Iterator[pa.RecordBatch], key: int) -> Iterator[pa.RecordBatch]:
+    """Rows of one group at a time, where those with equal first ``key`` columns follow each other."""
+    waiting, group = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        marks = np.stack([batch.column(k).to_numpy() for k in range(key)])
+        turns = np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1
+        for start, end in zip([0, *turns.tolist()], [*turns.tolist(), batch.num_rows]):
+            own = marks[:, start].tolist()
+            if own != group and waiting:
+                yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+                waiting = []
+            group = own
+            waiting.append(batch.slice(start, end - start))
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+
+
+def _near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    found, waiting = [], 0
+    for rows in _groups(batches, 4):
+        if rows.num_rows > 1:
+            sketches = [np.frombuffer(value.as_buffer(), np.uint64) for value in rows.column(6)]
+            links = near_links(rows.column(5).to_numpy(), sketches, percent)
+            if links:
+                found.append(rows.column(4).to_numpy()[np.array(links)])
+                waiting += len(links)
+        if waiting > 100_000:
+            yield _pairs(found)
+            found, waiting = [], 0
+    if found:
+        yield _pairs(found)
+
+
+def _pairs(found: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -162,46 +214,61 @@ def _verify(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
     yield from links()
 
 
+def _in_blocks(members: DataFrame, member: str, *columns: str) -> DataFrame:
+    """Deal the rows of each group to its ``parts``, and give every pair of parts a block: ``low`` and ``high``."""
+    part = F.pmod(F.xxhash64(member), F.col("parts")).cast("int")
+    return (members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select(*columns, member, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+
+
+def candidate_links(keyed: DataFrame, sets: DataFrame, percent: int, part_rows: int) -> DataFrame:
+    """Pairs of digests that join all sets which may be linked, over others if need be.
+
+    Sets that share a join key are compared by their sketches, which say whether they can be linked
+    at all. Keys whose sets begin and end with the same ones, as those of near copies do, are taken
+    together. A group of over ``part_rows`` sets is compared in pairs of parts.
+    """
+    of_key, group = Window.partitionBy("key"), ["first", "last"]
+    groups = cut(keyed.select("digest", F.min("digest").over(of_key).alias("first"), F.max("digest").over(of_key).alias("last"))
+                 .where("first < last").distinct())
+    parts = groups.groupBy(group).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
+    block = [*group, "low", "high"]
+    compared = (_in_blocks(groups.join(parts, group), "digest", *group).join(sets.select("digest", "items", "sketch"), "digest")
+                .select(*block, "digest", "items", "sketch").repartition(*block).sortWithinPartitions(*block, "digest"))
+    return compared.mapInArrow(lambda batches: _near(batches, percent), "src long, dst long").distinct()
+
+
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80,
-                  part_items: int = 2_000_000) -> DataFrame:
+                  part_items: int = 2_000_000, part_rows: int = 20_000) -> DataFrame:
     """Link texts whose sets of ``size``-word runs overlap by ``percent`` or more.
 
-    Texts are read in lower case (A to Z). Every row is sketched; equal join keys
-    put rows into groups that hold all their links, and each group is compared
-    exactly, text by text. A group of over ``part_items`` items is compared in pairs
-    of parts, so no task holds more than two of them. Only a spanning set of links leaves
-    a comparison, never all pairs. Equal sets are compared once.
+    Texts are read in lower case (A to Z). Equal join keys put sets side by side, and those whose
+    sketches are near enough form groups that hold all their links. Each group is then compared
+    exactly, text by text. A group of over ``part_items`` items is compared in pairs of parts, so no task
+    holds more than two of them. Only a spanning set of links leaves a comparison, never all
+    pairs. Equal sets are compared once.
 
     Texts without a word have no links, and neither have rows without a key. Keys
     are whole numbers. Returns the key, ``n_shingles`` and ``component_id``, the smallest
     key that links reach.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sketched = cut(rows.mapInArrow(
-        lambda batches: _sketch(batches, size, percent),
-        "id long, items long, sum_a long, sum_b long, keys array<long>, parents array<long>"))
-    keyed = sketched.select(F.explode("keys").alias("_key"), F.col("id").alias("dst"))
-    shared = (keyed.withColumn("src", F.min("dst").over(Window.partitionBy("_key")))
-              .where("src <> dst").select("src", "dst"))
-    pairs = shared.unionByName(sketched.select(F.explode("parents").alias("src"), F.col("id").alias("dst")))
-    candidates = connected_components(cut(pairs.distinct()))
-
-    same = ["items", "sum_a", "sum_b"]
-    sets = sketched.where("items > 0 AND id IS NOT NULL").groupBy(same).agg(F.min("id").alias("first"))
-    members = cut(candidates.join(sets, F.col("node") == F.col("first"))
-                  .select(F.col("node").alias("id"), F.col("component").alias("group"), "items"))
-    groups = (members.groupBy("group").agg(F.count("*").alias("texts"), F.sum("items").alias("total"))
-              .where("texts > 1").select("group", F.ceil(F.col("total") / part_items).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    placed = (members.join(groups, "group").withColumn("part", part)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("id", "group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    described = cut(rows.mapInArrow(lambda batches: _describe(batches, size), "id long, items long, digest long, check long, sketch binary"))
+    same = ["items", "digest", "check"]
+    sets = cut(described.where("items > 0 AND id IS NOT NULL").groupBy(same).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")))
+    keyed = rows.where("id IS NOT NULL").mapInArrow(lambda batches: _keyed(batches, size, percent), "key long, digest long")
+    candidates = connected_components(cut(candidate_links(keyed, sets, percent, part_rows)))
+
+    members = cut(candidates.join(sets, F.col("node") == F.col("digest")).select("id", F.col("component").alias("group"), "items"))
+    parts = members.groupBy("group").agg(F.ceil(F.sum("items") / part_items).cast("int").alias("parts"))
     block = ["group", "low", "high"]
-    links = (rows.join(placed, "id").select(*block, "id", "text").repartition(*block).sortWithinPartitions(*block, "id")
+    links = (rows.join(_in_blocks(members.join(parts, "group"), "id", "group"), "id")
+             .select(*block, "id", "text").repartition(*block).sortWithinPartitions(*block, "id")
              .mapInArrow(lambda batches: _verify(batches, size, percent), "src long, dst long"))
     found = connected_components(links)
 
-    return (sketched.join(sets, same, "left").join(found, F.col("first") == F.col("node"), "left")
+    firsts = sets.select(*same, F.col("id").alias("first"))
+    return (described.join(firsts, same, "left").join(found, F.col("first") == F.col("node"), "left")
             .select(F.col("id").alias(key), F.col("items").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id")))
 
