@@ -20,9 +20,29 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's checkpoint folder and continue from there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the cluster's checkpoint folder and continue from there.
+
+    What was shuffled on the way isn't needed again, so it leaves the executors' disks at once.
+    """
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    shared_dir(spark)
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores added until no column of ``docs`` is called so."""
+    taken = {column.lower() for column in docs.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -79,14 +99,19 @@ class Words:
 
     def words(self, data: np.ndarray) -> np.ndarray:
         """One value per word: a run of bytes other than space and 09 to 0D."""
-        found = []
+        return self.placed(data)[0]
+
+    def placed(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The values of all words, and where each starts and ends."""
+        found, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
         for part in segments(data, _SPACE):
             edge = np.zeros(len(part) + 2, dtype=np.int8)
             edge[1:-1] = ~_SPACE[part]
             turns = np.flatnonzero(np.diff(edge))
             if len(turns):
-                found.append(self._stretches(part, turns[::2], turns[1::2]))
-        return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
+                found.append((self._stretches(part, turns[::2], turns[1::2]), at + turns[::2], at + turns[1::2]))
+            at += len(part)
+        return tuple(np.concatenate(column) for column in zip(*found)) if len(found) > 2 else found[-1]
 
     def lines(self, data: np.ndarray) -> np.ndarray:
         """One value per line that holds a word; lines end at a line feed."""

@@ -13,58 +13,78 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm.common import read_table
+from ledgerlens.llm.common import Words, read_table, text_bytes
 
 _PLAIN = re.compile(r"([A-Za-z]+)([,.]?)")
-# Python splits words at these control characters, tokenizers don't.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+TOGETHER = 4 << 20
 
 
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
-    For a tokenizer that drops white space and never merges across it, the ids
-    of a text are those of its words in turn. The ids of a word are computed once
+    For a tokenizer that drops white space and never merges across it, the ids of a text are those
+    of its words in turn; another one is refused. Words are known by a 64-bit hash, so most are
+    looked up without becoming Python objects. The ids of a word are computed once
     and kept until ``memory_words`` words are known.
     """
 
-    def __init__(self, definition: str, memory_words: int = 1_000_000):
+    def __init__(self, definition: str, memory_words: int = 2_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.memory_words = memory_words
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.stems: dict[str, tuple[int, ...]] = {}
-
-    def _encode(self, words: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _stem(self, letters: str) -> tuple[int, ...]:
-        """Ids of a word of plain letters, which only needs lower case and merges."""
-        letters = letters.lower()
-        if (ids := self.stems.get(letters)) is None:
-            ids = self.stems[letters] = tuple(t.id for t in self.tokenizer.model.tokenize(letters))
-        return ids
-
-    def learn(self, words: set[str]) -> None:
-        """Compute the ids of words not met before."""
-        if len(self.known) + len(words) > self.memory_words:
-            self.known.clear()
-            self.stems.clear()
-        rest = []
-        marks = {"": (), **dict(zip(",.", self._encode([",", "."])))}
-        for word in words - self.known.keys():
-            if found := _PLAIN.fullmatch(word):
-                self.known[word] = self._stem(found[1]) + marks[found[2]]
+        self.words = Words(fold_case=False)
+        self._forget()
+        apart = [self._encode([part])[0] for part in ("one", "Two,")]
+        if self._encode([" one\n Two, "])[0] != apart[0] + apart[1]:
+            raise ValueError("the tokenizer does not drop white space")
+        self.marks = {"": [], **dict(zip(",.", self._encode([",", "."])))}
+
+    def _forget(self) -> None:
+        self.hashes, self.starts, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+        self.lengths = np.zeros(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Compute the ids of words not met before. A word of plain letters only needs lower case and merges."""
+        found, rest = [None] * len(texts), []
+        for k, word in enumerate(texts):
+            if plain := _PLAIN.fullmatch(word):
+                found[k] = [t.id for t in self.tokenizer.model.tokenize(plain[1].lower())] + self.marks[plain[2]]
             else:
-                rest.append(word)
-        self.known.update(zip(rest, self._encode(rest)))
-
-    def ids(self, text: str, end: int) -> np.ndarray:
-        """Ids of ``text`` and then ``end``."""
-        if any(mark in text for mark in _SEPARATORS):
-            return np.array([*self._encode([text])[0], end], dtype="<u4")
-        return np.fromiter(chain(chain.from_iterable(map(self.known.__getitem__, text.split())), (end,)), dtype="<u4")
+                rest.append(k)
+        for k, ids in zip(rest, self._encode([texts[k] for k in rest])):
+            found[k] = ids
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), "<u4", lengths.sum()))
+        self.lengths, self.hashes = np.append(self.lengths, lengths), np.append(self.hashes, hashes)
+        order = np.argsort(self.hashes)
+        self.hashes, self.starts, self.lengths = self.hashes[order], self.starts[order], self.lengths[order]
+
+    def all_ids(self, texts: list[np.ndarray], end: int) -> list[np.ndarray]:
+        """For each UTF-8 text its ids and then ``end``."""
+        # One long text with blanks between, so that words are found and looked up together.
+        data = np.full(sum(map(len, texts)) + len(texts), 0x20, dtype=np.uint8)
+        closes = np.cumsum([len(text) + 1 for text in texts]) - 1
+        for text, close in zip(texts, closes):
+            data[close - len(text):close] = text
+        hashes, starts, ends = self.words.placed(data)
+        different, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(different) > self.memory_words:
+            self._forget()
+        new = np.flatnonzero(~np.isin(different, self.hashes, assume_unique=True))
+        if len(new):
+            raw = data.tobytes()
+            self._learn(different[new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        at = np.searchsorted(self.hashes, different)[which]
+        lengths = self.lengths[at]
+        upto = np.append(0, np.cumsum(lengths))
+        ids = self.ids[np.repeat(self.starts[at] - upto[:-1], lengths) + np.arange(upto[-1])]
+        cuts = upto[np.searchsorted(starts, np.append(0, closes))]
+        return [np.append(ids[a:b], np.uint32(end)).astype("<u4", copy=False) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
 class Packer:
@@ -87,13 +107,7 @@ class Packer:
         length = len(piece[2])
         if length == self.size:
             return [self._close([piece])]
-        # Moving one window from level h to h + length changes the sum by twice this.
-        change = self.counts[length:].copy()
-        change[:-1] -= self.counts[:self.size - length]
-        change[-1] = -self.counts[self.size - length]
-        change[0] = self.counts[length]
-        change[1:][self.counts[1:self.size - length + 1] == 0] = self.size * self.most_open
-        level = int(np.argmin(change))
+        level = self.best_level(length)
         window = self._take(level) if level else []
         window.append(piece)
         if level + length == self.size:
@@ -101,6 +115,21 @@ class Packer:
         self._put(level + length, window)
         return self.finish(keep=self.most_open // 2) if self.waiting > self.most_open else []
 
+    def best_level(self, length: int) -> int:
+        """The fill level at which a piece of ``length`` raises the sum of squared counts least; 0 is a new window.
+
+        A window that moves on from level h lowers the count there and raises that of the level it reaches,
+        unless it is full then. Among equals the lowest level counts.
+        """
+        levels = np.flatnonzero(self.counts[:self.size - length + 1])
+        if not len(levels):
+            return 0
+        change = 2 * (self.counts[levels + length] - self.counts[levels] + 1)
+        if levels[-1] + length == self.size:
+            change[-1] = 1 - 2 * self.counts[levels[-1]]
+        best = int(change.argmin())
+        return int(levels[best]) if change[best] < 2 * self.counts[length] + 1 else 0
+
     def finish(self, keep: int = 0) -> list[tuple[int, list]]:
         """Cut the pieces of the emptiest windows to fill the fullest, until ``keep`` are open."""
         done = []
@@ -181,13 +210,13 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, size: int, end_id:
     packer = Packer(size, TaskContext.get().partitionId() << 36)
     keys = None
     for batch in batches:
-        keys = batch.column(0).type
-        full = []
-        for part in range(0, batch.num_rows, 500):
-            texts = [t or "" for t in batch.column(1).slice(part, 500).to_pylist()]
-            tokenizer.learn(set(chain.from_iterable(map(str.split, texts))))
-            for key, body in zip(batch.column(0).slice(part, 500).to_pylist(), texts):
-                ids = tokenizer.ids(body, end_id)
+        keys, full = batch.column(0).type, []
+        numbers, texts = batch.column(0).to_pylist(), text_bytes(batch.column(1))
+        # About as many texts at a time as ``TOGETHER`` holds bytes of.
+        parts = np.cumsum([len(text) for text in texts]) // TOGETHER
+        for part in np.unique(parts):
+            low, high = np.searchsorted(parts, [part, part + 1])
+            for key, ids in zip(numbers[low:high], tokenizer.all_ids(texts[low:high], end_id)):
                 for start in range(0, len(ids), size):
                     full += packer.add(((key, len(ids)), start, ids[start:start + size]))
         if full:
