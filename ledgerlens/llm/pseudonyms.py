@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import read_table
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 PHONE = r"(?<![\w.,-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?![\w]|[.,-]\d)"
 SOCIAL = r"(?<![\w.,-])\d{3}-\d{2}-\d{4}(?![\w]|[.,-]\d)"
@@ -22,10 +24,9 @@ CARDS = rf"(?<![\w.,-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{OTHERS}){GROUP})
 ANY = f"{OTHERS}|{CARDS}"
 USUAL = r"^(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})$"
 
-DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Stand-ins for the first digit of a group: 2 to 9 and 0 to 1 stay among themselves,
-# as in area codes.
-LEADING = ("ghijklmn", "pq")
+DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+# Stand-ins for digits that begin an area code or an exchange: 0 to 1 and 2 to 9 stay among themselves.
+LEADING = ("pq", "ghijklmn")
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 ROUNDS = 8
 
@@ -39,31 +40,52 @@ def _digits(noise: Column, at: Column | int, count: int = 4) -> Column:
     return F.conv(F.substr(noise, F.lit(at) if isinstance(at, int) else at, F.lit(count)), 16, 10).cast("long")
 
 
-def permute_text(value: Column, secret: Column, alphabets: tuple[str, ...]) -> Column:
-    """Permute the strings of one format: every character stays in its alphabet.
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def permute(characters: Column, secret: Column, alphabets: tuple[str, ...]) -> Column:
+    """Permute the strings of one format, given as arrays: every character stays in its alphabet.
 
     A Feistel network: each round shifts one half by a keyed digest of the other, so
     no two values get the same pseudonym. Characters in no alphabet stay.
     """
-    middle = F.floor(F.length(value) / 2).cast("int")
-    start = F.struct(F.substr(value, F.lit(1), middle).alias("a"), F.substr(value, middle + 1).alias("b"))
+    size = F.size(characters)
+    middle = F.floor(size / 2).cast("int")
+    start = F.struct(F.slice(characters, F.lit(1), middle).alias("a"), F.slice(characters, middle + 1, size - middle).alias("b"))
+
+    def shift(letter: Column, k: Column, noise: Column) -> Column:
+        result = letter
+        for alphabet in alphabets:
+            place = F.position(letter, F.lit(alphabet))
+            moved = F.pmod(place - 1 + _digits(noise, F.pmod(k, F.lit(16)) * 4 + 1), F.lit(len(alphabet)))
+            result = F.when(place > 0, F.substr(F.lit(alphabet), (moved + 1).cast("int"), F.lit(1))).otherwise(result)
+        return result
 
     def turn(state: Column, number: Column) -> Column:
-        noise = _noise(secret, number, state["b"])
+        noise = _noise(secret, number, F.array_join(state["b"], ""))
+        shifted = let(noise, lambda n: F.transform(state["a"], lambda letter, k: shift(letter, k, n)))
+        return F.struct(state["b"].alias("a"), shifted.alias("b"))
 
-        def shift(k: Column) -> Column:
-            letter = F.substr(state["a"], k, F.lit(1))
-            result = letter
-            for alphabet in alphabets:
-                place = F.position(letter, F.lit(alphabet))
-                moved = F.pmod(place - 1 + _digits(noise, F.pmod(k, F.lit(16)) * 4 + 1), F.lit(len(alphabet)))
-                result = F.when(place > 0, F.substr(F.lit(alphabet), (moved + 1).cast("int"), F.lit(1))).otherwise(result)
-            return result
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: F.concat(s["a"], s["b"]))
 
-        places = F.when(F.length(state["a"]) > 0, F.sequence(F.lit(1), F.length(state["a"]))).otherwise(F.array().cast("array<int>"))
-        return F.struct(state["b"].alias("a"), F.array_join(F.transform(places, shift), "").alias("b"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: F.concat(s["a"], s["b"]))
+def digits_of(value: Column) -> Column:
+    """The digits of a number without its layout, as an array."""
+    return F.split(F.regexp_replace(value, r"\D", ""), "")
+
+
+def laid_out(digits: Column, layout: Column) -> Column:
+    """``digits`` in place of those of ``layout``, whose other characters stay."""
+    start = F.struct(F.lit(0).alias("k"), F.lit("").alias("text"))
+
+    def put(done: Column, letter: Column) -> Column:
+        digit = letter.between("0", "9")
+        return F.struct((done["k"] + digit.cast("int")).alias("k"),
+                        F.concat(done["text"], F.when(digit, F.get(digits, done["k"])).otherwise(letter)).alias("text"))
+
+    return F.aggregate(F.split(layout, ""), start, put, lambda done: done["text"])
 
 
 def permute_pair(high: Column, low: Column, secret: Column, sizes: tuple[int, int],
@@ -92,22 +114,29 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
+def _email(value: Column, secret: Column) -> Column:
+    """An address; capitals don't matter to its pseudonym and stay where they are."""
+    letters = permute(F.split(F.lower(value), ""), secret, (LOWER, DIGITS))
+    return F.array_join(F.zip_with(F.split(value, ""), letters, lambda old, new: F.when(old.between("A", "Z"), F.upper(new)).otherwise(new)), "")
+
+
 def _number(value: Column, secret: Column) -> Column:
-    """A phone or identity number; the country code and the kind of leading digits stay."""
+    """A phone or identity number; the country code, the layout and the kind of leading digits stay."""
     code = F.regexp_extract(value, r"^(?:\+\d{1,3}[ .-]?)?", 0)
-    rest = F.regexp_replace(F.substr(value, F.length(code) + 1), r"(?<!\d)(\d)", "<$1")
-    marks = "".join(LEADING[1] + LEADING[0])
-    for digit, mark in zip(DIGITS, marks):
-        rest = F.replace(rest, F.lit(f"<{digit}"), F.lit(mark))
-    return F.concat(code, F.translate(permute_text(rest, secret, (DIGITS, *LEADING)), marks, DIGITS))
+    marks = "".join(LEADING)
+    marked = F.transform(digits_of(F.substr(value, F.length(code) + 1)),
+                         lambda digit, k: F.when(k.isin(0, 3), F.translate(digit, DIGITS, marks)).otherwise(digit))
+    new = F.transform(permute(marked, secret, (DIGITS, *LEADING)), lambda digit: F.translate(digit, marks, DIGITS))
+    return F.concat(code, let(new, lambda digits: laid_out(digits, F.substr(value, F.length(code) + 1))))
 
 
 def _card(value: Column, secret: Column) -> Column:
-    """A card number that passes its check digit; its issuer digit stays and so does the check."""
-    body = F.concat(F.substr(value, F.lit(1), F.lit(1)),
-                    permute_text(F.substr(value, F.lit(2), F.length(value) - 2), secret, (DIGITS,)))
-    check = F.pmod(-_luhn_sum(F.regexp_replace(body, r"\D", ""), 1), F.lit(10)).cast("string")
-    return F.concat(body, check)
+    """A card number that passes its check digit; its issuer digit and layout stay and so does the check."""
+    def checked(digits: Column) -> Column:
+        body = F.concat(F.slice(digits, 1, 1), permute(F.slice(digits, F.lit(2), F.size(digits) - 2), secret, (DIGITS,)))
+        return let(body, lambda b: F.concat(b, F.array(F.pmod(-_luhn_sum(F.array_join(b, ""), 1), F.lit(10)).cast("string"))))
+
+    return let(let(digits_of(value), checked), lambda digits: laid_out(digits, value))
 
 
 def _cards(value: Column, secret: Column) -> Column:
@@ -141,12 +170,20 @@ def _cards_of(value: Column, groups: Column, secret: Column) -> Column:
         return F.when(free, F.concat(taken, F.array(s))).otherwise(taken)
 
     def written(taken: Column) -> Column:
-        def part(group: Column, k: Column) -> Column:
-            own = F.get(F.filter(taken, lambda t: (t["start"] <= k + 1) & (k + 1 < t["start"] + t["count"])), F.lit(0))
-            new = F.when(own["start"] == k + 1, _card(own["text"], secret)).otherwise("")
-            after = F.when(own["start"] + own["count"] == k + 2, F.regexp_extract(group, "[ -]?$", 0)).otherwise("")
-            return F.when(own.isNull(), group).otherwise(F.concat(new, after))
-        return F.concat(F.array(F.array_join(F.transform(groups, part), "")), F.transform(taken, lambda t: F.lit("")))
+        """The text from the end of one card to the end of the next, for each, and what follows the last."""
+        placed = F.array_sort(F.transform(taken, lambda t: F.struct(t["start"], t["count"], t["text"])))
+        groups_from = lambda start, end: F.array_join(F.slice(groups, start, end - start), "")
+
+        def upto(cards: Column) -> Column:
+            end = lambda card: F.coalesce(card["start"] + card["count"], F.lit(1))
+            before = lambda k: end(F.get(cards, k - 1))
+            pieces = F.transform(cards, lambda card, k: F.concat(
+                groups_from(before(k), card["start"]), _card(card["text"], secret),
+                F.regexp_extract(F.get(groups, card["start"] + card["count"] - 2), "[ -]?$", 0)))
+            rest = groups_from(before(F.size(cards)), last + 1)
+            return F.concat(F.array(F.concat(F.array_join(pieces, ""), rest)), F.transform(cards, lambda card: F.lit("")))
+
+        return let(placed, upto)
 
     return F.aggregate(F.array_sort(F.filter(spans, valid)), none, accept, written)
 
@@ -180,7 +217,7 @@ def _date_in(value: Column, secret: Column, form: str) -> Column:
 def pseudonym(value: Column, secret: Column) -> Column:
     """The pseudonym of one value, then an empty string for each card in it; what fails its check stays as it is."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (F.when(F.contains(value, F.lit("@")), F.array(permute_text(value, secret, (LOWER, UPPER, DIGITS))))
+    return (F.when(F.contains(value, F.lit("@")), F.array(_email(value, secret)))
             .when(whole(ADDRESS), F.array(_address(value, secret)))
             .when(whole(DATE), F.array(_date(value, secret)))
             .when(whole(SOCIAL) | whole(PHONE), F.array(_number(value, secret)))
@@ -194,7 +231,8 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     cards that pass their check digit and calendar dates are permuted within
     their format: a card stays a valid card, a date a real date. Under one
     ``secret`` equal values become equal pseudonyms in every document, and
-    different values different ones, so links between documents stay.
+    different values different ones, so links between documents stay. A number in another
+    layout, or an address in other case, is still the same value.
 
     Everything else in a text stays, NULL and empty text too. Returns all columns of
     ``docs`` with ``text`` replaced, and ``n_replaced``, the number of values changed.
@@ -203,18 +241,25 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     body = F.col(text)
     # Most texts hold neither a digit nor an @ and skip the search.
     private = body.rlike("[0-9@]")
-    found = (docs.drop("n_replaced")
-             .withColumn("_found", F.when(private, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
-             .withColumn("_between", F.when(private, F.split(text, ANY, -1)))
-             .withColumn("_new", F.transform("_found", lambda value: pseudonym(value, key))))
-    merged = F.array_join(F.zip_with("_between", "_new", lambda before, new: F.concat(before, F.coalesce(new[0], F.lit("")))), "")
-    changes = F.zip_with("_found", "_new", lambda old, new: F.when(old == new[0], 0).otherwise(F.greatest(F.size(new) - 1, F.lit(1))))
-    changed = F.aggregate(changes, F.lit(0), lambda total, n: total + n)
-    columns = [F.coalesce(merged, body).alias(text) if name == text else F.col(name) for name in docs.drop("n_replaced").columns]
-    return found.select(*columns, F.when(F.col("_found").isNotNull(), changed).otherwise(0).cast("long").alias("n_replaced"))
+    values = F.transform(F.regexp_extract_all(body, F.lit(ANY), F.lit(0)), lambda value: F.struct(value.alias("old"), pseudonym(value, key).alias("new")))
+
+    def merged(found: Column) -> Column:
+        # Between the values stands one piece of text more than there are values.
+        text_of = F.array_join(F.zip_with(F.split(body, ANY, -1), found, lambda before, v: F.concat(before, F.coalesce(v["new"][0], F.lit("")))), "")
+        changes = F.transform(found, lambda v: F.when(v["old"] == v["new"][0], 0).otherwise(F.greatest(F.size(v["new"]) - 1, F.lit(1))))
+        return F.struct(text_of.alias("text"), F.aggregate(changes, F.lit(0), lambda total, n: total + n).cast("long").alias("changed"))
+
+    # All columns of the table go in a struct, so none can clash with a helper.
+    columns = docs.drop("n_replaced").columns
+    rows = docs.select(F.struct(*columns).alias("row"), F.when(private, let(values, merged)).alias("new"))
+    kept = [F.coalesce("new.text", F.col("row")[text]).alias(text) if name == text else F.col("row")[name].alias(name) for name in columns]
+    return rows.select(*kept, F.coalesce("new.changed", F.lit(0)).cast("long").alias("n_replaced"))
 
 
 def run_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
-    """Pseudonymise all documents under the secret in ``PSEUDONYM_SECRET``."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonymise(docs, os.environ.get("PSEUDONYM_SECRET", "set PSEUDONYM_SECRET to a secret of your own"))
+    """Pseudonymise all documents under the secret in ``PSEUDONYM_SECRET``, or else one drawn for this run."""
+    secret = os.environ.get("PSEUDONYM_SECRET")
+    if not secret:
+        warnings.warn("PSEUDONYM_SECRET is not set: pseudonyms of this run won't match those of others")
+        secret = secrets.token_hex(32)
+    return pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), secret)
