@@ -257,33 +257,51 @@ class CharacterNet:
                     w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
 
     def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Fit probabilities to held-out findings, then set the highest threshold that finds ``recall`` of the secrets."""
+        """Fit probabilities to held-out findings, then set the threshold.
+
+        Of those that find ``recall`` of the secrets, it has the fewest false findings. If several
+        do as well, it lies midway between the last ordinary candidate and the first secret above it.
+        """
         logits = self.logits(codes)
         goal = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
         for _ in range(500):
             error = 1 / (1 + np.exp(-(self.slope * logits + self.shift))) - goal
             self.slope -= 0.1 * float((error * logits).mean()) / (1 + float((logits ** 2).mean()) / 4)
             self.shift -= 0.5 * float(error.mean())
-        found = np.sort(self.chances(codes[labels == 1]))
-        self.threshold = float(found[int((1 - recall) * len(found))])
+        chances = self.chances(codes)
+        found, others = np.sort(chances[labels == 1]), chances[labels == 0]
+        highest = found[int((1 - recall) * len(found))]
+        ordinary = others[others < highest].max(initial=0.0)
+        self.threshold = float((ordinary + found[found > ordinary][0]) / 2)
 
 
 def codes_of(windows: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(windows), dtype=np.uint8).reshape(len(windows), -1)
 
 
-def train(findings: DataFrame, most: int = MOST, recall: float = 0.95, seed: int = 0) -> CharacterNet | None:
+def train(findings: DataFrame, most: int = MOST, recall: float = 0.95, seed: int = 0, complete: bool = True) -> CharacterNet | None:
     """Train on labelled findings: ``window`` and ``known``, as ``scan`` returns them.
 
-    At most ``most`` findings of each label are used, those whose window hashes lowest. Each
-    secret is shown again without what stands before it and without the name it is assigned
-    to, so that the network learns the look of the value. A fifth is held out to calibrate.
-    With under ten findings of either label there is no network.
+    At most ``most`` findings of each label are used, those whose window hashes lowest. Every
+    candidate is shown three times: as it stands, by its value alone, and with the value at the end of an
+    ordinary candidate, so that the network learns the look of a value and not its name or place.
+    A fifth is held out to calibrate. With under ten findings of either label there is no network.
+
+    Unless the labels are ``complete``, a candidate that isn't known may still be a secret. The
+    network is then trained again without those that the first one takes for secrets.
     """
     rows, place = [], F.col("place") if "place" in findings.columns else F.xxhash64("window")
     for known in (True, False):
         rows += [(bytes(row[0]), known) for row in findings.where(F.col("known") == known).select("window", place.alias("place"))
                  .distinct().orderBy("place", "window").limit(most).collect()]
+    net = _fit(rows, recall, seed)
+    if net is None or complete:
+        return net
+    likely = net.chances(codes_of([bare(window) for window, _ in rows])) >= net.threshold
+    return _fit([row for row, secret in zip(rows, likely) if row[1] or not secret], recall, seed) or net
+
+
+def _fit(rows: list[tuple[bytes, bool]], recall: float, seed: int) -> CharacterNet | None:
     labels = np.array([known for _, known in rows], dtype=np.float64)
     if min(labels.sum(), (1 - labels).sum()) < 10:
         return None
@@ -295,7 +313,10 @@ def train(findings: DataFrame, most: int = MOST, recall: float = 0.95, seed: int
 
     def samples(picked):
         windows = [rows[k][0] for k in picked]
-        return codes_of(windows + [bare(window) for window in windows]), np.tile(labels[picked], 2)
+        plain = [rows[k][0] for k in picked if not rows[k][1]]
+        leads = [plain[k] for k in rng.integers(0, len(plain), len(windows))]
+        return (codes_of(windows + [bare(window) for window in windows] + [joined(*pair) for pair in zip(leads, windows)]),
+                np.tile(labels[picked], 3))
 
     net = CharacterNet.new(rng)
     net.fit(*samples(used), rng)
@@ -303,10 +324,20 @@ def train(findings: DataFrame, most: int = MOST, recall: float = 0.95, seed: int
     return net
 
 
+def _value(window: bytes) -> bytes:
+    """What a candidate shows in a window, without the name it is assigned to."""
+    return window[BEFORE:BEFORE + INSIDE].rstrip(b"\0").rpartition(b"=")[2]
+
+
 def bare(window: bytes) -> bytes:
     """The same candidate without its surroundings and the name it is assigned to."""
-    value = window[BEFORE:BEFORE + INSIDE].rstrip(b"\0").rpartition(b"=")[2]
-    return bytes(BEFORE) + value.ljust(INSIDE, b"\0") + bytes(AFTER)
+    return bytes(BEFORE) + _value(window).ljust(INSIDE, b"\0") + bytes(AFTER)
+
+
+def joined(lead: bytes, window: bytes) -> bytes:
+    """The end of a candidate that begins like ``lead`` and ends with the value of ``window``, as in a path."""
+    run = _value(lead) + b"/" + _value(window)
+    return run[:-INSIDE][-BEFORE:].rjust(BEFORE, b"\0") + run[-INSIDE:].ljust(INSIDE, b"\0") + bytes(AFTER)
 
 
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -314,15 +345,17 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, key: str =
 
     The network scores every candidate that no rule found, with its surroundings; a long one
     counts by its highest score. It is trained on ``findings``, labelled windows as ``train``
-    takes them; without any, on what the rules say about the candidates of these texts. NULL and
+    takes them; without any, on the rules' findings in these texts, where a candidate without one
+    is taken for ordinary only if it doesn't look like those. NULL and
     empty text have no spans. Returns the key and ``spans``: kind, start and end in code points, sorted.
     """
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    if findings is None:
+    complete = findings is not None
+    if not complete:
         findings = rows.select("_text").mapInArrow(lambda batches: _lowest(batches, MOST),
                                                    "window binary, known boolean, place long")
         findings = cut(findings)
-    net = train(findings)
+    net = train(findings, complete=complete)
     kind = rows.schema["_key"].dataType.simpleString()
     return rows.mapInArrow(lambda batches: _judge(batches, net), f"_key {kind}, spans array<struct<kind:string,start:long,end:long>>"
                            ).withColumnRenamed("_key", key)
