@@ -19,9 +19,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     Rows of a source form blocks of ``block_rows``. Block ``i`` of a source of weight
     ``w`` may start at ``i / w`` and is due by ``(i + 1) / w``, counted in blocks of the
     mix; of the blocks that may start, the one due first comes next. Up to any
-    point a source is then less than one block off its weight. Weights are rounded
-    to ``1 / cycle``, so the order of one cycle is worked out once and repeats. When a
-    source ends, the others go on in the same order.
+    point a source is then about one block off its weight at most, however long the mix. It is worked
+    out in stretches of ``cycle`` blocks, each on its own: how many blocks every source has had by the
+    start of a stretch follows from the exact weights. When a source ends, the others go on in the same order.
 
     Sources of less than ``OWN_TURNS / cycle`` take turns together, as one source of their
     joint weight. Among themselves they are spread by their exact weights, each in up to
@@ -34,11 +34,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     source like any other.
 
     Returns all columns of ``docs`` with ``mix_weight``, ``mix_block`` (the block's number in its
-    source, or in the joint one), ``mix_release`` and ``mix_deadline`` (within the cycle), ``mix_slot`` (the block's
-    place in the mix, with gaps once sources end) and ``mix_order``, to sort by.
+    source, or in the joint one), ``mix_release`` and ``mix_deadline``, ``mix_slot`` (the block's
+    place in the mix, with gaps once sources end) and ``mix_order``, to sort by. Columns of these names are replaced.
     """
     docs = docs.drop("mix_weight", "mix_block", "mix_release", "mix_deadline", "mix_slot", "mix_order")
-    name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("~"))
     cell = F.pmod(F.xxhash64(F.col(key)), F.lit(cells)).cast("int")
     counts = cut(docs.groupBy(name.alias("_name"), cell.alias("_cell")).agg(F.count("*").alias("_rows")))
     sizes = counts.groupBy("_name").agg(F.sum("_rows").alias("rows"))
@@ -47,24 +47,24 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     else:
         weight = F.lit(0.0)
         for named, value in weights.items():
-            weight = F.when(F.col("_name") == ("" if named is None else f"={named}"), float(value)).otherwise(weight)
+            weight = F.when(F.col("_name") == ("~" if named is None else f"={named}"), float(value)).otherwise(weight)
     sources = cut(_lanes(sizes.withColumn("weight", weight), cycle))
-    plan = cut(_cycle(sources.groupBy("late", "_lane").agg(F.sum("weight").alias("weight")), cycle))
-    starts = _starts(counts.join(sources, "_name"))
-
-    # Cells keep a source of any size in many partitions while its rows are counted.
-    within = Window.partitionBy("_name", "_cell").orderBy(key)
-    rows = (docs.withColumns({"_name": name, "_cell": cell}).withColumn("_rank", F.row_number().over(within) - 1)
+    lanes = sources.groupBy("late", "_lane").agg(F.sum("weight").alias("weight"), F.sum("rows").alias("rows"))
+    plan = cut(_schedule(lanes, block_rows, cycle))
+    starts = _starts(counts.join(sources.drop("rows"), "_name"))
+
+    # Cells keep a source of any size in many partitions while its rows are counted. The
+    # columns of the table travel in a struct, where no name can clash.
+    within = Window.partitionBy("_name", "_cell").orderBy("_key")
+    rows = (docs.select(F.struct(*docs.columns).alias("_row"), F.col(key).alias("_key"), name.alias("_name"), cell.alias("_cell"))
+            .withColumn("_rank", F.row_number().over(within) - 1)
             .join(starts, ["_name", "_cell"]).withColumn("_at", F.col("_rank") + F.col("_start"))
             .withColumn("mix_block", F.floor(F.col("_at") / block_rows)))
-    # At most ``cycle`` rows, each with its blocks of the cycle.
-    rows = rows.join(F.broadcast(plan), "_lane", "left")
-    turn = F.get("_blocks", F.pmod(F.col("mix_block"), F.col("_share")).cast("int"))
-    slot = (F.floor(F.col("mix_block") / F.col("_share")) + F.col("_late") * (1 << 40)) * cycle + turn["slot"]
-    return (rows.withColumn("mix_slot", slot)
-            .select(*docs.columns, F.coalesce("_exact", "_weight").alias("mix_weight"), "mix_block",
-                    turn["release"].alias("mix_release"), turn["deadline"].alias("mix_deadline"), "mix_slot",
-                    (F.col("mix_slot") * block_rows + F.pmod(F.col("_at"), F.lit(block_rows))).alias("mix_order")))
+    # One row of the plan for each block.
+    placed = rows.join(plan, ["_lane", "mix_block"])
+    return placed.select(*[F.col("_row")[column].alias(column) for column in docs.columns],
+                         F.coalesce("_exact", "mix_weight").alias("mix_weight"), "mix_block", "mix_release", "mix_deadline", "mix_slot",
+                         (F.col("mix_slot") * block_rows + F.pmod(F.col("_at"), F.lit(block_rows))).alias("mix_order"))
 
 
 def _lanes(sizes: DataFrame, cycle: int) -> DataFrame:
@@ -75,9 +75,9 @@ def _lanes(sizes: DataFrame, cycle: int) -> DataFrame:
     totals = weighed.groupBy("late").agg(F.sum("weight").alias("total"))
     share = F.col("weight") / F.col("total")
     small = share * cycle < OWN_TURNS
-    # Names start with = or are empty, so no source is called like a shared lane.
+    # Names start with = or, without one, are ~, so no source is called like a shared lane.
     return weighed.join(F.broadcast(totals), "late").select(
-        "_name", "late", "weight", F.when(small, F.concat(F.lit("+"), "late")).otherwise(F.col("_name")).alias("_lane"),
+        "_name", "late", "weight", "rows", F.when(small, F.concat(F.lit("+"), "late")).otherwise(F.col("_name")).alias("_lane"),
         F.when(small, F.when(F.col("late") == 0, share).otherwise(0.0)).alias("_exact"))
 
 
@@ -102,50 +102,48 @@ def _starts(cells: DataFrame) -> DataFrame:
     return cells.where("_exact IS NULL").select(columns).unionByName(shared.select(columns))
 
 
-def _cycle(lanes: DataFrame, cycle: int) -> DataFrame:
-    """One cycle of the mix: for each lane its weight and the slots of its blocks, due first first served."""
-    listed = (lanes.groupBy("late").agg(
-        F.sort_array(F.collect_list(F.struct("_lane", "weight"))).alias("sources"), F.sum("weight").alias("total")))
-    # Slots are shared out by weight, and fractions by size. Only the shared lane can be due less
-    # than one slot; it gets one, at most at the cost of a lane that has several.
-    free = F.lit(cycle)
-    ideal = F.transform("sources", lambda s: F.greatest(s["weight"] / F.col("total") * free, F.lit(1.0)))
-    listed = listed.withColumn("ideal", ideal)
-    floors = F.transform("ideal", lambda x: F.floor(x))
-    listed = listed.withColumn("floors", floors).withColumn(
-        "short", free - F.aggregate("floors", F.lit(0).cast("long"), lambda a, b: a + b))
-    order = F.sort_array(F.transform("ideal", lambda x, k: F.struct((F.floor(x) - x).alias("missing"), k.alias("k"))))
-    largest = F.sort_array(F.transform("ideal", lambda x, k: F.struct((-x).alias("size"), k.alias("k"))))[0]["k"]
-    listed = listed.withColumn("order", F.transform(order, lambda o: o["k"])).withColumn("largest", largest)
-    share = F.transform("floors", lambda f, k: f + F.when(
-        F.col("short") >= 0, (F.array_position("order", k) <= F.col("short")).cast("long")).otherwise(
-        F.when(k == F.col("largest"), F.col("short")).otherwise(0)))
-    # Written out, so that the fold below reads the shares and doesn't work them out at each step.
-    listed = cut(listed.select("late", "sources", share.alias("shares")))
-
-    none = F.array().cast("array<struct<source:int,slot:int,release:int,deadline:int>>")
-    start = F.struct(F.transform("shares", lambda s: F.lit(0).cast("long")).alias("given"), none.alias("slots"))
-
-    def give(state, slot):
-        def offer(given, k):
-            own = F.get(F.col("shares"), k)
-            release = F.floor(given * cycle / own).cast("int")
-            return F.when((given < own) & (release <= slot), F.struct(
-                F.ceil((given + 1) * cycle / own).cast("int").alias("deadline"), k.alias("source"), release.alias("release")))
-        first = F.array_min(F.transform(state["given"], offer))
-        return F.struct(
-            F.transform(state["given"], lambda g, k: g + (k == first["source"]).cast("long")).alias("given"),
-            F.concat(state["slots"], F.array(F.struct(first["source"].alias("source"), slot.alias("slot"),
-                                                      first["release"].alias("release"),
-                                                      first["deadline"].alias("deadline")))).alias("slots"))
+def _schedule(lanes: DataFrame, block_rows: int, cycle: int) -> DataFrame:
+    """For each block of each lane its slot in the mix, with its release and deadline."""
+    # The only lane that may be due less than a block a stretch, the shared one, comes first: its name starts with a plus.
+    own = F.sort_array(F.collect_list(F.struct("_lane", "weight", F.ceil(F.col("rows") / block_rows).alias("blocks"))))
+    listed = lanes.groupBy("late").agg(own.alias("lanes"), F.sum("weight").alias("total"))
+    share = lambda lane: lane["weight"] / F.col("total")
+    # A lane of few rows and much weight ends early; the last to end sets the number of stretches.
+    stretches = F.array_max(F.transform("lanes", lambda lane: F.ceil((lane["blocks"] + 1) / (share(lane) * cycle))))
+
+    def had(stretch: Column) -> Column:
+        """Blocks that each lane has had before a stretch: weights are summed up and the sums rounded, so they add up."""
+        upto = lambda k: F.floor(F.aggregate(F.slice("lanes", F.lit(1), k), F.lit(0.0), lambda a, lane: a + share(lane)) * cycle * stretch + 0.5)
+        return F.transform("lanes", lambda lane, k: F.when(k + 1 == F.size("lanes"), cycle * stretch).otherwise(upto(k + 1)) - upto(k))
+
+    # Written out, so that the fold below reads these numbers and doesn't work them out at each step.
+    listed = cut(listed.withColumn("stretch", F.explode(F.sequence(F.lit(0).cast("long"), stretches)))
+                 .select("late", "stretch", F.transform("lanes", lambda lane: F.struct(lane["_lane"], share(lane).alias("share"))).alias("shares"),
+                         had(F.col("stretch")).alias("first"), had(F.col("stretch") + 1).alias("end")).repartition("late", "stretch"))
+    none = F.array().cast("array<struct<lane:int,block:bigint,slot:bigint,release:bigint,deadline:bigint>>")
+    start = F.struct(F.col("first").alias("next"), none.alias("slots"))
+
+    def give(state: Column, k: Column) -> Column:
+        slot = F.col("stretch") * cycle + k
+
+        def offer(block: Column, lane: Column) -> Column:
+            weight = F.get("shares", lane)["share"]
+            # A hair's breadth keeps whole quotients whole.
+            release, deadline = F.floor(block / weight + 1e-6), F.ceil((block + 1) / weight - 1e-6)
+            return F.when(block < F.get("end", lane), F.struct((release > slot).alias("early"), deadline.alias("deadline"), lane.alias("lane"),
+                                                              block.alias("block"), release.alias("release")))
+
+        first = F.transform(F.array(F.array_min(F.transform(state["next"], offer))), lambda o: F.struct(
+            F.transform(state["next"], lambda block, lane: block + (lane == o["lane"]).cast("long")).alias("next"),
+            F.concat(state["slots"], F.array(F.struct(o["lane"], o["block"], slot.alias("slot"), o["release"], o["deadline"]))).alias("slots")))
+        return first[0]
 
     slots = F.aggregate(F.sequence(F.lit(0), F.lit(cycle - 1)), start, give)["slots"]
-    return (listed.withColumn("slots", slots).select("late", "sources", "shares", F.explode("slots").alias("s"))
-            .groupBy("late", F.get("sources", F.col("s.source"))["_lane"].alias("_lane"),
-                     F.get("shares", F.col("s.source")).alias("_share"))
-            .agg(F.sort_array(F.collect_list(F.struct("s.slot", "s.release", "s.deadline"))).alias("_blocks"))
-            .select("_lane", "_share", F.col("late").alias("_late"),
-                    F.when(F.col("late") == 0, F.col("_share") / cycle).otherwise(0.0).alias("_weight"), "_blocks"))
+    lane = F.get("shares", F.col("s.lane"))
+    return (listed.select("late", "shares", F.explode(slots).alias("s"))
+            .select(lane["_lane"].alias("_lane"), F.when(F.col("late") == 0, lane["share"]).otherwise(0.0).alias("mix_weight"),
+                    F.col("s.block").alias("mix_block"), F.col("s.release").alias("mix_release"), F.col("s.deadline").alias("mix_deadline"),
+                    (F.col("s.slot") + F.col("late") * (1 << 50)).alias("mix_slot")))
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
