@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import read_table
+from ledgerlens.llm.common import read_table, unused
 
 BLANKS = r"[\x20\x09-\x0D]+"
 DIGEST_BYTES = 32
@@ -107,16 +107,17 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
     body = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), BLANKS, " ")
+    size, = unused(docs, "size")
     rows = docs.select(F.unhex(F.sha2(body, 256)).alias("digest"), body.cast("binary").alias("body"),
                        F.col(key).alias("owner"), F.lit(1).cast("long").alias("copies"))
     shape = "digest binary, body binary, owner long, copies long"
     distinct = rows.mapInArrow(lambda batches: _merge(batches, memory_bytes, False), shape)
     owners = (distinct.repartition(F.length("body"), F.col("digest"))
               .mapInArrow(lambda batches: _merge(batches, memory_bytes, True), "digest binary, size int, owner long, copies long")
-              .select(F.lower(F.hex("digest")).alias("text_sha256"), F.col("size").alias("_size"),
+              .select(F.lower(F.hex("digest")).alias("text_sha256"), F.col("size").alias(size),
                       F.col("owner").alias("keep_id"), F.col("copies").alias("group_size")))
-    marked = docs.withColumns({"text_sha256": F.sha2(body, 256), "_size": F.octet_length(body)})
-    return (marked.join(owners, ["text_sha256", "_size"], "left")
+    marked = docs.withColumns({"text_sha256": F.sha2(body, 256), size: F.octet_length(body)})
+    return (marked.join(owners, ["text_sha256", size], "left")
             .select(*docs.columns, "keep_id", "group_size",
                     F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import read_table, text_bytes
+from ledgerlens.llm.common import read_table, text_bytes, unused
 
 UNDETERMINED = "und"
 LENGTHS = (1, 2, 3, 4)
@@ -42,37 +42,41 @@ def presence(data: np.ndarray, slots: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """One weight per slot and language; ``scale`` turns scores into probabilities."""
+    """One weight per slot and language; ``scale`` turns scores into probabilities.
+
+    A text whose best score is below ``least`` fits none of the languages.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     scale: float = 1.0
+    least: float = -np.inf
 
     def scores(self, present: np.ndarray) -> np.ndarray:
         """Scores of a batch of texts, a row of booleans each, in one matrix product."""
         norms = np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
         return present.astype(np.float32) @ self.weights / norms + self.bias
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        scores = self.scores(present) * self.scale
+    def probabilities(self, scores: np.ndarray) -> np.ndarray:
+        scores = scores * self.scale
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit(texts: list[bytes], labels: list[str], slots: int = 1 << 14, landmarks: int = 256,
-        ridge: float = 1e-3, seed: int = 0) -> LanguageModel:
+def fit(present: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-3, seed: int = 0) -> LanguageModel:
     """Kernel ridge regression, one language against the rest, on Nystroem landmarks.
 
     The kernel of two texts is the number of n-grams they share over the root of
     the product of theirs. Texts are described by their kernel values with the
     landmarks, whitened by the landmarks' own kernel. As the kernel is a product
-    of presence vectors, the fitted weights fold back into one per slot.
+    of presence vectors, the fitted weights fold back into one per slot. There are as many
+    landmarks as languages at least.
     """
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(texts))
+    order = rng.permutation(len(present))
     names = sorted(set(labels))
-    present = np.stack([presence(np.frombuffer(texts[k], dtype=np.uint8), slots) for k in order])
+    present, landmarks = present[order], max(landmarks, len(names))
     wanted = np.array([names.index(labels[k]) for k in order])
     unit = lambda rows: rows.astype(np.float32) / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
     # Landmarks in turn from every language, so that a rare one has its share.
@@ -102,54 +106,70 @@ def fit(texts: list[bytes], labels: list[str], slots: int = 1 << 14, landmarks:
         return (np.log(np.exp(odds).sum(axis=1)) - odds[np.arange(split), wanted[:split]]).mean()
 
     scale = min((1.0, 2.0, 4.0, 8.0), key=loss)
+    # Nearly all held-out texts fit their language at least this well.
+    least = float(np.quantile(held.max(axis=1), 0.002)) - 0.1
     weights, bias = solve(np.arange(len(order)))
-    return LanguageModel(names, (marks.T @ (whiten @ weights)).astype(np.float32), bias.astype(np.float32), scale)
+    return LanguageModel(names, (marks.T @ (whiten @ weights)).astype(np.float32), bias.astype(np.float32), scale, least)
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
-          per_language: int = 400, max_languages: int = 200) -> LanguageModel:
+          per_language: int = 400, slots: int = 1 << 14) -> LanguageModel:
     """Fit a model on a bounded sample: ``per_language`` labelled rows of each language.
 
-    The sample takes the rows whose key hashes lowest, over the commonest
-    ``max_languages`` labels. Rows without a label or text are left out.
+    The sample takes the rows whose key hashes lowest, and every language has its rows in it.
+    Rows without a label or text are left out. The tasks that read the sample work out its
+    n-grams, and a text reaches the driver as ``slots`` bits.
     """
-    labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    languages = [row[0] for row in labelled.groupBy(label).count().orderBy(F.desc("count"), label)
-                 .limit(max_languages).collect()]
-    by_hash = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = (labelled.where(F.col(label).isin(languages)).select(key, label)
-              .withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= per_language))
-    ids = [row[0] for row in chosen.collect()]
-    rows = labelled.where(F.col(key).isin(ids)).select(F.col(text).cast("binary"), label, key).collect()
+    labelled = (docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+                .select(F.xxhash64(key).alias("place"), F.col(key).cast("string").alias("id"), F.col(label).alias("label"), F.col(text).alias("text")))
+    # Of a common language only the lowest places compete, four times as many as are taken.
+    reach = (-float(1 << 63) + F.least(F.lit(4.0 * per_language) / F.col("count"), F.lit(1.0)) * float(1 << 64))
+    counts = labelled.groupBy("label").count().select("label", reach.alias("reach"))
+    low = labelled.join(F.broadcast(counts), "label").where(F.col("place") <= F.col("reach"))
+    ranked = low.select("label", "place", "id").withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("place", "id")))
+    chosen = ranked.where(F.col("rank") <= per_language).select("label", "place", "id").distinct()
+    rows = (low.join(F.broadcast(chosen), ["label", "place", "id"]).select("label", "id", "text")
+            .mapInArrow(lambda batches: _bits(batches, slots), "label string, id string, bits binary").collect())
     if not rows:
-        return LanguageModel([UNDETERMINED], np.zeros((1 << 14, 1), np.float32), np.zeros(1, np.float32))
-    rows.sort(key=lambda row: (row[2], row[1], bytes(row[0])))
-    return fit([bytes(row[0]) for row in rows], [row[1] for row in rows])
+        return LanguageModel([UNDETERMINED], np.zeros((slots, 1), np.float32), np.zeros(1, np.float32))
+    rows.sort(key=lambda row: (row["id"], row["label"], bytes(row["bits"])))
+    present = np.unpackbits(np.frombuffer(b"".join(row["bits"] for row in rows), dtype=np.uint8)).reshape(len(rows), slots).astype(bool)
+    return fit(present, [row["label"] for row in rows])
+
+
+def _bits(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [np.packbits(presence(data, slots)).tobytes() for data in text_bytes(batch.column(2))]
+        yield pa.record_batch([batch.column(0).cast(pa.string()), batch.column(1), pa.array(bits, pa.binary())], names=["label", "id", "bits"])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", reject: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability, to all columns of ``docs``.
 
-    Whole texts are read. NULL text and text without a letter give ``und`` and 0.
+    Whole texts are read. NULL text and text without a letter give ``und`` and 0, and with
+    ``reject`` so does a text that fits none of the languages.
     Existing columns of these names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
-    columns = docs.withColumn("_text", F.when(F.col(text).rlike(_LETTER), F.col(text)))
+    columns = docs.withColumn(*unused(docs, "letters"), F.when(F.col(text).rlike(_LETTER), F.col(text)))
     shape = docs.schema.add("lang_pred", "string").add("score", "double")
-    return columns.mapInArrow(lambda batches: _identify(batches, model), shape)
+    return columns.mapInArrow(lambda batches: _identify(batches, model, reject), shape)
 
 
-def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, together: int = 128) -> Iterator[pa.RecordBatch]:
+def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, reject: bool, together: int = 128) -> Iterator[pa.RecordBatch]:
     slots = len(model.weights)
     for batch in batches:
         texts = batch.column(batch.num_columns - 1)
         found, sure = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows)
+        known = texts.is_valid().to_numpy(zero_copy_only=False).copy()
         data = text_bytes(texts)
         for start in range(0, len(data), together):
-            chances = model.probabilities(np.stack([presence(d, slots) for d in data[start:start + together]]))
-            found[start:start + together] = chances.argmax(axis=1)
-            sure[start:start + together] = chances.max(axis=1)
-        known = texts.is_valid().to_numpy(zero_copy_only=False)
+            part = slice(start, start + together)
+            scores = model.scores(np.stack([presence(d, slots) for d in data[part]]))
+            chances = model.probabilities(scores)
+            found[part], sure[part] = chances.argmax(axis=1), chances.max(axis=1)
+            if reject:
+                known[part] &= scores.max(axis=1) >= model.least
         names = np.array([*model.languages, UNDETERMINED], dtype=object)[np.where(known, found, -1)]
         yield pa.record_batch([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(np.where(known, sure, 0.0))],
                               names=[*batch.schema.names[:-1], "lang_pred", "score"])
