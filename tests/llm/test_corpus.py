@@ -11,6 +11,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -47,6 +48,8 @@ def test_shards_are_even_and_slots_gapless(docs, empty):
     shards = collections.defaultdict(list)
     for row in sharding.assign_shards(docs.unionByName(docs.limit(3)), 5).collect():
         shards[row.shard].append(row.slot)
+        body = (_texts()[row.doc_id] or "").encode()
+        assert (row.size, row.text_crc32) == (len(body) + 8, zlib.crc32(body))
     assert max(map(len, shards.values())) - min(map(len, shards.values())) <= 1
     assert all(sorted(slots) == list(range(len(slots))) for slots in shards.values())
     assert sharding.assign_shards(empty, 5).count() == 0
@@ -116,6 +119,36 @@ def test_packing_is_whole_and_tight(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_pieces_go_where_squared_counts_stay_least():
+    rng = np.random.default_rng(8)
+    packer = packing.Packer(30, 0, most_open=200)
+    for _ in range(4000):
+        length = int(rng.integers(1, 30))
+        sums = {}
+        for level in [0, *np.flatnonzero(packer.counts[:31 - length]).tolist()]:
+            after = packer.counts.copy()
+            after[level] -= level > 0
+            if level + length < 30:
+                after[level + length] += 1
+            sums[level] = int((after[1:] ** 2).sum())
+        assert sums[packer.best_level(length)] == min(sums.values())
+        packer.add((0, 0, np.zeros(length, "<u4")))
+
+
+def test_a_piece_that_completes_a_window_does():
+    packer = packing.Packer(100, 0)
+    for size in (60, 50):
+        packer.add((0, 0, np.zeros(size, "<u4")))
+    assert packer.best_level(40) == 60
+
+
+def test_tokenizers_that_keep_white_space_are_refused():
+    from tokenizers import Tokenizer, models
+
+    with pytest.raises(ValueError, match="white space"):
+        packing.WordTokenizer(Tokenizer(models.BPE({c: k for k, c in enumerate("one Tw,\n")}, [])).to_str())
+
+
 def test_pseudonyms_keep_format_links_and_other_text(spark):
     card = "4539148803436467"
     texts = [f"pay {card}, mail Jo.Doe7@mail.example.com", f"again {card}.", "call +1 (988) 555-2485 from 42.144.35.254",
@@ -142,6 +175,30 @@ def test_cards_next_to_other_digits_get_their_pseudonym(spark):
     assert [r.n_replaced for r in got] == [t.count("{}") for t in texts]
 
 
+def test_one_value_has_one_pseudonym_in_every_spelling(spark):
+    spellings = [["4539148803436467", "4539 1488 0343 6467", "4539-1488-0343-6467"],
+                 ["(988) 555-2485", "988-555-2485", "+1 988 555 2485".replace("988 555 ", "988-555-")],
+                 ["Jo.Doe7@Mail.example.com", "jo.doe7@mail.example.com", "JO.DOE7@MAIL.EXAMPLE.COM"]]
+    rows = spark.createDataFrame([(k, text, "a", "b") for k, text in enumerate(sum(spellings, []))],
+                                 "doc_id long, text string, _found string, n_replaced string")
+    got = pseudonyms.pseudonymise(rows, "made up").orderBy("doc_id").collect()
+    assert all(r._found == "a" and r.n_replaced == 1 for r in got)
+    plain = [re.sub(r"^\+1 |[^a-z0-9@.]", "", r.text.lower()) for r in got]
+    layout = lambda text: re.sub(r"[A-Z]", "A", re.sub(r"[a-z]", "a", re.sub(r"\d", "0", text)))
+    assert [len(set(plain[k:k + 3])) for k in (0, 3, 6)] == [1, 1, 1] and len(set(plain)) == 3
+    assert [layout(r.text) for r in got] == [layout(text) for text in sum(spellings, [])]
+
+
+def test_very_long_values_are_no_trouble(spark):
+    texts = ["a@b" + ".c" * 20_000, "1234 " * 20_000, "4539148803436467 " * 3_000, "1" * 100_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.time()
+    got = pseudonyms.pseudonymise(rows, "made up").orderBy("doc_id").collect()
+    assert time.time() - start < 60
+    assert [len(r.text) for r in got] == [len(text) for text in texts]
+    assert got[0].text != texts[0] and got[2].n_replaced == 3_000 and got[3].text == texts[3]
+
+
 def test_rule_spans_of_secrets():
     text = "é password = 'abcdefgh12' token=short AKIAABCDEFGHIJKL12 " + "0a" * 20
     spans = secrets.rule_spans(np.frombuffer(text.encode(), np.uint8))
@@ -162,6 +219,38 @@ def test_network_finds_secrets_without_a_name(spark):
     assert all("assign" in [s.kind for s in got[k]] for k in range(300))
 
 
+def test_secret_counts_match_brute_force(docs, empty, spark):
+    texts = [*_texts(), "api-key: 'abcdefgh' Secret=ab token:\"x/y+z_1.=-\" AKIA" + "A1" * 6, "0123456789abcdef" * 2 + "g" + "ab" * 15]
+    found = {r.doc_id: r for r in secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for k, text in enumerate(texts):
+        text, want = text or "", []
+        for kind, pattern, least in (("assign", secrets.ASSIGN, 8), ("access", secrets.ACCESS, 16), ("hex", secrets.HEX, 32)):
+            want += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[2] if kind == "assign" else m[0]) >= least]
+        want.sort(key=lambda span: (span[1], secrets.KINDS.index(span[0])))
+        assert [tuple(s) for s in found[k].spans if s.kind != "learned"] == want
+    assert secrets.find_secrets(empty).count() == 0
+
+
+def test_network_finds_secrets_whose_names_are_hidden(spark, sf001):
+    # Texts with known secrets are copied without the names in front of them; only the rules label anything.
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    named = [(r.doc_id, r.text) for r in docs.where("text RLIKE '(?i)(password|secret|token|api_?key)'").collect()]
+    hidden, values = [], {}
+    for k, text in named:
+        matches = [m for m in secrets.ASSIGN.finditer(text) if len(m[2]) >= 12 and re.search(r"\d", m[2])]
+        if matches:
+            m = matches[0]
+            values[10_000_000 + k] = m[2]
+            hidden.append((10_000_000 + k, text[max(0, m.start() - 300):m.start()] + " " + m[2] + " " + text[m.end():m.end() + 300]))
+    both = docs.unionByName(spark.createDataFrame(hidden, "doc_id long, text string"))
+    got = {r.doc_id: r.spans for r in secrets.find_secrets(both).collect()}
+    texts = dict(hidden)
+    hits = [any(value in texts[k][s.start:s.end] for s in got[k]) for k, value in values.items()]
+    assert len(hits) >= 10 and np.mean(hits) >= 0.9
+    clean = [got[r.doc_id] for r in docs.collect()]
+    assert np.mean([any(s.kind == "learned" for s in spans) for spans in clean]) < 0.05
+
+
 def test_threshold_keeps_the_recall_when_secrets_look_like_other_text():
     rng = np.random.default_rng(1)
     codes, labels = rng.integers(97, 123, (500, 80)).astype(np.uint8), (np.arange(500) % 4 == 0).astype(float)
@@ -201,6 +290,29 @@ def test_mix_stays_within_a_block_of_the_weights(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_a_long_mix_does_not_drift(spark):
+    rows = spark.range(999_999).selectExpr("id doc_id", "id % 3 source")
+    mixed = mixing.mix_sources(rows).select("mix_slot", "source").distinct().orderBy("mix_slot").collect()
+    seen = collections.Counter()
+    # The last blocks are not full, so the end is left out.
+    for at, row in enumerate(mixed[:-9], 1):
+        seen[row.source] += 1
+        assert row.mix_slot == at - 1 and all(abs(seen[k] - at / 3) < 1 for k in range(3))
+
+
+def test_uneven_weights_stay_close_at_every_block(spark):
+    weights = {k: (k + 1) ** 1.7 for k in range(12)}
+    total = sum(weights.values())
+    rows = spark.range(120_000).selectExpr("id doc_id", "id % 12 source", "'x' _name", "'y' mix_row")
+    mixed = mixing.mix_sources(rows, weights, block_rows=2, cycle=500).orderBy("mix_order").collect()
+    assert len({r.doc_id for r in mixed}) == 120_000 and {r._name for r in mixed} == {"x"}
+    seen, worst = collections.Counter(), 0.0
+    for at, row in enumerate(mixed[::2][:20_000], 1):
+        seen[row.source] += 1
+        worst = max(worst, *(abs(seen[k] - at * weight / total) for k, weight in weights.items()))
+    assert worst < 1.5
+
+
 @pytest.mark.parametrize("sizes", [[2000, *[60] * 20, *[2] * 400], [500] * 10 + [1] * 150, [3000] + [1] * 3000])
 def test_mix_keeps_every_row_of_many_small_sources(spark, sizes):
     rows = spark.createDataFrame([(k, n) for k, n in enumerate(sizes)], "source int, n int").selectExpr(
@@ -241,6 +353,49 @@ def test_rule_counts_match_brute_force(docs, empty):
     assert host_rules.judge_by_host(empty).count() == 0
 
 
+def test_a_bad_host_takes_its_good_pages_along(spark):
+    # Host b fails in 45 of 50 pages, a in 5 of 200, and c has a single page, which fails.
+    good, bad = " ".join(f"word{k}" for k in range(60)), "too short"
+    rows = [("a", good)] * 195 + [("a", bad)] * 5 + [("b", good)] * 5 + [("b", bad)] * 45 + [("c", bad)] + [(None, good)]
+    docs = spark.createDataFrame([(k, host, text) for k, (host, text) in enumerate(rows)], "doc_id long, source string, text string")
+    got = {r.doc_id: r for r in host_rules.judge_by_host(docs).collect()}
+    kept = collections.Counter((host, got[k].kept) for k, (host, text) in enumerate(rows) if text == good)
+    assert kept == {("a", True): 195, ("b", False): 5, (None, True): 1}
+    rates = {host: got[k].host_rate for k, (host, _) in enumerate(rows)}
+    # Drawn towards the mean of the hosts: c most, as it has a single page.
+    assert 0.025 < rates["a"] < 0.1 and 0.8 < rates["b"] < 0.9 and rates["c"] < 0.99 and rates[None] is None
+
+
+def test_every_language_is_learned_and_others_can_be_rejected(spark):
+    # Each made-up language writes with three letters of its own.
+    letters = [chr(0x4E00 + k) for k in range(900)]
+    rng = random.Random(1)
+    text = lambda k: " ".join("".join(rng.choices(letters[3 * k:3 * k + 3], k=5)) for _ in range(12))
+    rows = [(n * 300 + k, text(k), f"l{k}", "x") for k in range(290) for n in range(4 if k else 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _text string")
+    model = language_id.train(docs, per_language=30)
+    assert len(model.languages) == 290
+    new = spark.createDataFrame([(k, text(k), "x") for k in range(290)], "doc_id long, text string, _text string")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(new, model).collect()}
+    assert np.mean([found[k] == f"l{k}" for k in found]) > 0.95
+    other = spark.createDataFrame([(k, text(k)) for k in range(290, 300)] + [(1, text(1))], "doc_id long, text string")
+    named = {r.doc_id: r.lang_pred for r in language_id.identify(other, model, reject=True).collect()}
+    assert {k for k, lang in named.items() if lang != "und"} == {1}
+
+
+def test_operators_give_nothing_for_nothing_and_keep_other_columns(spark, empty, scratch):
+    assert jaccard_join.similar_texts(empty).count() == 0
+    assert pseudonyms.pseudonymise(empty, "made up").count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.read_archives(warc.write_archives(pages, f"file://{scratch}/none")).count() == 0
+    names = ["size", "size_", "_size", "_name", "_cell", "_text", "letters"]
+    odd = spark.createDataFrame([(k, f"some text {k % 2}", "en", "s", *names) for k in range(4)],
+                                f"doc_id long, text string, lang string, source string, {', '.join(f'{n} string' for n in names)}")
+    for result in (exact_dedup.mark_copies(odd), mixing.mix_sources(odd), language_id.identify(odd, language_id.train(odd)),
+                   pseudonyms.pseudonymise(odd, "made up")):
+        assert [tuple(r) for r in result.select(*names).collect()] == [tuple(names)] * 4
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a.example/x y", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b.example", None), (9, "u", ""),
              (5, "u", "line\r\n\r\nWARC/1.1\r\n"), (7, "u", "z" * 300_000)]

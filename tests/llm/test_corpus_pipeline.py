@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -19,3 +21,23 @@ def test_texts_without_any_language_label_stay(spark):
     docs = spark.createDataFrame([(1, "a clean text", None), (2, "12 + 3", None), (3, None, None), (4, "été", None)],
                                  "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
+def test_the_whole_pipeline_keeps_one_of_each_text(spark, scratch):
+    # All texts are made up: 60 different ones, exact and near copies of some, and rows without a word.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    texts = [" ".join(word() for _ in range(80)) for _ in range(60)]
+    rows = [*texts, *texts[:10], *[text + " end" for text in texts[10:20]], None, "12 34", ""]
+    spark.createDataFrame([(k, text, "en" if k % 2 else None, f"s{k % 3}", len(text or "")) for k, text in enumerate(rows)],
+                          "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch)
+    assert {r.doc_id for r in packed.collect()} == set(range(60))
+    assert packed.where("start = 0").count() == 60
+
+
+def test_stages_give_nothing_for_nothing(spark, scratch):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 0
