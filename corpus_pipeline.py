@@ -11,17 +11,15 @@ from ledgerlens.llm import exact_dedup, jaccard_join, language_id, mixing, packi
 from ledgerlens.llm.common import read_table
 from ledgerlens.session import run_id, shared_dir
 
-LEAST_SURE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a letter and, where labels teach languages, those that fit none."""
-    model = language_id.train(docs)
-    found = language_id.identify(docs, model)
-    if model.languages != [language_id.UNDETERMINED]:
-        found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    # Texts without a letter score 0, with or without known languages.
-    return found.where(F.col("score") >= LEAST_SURE).select(*docs.columns)
+    """Drop texts without a letter and, where labels teach languages, those that fit none.
+
+    NULL text goes too. Rows without a key, repeated rows and all other columns stay as they are.
+    """
+    # A text that is dropped scores 0, with or without known languages.
+    found = language_id.identify(docs.select(F.struct(*docs.columns).alias("row"), F.col("text")), language_id.train(docs), reject=True)
+    return found.where("score > 0").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +28,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word runs."""
+    """Keep one document of each group that shares four fifths of its five-word runs.
+
+    Documents without a word or a key stay, and so do repeated rows of the one that is kept.
+    """
     others = (jaccard_join.similar_texts(docs, size=5, percent=80)
               .where("doc_id <> component_id").select("doc_id"))
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
