@@ -7,7 +7,8 @@
 
 Reports are the public functions of the plan modules that take a catalog;
 audits may be named with or without their ``audit_`` prefix. Parameters are
-passed as keyword arguments (integers are converted; lists are comma
+passed as keyword arguments, and ``--from oe_hdr=erp.open_orders`` runs a report over a view
+of your own in place of a table (integers are converted; lists are comma
 separated). In SQL, ``:name`` stands for a parameter, whose value is never read as part of the
 query. The result is written to a new folder; nothing is collected.
 CSV output of the hand-over reports uses their display labels as headers.
@@ -19,20 +20,23 @@ import argparse
 import inspect
 import sys
 
-from ledgerlens.plans import audits, counts, customers, payables, sourcing, substitutes, usage
+from ledgerlens.plans import audits, counts, customers, payables, planning, products, sourcing, substitutes, usage
 from ledgerlens.session import build_session, size_for_input
 from ledgerlens.sources import storage
 from ledgerlens.sources.catalog import Catalog
 from ledgerlens.sources.export import write_extract
 from ledgerlens.sources.schemas import SCHEMAS
 
-MODULES = [usage, customers, sourcing, payables, audits, substitutes, counts]
+MODULES = [usage, customers, sourcing, payables, audits, substitutes, counts, planning, products]
 
 # Reports handed over as files carry display labels in CSV headers.
 DISPLAY_LABELS = {
     "stale_items_report": usage.STALE_ITEM_LABELS,
     "vendor_payables_extract": payables.EXTRACT_LABELS,
     "cycle_count_accuracy": counts.ACCURACY_LABELS,
+    "item_substitutes_report": sourcing.SUBSTITUTE_LABELS,
+    "top_contacts": customers.TOP_CONTACT_LABELS,
+    "top_contacts_all_customers": customers.TOP_CONTACT_LABELS,
 }
 
 
@@ -72,6 +76,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="new folder for the result")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--from", dest="source", action="append", default=[], metavar="TABLE=VIEW",
+                     help="read a table from a view or table of the session catalog")
     sql = sub.add_parser("sql", help="run Spark SQL over the tables, registered as views")
     sql.add_argument("query")
     sql.add_argument("--data", required=True, help="folder holding <table>.parquet")
@@ -103,6 +109,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     size_for_input(spark, storage.total_bytes(spark, args.data))
     catalog = Catalog(spark, args.data, check_schema=True)
+    for table, view in (s.split("=", 1) for s in args.source):
+        catalog = catalog.with_table(table, spark.table(view))
     df = available[name](catalog, **{k: _value(v) for k, v in params.items()})
     labels = DISPLAY_LABELS.get(name) if args.format == "csv" else None
     write_extract(df, args.out, labels, fmt=args.format)

@@ -68,10 +68,10 @@ def nearest_targets(edges: DataFrame, targets: DataFrame, src: str, dst: str, ke
     levels = []
     while not frontier.isEmpty():
         levels.append(frontier.withColumn("hops", F.lit(len(levels))))
-        seen = reduce(DataFrame.unionByName, [level.select("node") for level in levels])
+        # Links of nodes that are reached have served, so the table shrinks and no earlier level is read again.
+        links = _cut(links.join(frontier, "node", "left_anti"))
         frontier = _cut(links.join(frontier.withColumnRenamed("node", "via"), "via")
-                        .groupBy("node").agg(F.min("target").alias("target"))
-                        .join(seen, "node", "left_anti"))
+                        .groupBy("node").agg(F.min("target").alias("target")))
     return reduce(DataFrame.unionByName, levels, frontier.withColumn("hops", F.lit(0)))
 
 

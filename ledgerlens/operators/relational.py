@@ -29,12 +29,10 @@ def first_match(df: DataFrame, key: Sequence[str], order_by: str,
                 values: Sequence[str]) -> DataFrame:
     """One row per key: the values of the row with the smallest ``order_by``.
 
-    A hash aggregate with ``min_by`` instead of a window, so a key's rows are
-    combined partially before the shuffle.
+    ``order_by`` must be unique within a key. One ``min_by`` per value keeps this a hash aggregate,
+    which combines a key's rows before the shuffle and sorts nothing.
     """
-    packed = F.struct(*[F.col(v) for v in values])
-    out = df.groupBy(*key).agg(F.min_by(packed, F.col(order_by)).alias("_first"))
-    return out.select(*key, *[F.col(f"_first.{v}").alias(v) for v in values])
+    return df.groupBy(*key).agg(*[F.min_by(F.col(v), F.col(order_by)).alias(v) for v in values])
 
 
 def sum_before(df: DataFrame, order_by: Sequence[Column], value: str) -> DataFrame:
@@ -75,8 +73,6 @@ def distinct_counts(df: DataFrame, keys: Sequence[str], column: str, alias: str)
 
     (key, value) pairs are made distinct with a shuffle on both, so a hot key
     is spread over many tasks; the count per key is then combined map-side.
-    A plain ``countDistinct`` would send all distinct values of a hot key to
-    one task.
     """
     pairs = df.select(*keys, column).distinct()
     return pairs.groupBy(*keys).agg(F.count(column).alias(alias))

@@ -53,12 +53,12 @@ def _copies(df: DataFrame, narrow: list[str]) -> DataFrame:
     Copies agree on every column, so they agree on the ``narrow`` columns
     too: a first, cheap aggregation over those columns finds the candidate
     groups, and only their rows are grouped on all columns. The wide rows of
-    the rest of the table are never shuffled. Grouping compares NULLs as
-    equal, which is what "identical" means here.
+    the rest of the table are never shuffled. The ``narrow`` columns are never NULL; in
+    all others, NULLs count as equal.
     """
     candidates = (df.groupBy(*narrow).agg(F.count(F.lit(1)).alias("_n"))
                   .where(F.col("_n") >= F.lit(2)).drop("_n"))
-    repeated = df.join(candidates, [df[c].eqNullSafe(candidates[c]) for c in narrow], "left_semi")
+    repeated = df.join(candidates, narrow, "left_semi")
     return (repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= F.lit(2)))
 

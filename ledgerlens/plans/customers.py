@@ -25,6 +25,13 @@ CUSTOMERS = "1000000, 1000001,1000002,1000002"
 TOP_N = 5
 
 
+# Display labels of the contact ranking.
+TOP_CONTACT_LABELS = {
+    "customer_id": "customer_id", "name": "name", "contact_id": "contact_id", "first_name": "first_name",
+    "last_name": "last_name", "order_count": "OrderCount", "contact_rank": "ContactRank",
+}
+
+
 def _of_customers(orders: DataFrame, customers: str | Iterable[int] | DataFrame | None) -> DataFrame:
     """Orders of the listed customers; a short list reaches the scan, a table of ids is joined."""
     if customers is None:

@@ -96,6 +96,16 @@ def _address_fields(prefix: str = "") -> list[Column]:
     ]
 
 
+def _addressed(t: Catalog, vendors: DataFrame) -> DataFrame:
+    """Vendors that have an address, with its columns and the six remit fields."""
+    with_contact = (t["vendor_ach_contacts"].select("vendor_id").distinct()
+                    .withColumn("_has_contact", F.lit(True)))
+    rows = (vendors.join(t["address"].withColumnRenamed("id", "vendor_id"), "vendor_id", "inner")
+            .join(with_contact, "vendor_id", "left"))
+    blanked = F.coalesce(text_equals("class_1id", "ACH"), F.lit(False)) & F.col("_has_contact").isNull()
+    return rows.select("*", *_named([F.when(~blanked, f) for f in _address_fields()]))
+
+
 def remit_address(t: Catalog) -> DataFrame:
     """Six remit fields per vendor from the vendor's own address.
 
@@ -103,14 +113,7 @@ def remit_address(t: Catalog) -> DataFrame:
     contact row, even one naming an unknown contact, keeps the vendor's own
     address.
     """
-    with_contact = (t["vendor_ach_contacts"].select("vendor_id").distinct()
-                    .withColumn("_has_contact", F.lit(True)))
-    rows = (t["vendor"].select("vendor_id", "class_1id")
-            .join(t["address"].withColumnRenamed("id", "vendor_id"), "vendor_id", "inner")
-            .join(with_contact, "vendor_id", "left"))
-    blanked = F.coalesce(text_equals("class_1id", "ACH"), F.lit(False)) & F.col("_has_contact").isNull()
-    fields = [F.when(~blanked, f) for f in _address_fields()]
-    return rows.select("vendor_id", *_named(fields))
+    return _addressed(t, t["vendor"].select("vendor_id", "class_1id")).select("vendor_id", *ADDRESS_FIELDS)
 
 
 def _named(fields: list[Column]) -> list[Column]:
@@ -223,14 +226,21 @@ EXTRACT_LABELS = {
 def vendor_payables_extract(t: Catalog, year: int = YEAR, bank_no: int = BANK_NO) -> DataFrame:
     """Discovery file rows: eligible vendors with cleared payments in the year.
 
-    Distinct rows, sorted by vendor id.
+    A vendor is eligible as in ``eligible_vendors``. Payments are read once and summed per vendor
+    and company, which answers both whether the chosen bank paid the vendor for its own
+    company and what was cleared in the year. Distinct rows, sorted by vendor id.
     """
-    names = t["address"].select(F.col("id").alias("vendor_id"), "name", "email_address")
-    rows = (eligible_vendors(t, bank_no)
-            .join(vendor_payment_totals(t, year), "vendor_id", "inner")
-            .join(remit_address(t), "vendor_id", "inner")
-            .join(names, "vendor_id", "inner")
-            .withColumn("current_vendor", F.lit("Y"))
+    from_bank = flag_not("void") & (F.col("bank_no") == F.lit(bank_no))
+    cleared = (F.col("cleared_bank") == F.lit("Y")) & in_year("check_date", year)
+    paid = (t["payments"].where(from_bank | cleared).groupBy("vendor_id", "company_no").agg(
+        F.bool_or(F.coalesce(from_bank, F.lit(False))).alias("from_bank"),
+        F.count(F.when(cleared, F.lit(1))).alias("payment_count"), F.sum(F.when(cleared, F.col("check_amount"))).alias("amount")))
+    vendors = t["vendor"].where(text_in("class_1id", SUPPORTED_METHODS)).select("vendor_id", "company_id", "class_1id")
+    eligible = (vendors.join(paid, "vendor_id").groupBy("vendor_id", "class_1id").agg(
+        F.bool_or(F.col("from_bank") & (F.col("company_no") == F.col("company_id"))).alias("eligible"),
+        F.sum("payment_count").alias("payment_count"), F.sum("amount").cast("decimal(29,4)").alias("amount"))
+        .where("eligible AND payment_count > 0"))
+    rows = (_addressed(t, eligible).withColumn("current_vendor", F.lit("Y"))
             .withColumn("payment_method", payment_method_label(F.col("class_1id"))))
     return rows.select(*EXTRACT_COLUMNS).distinct().orderBy("vendor_id")
 

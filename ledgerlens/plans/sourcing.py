@@ -118,10 +118,13 @@ SHEET_COLUMNS = ["item_id", "item_desc", "supplier_part_no", "product_type", "pr
                  "supplier_id", "delete_flag", "discontinued"]
 
 
+CLASS_COLUMNS = ["class_id2", "class_id3", "class_id4", "class_id5"]
+
+
 def _sheet_rows(t: Catalog, supplier_id: int | None, location_id: int | None, hub: int) -> DataFrame:
     items = (t["inv_mast"].where(flag_not("delete_flag"))
              .select("inv_mast_uid", "item_id", "item_desc", "product_type", "extended_desc",
-                     "default_sales_discount_group",
+                     "default_sales_discount_group", *CLASS_COLUMNS,
                      *[F.col(f"price{i}").cast("double").alias(f"price{i}") for i in range(1, 5)]))
     links = t["inventory_supplier"].select("inventory_supplier_uid", "inv_mast_uid", "supplier_id",
                                            "supplier_part_no")
@@ -158,10 +161,10 @@ def items_per_location_all_pairs(t: Catalog, hub: int = HUB) -> DataFrame:
     """The price sheets of every supplier and location pair, in one pass.
 
     The same rows as the one-pair sheet, for all pairs, with the location id
-    in front; filtering on ``supplier_id`` and ``location_id`` gives any one
+    in front and the item's classes at the end; filtering on ``supplier_id`` and ``location_id`` gives any one
     sheet.
     """
-    return _sheet_rows(t, None, None, hub).select("location_id", *SHEET_COLUMNS)
+    return _sheet_rows(t, None, None, hub).select("location_id", *SHEET_COLUMNS, *CLASS_COLUMNS)
 
 
 def _substitutes(t: Catalog, supplier_id: int | None, location_id: int) -> DataFrame:
@@ -177,6 +180,12 @@ def _substitutes(t: Catalog, supplier_id: int | None, location_id: int) -> DataF
 
 SUBSTITUTE_COLUMNS = ["primary_item_id", "sub_item_id", "sub_desc", "stockable", "inv_min", "inv_max"]
 
+# Display labels of the substitute report.
+SUBSTITUTE_LABELS = {
+    "primary_item_id": "Primary Item ID", "sub_item_id": "Sub Item ID", "sub_desc": "Sub Desc",
+    "stockable": "stockable", "inv_min": "MIN", "inv_max": "MAX",
+}
+
 
 def item_substitutes_report(t: Catalog, supplier_id: int = SUPPLIER_ID, location_id: int = HUB) -> DataFrame:
     """Substitutes and local stock limits of a supplier's primary-sourced items.

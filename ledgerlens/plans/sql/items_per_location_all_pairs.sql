@@ -9,7 +9,8 @@ WITH hub_status AS (
 SELECT x.location_id, i.item_id, i.item_desc, trim(coalesce(s.supplier_part_no, '')) AS supplier_part_no,
        i.product_type, CAST(i.price1 AS DOUBLE) AS price1, CAST(i.price2 AS DOUBLE) AS price2,
        CAST(i.price3 AS DOUBLE) AS price3, CAST(i.price4 AS DOUBLE) AS price4, i.extended_desc,
-       i.default_sales_discount_group, il.stockable, s.supplier_id, il.delete_flag, hs.discontinued
+       i.default_sales_discount_group, il.stockable, s.supplier_id, il.delete_flag, hs.discontinued,
+       i.class_id2, i.class_id3, i.class_id4, i.class_id5
 FROM inv_mast AS i
 JOIN inventory_supplier AS s ON s.inv_mast_uid = i.inv_mast_uid
 JOIN inventory_supplier_x_loc AS x ON x.inventory_supplier_uid = s.inventory_supplier_uid

@@ -134,9 +134,10 @@ def stale_items_with_used_substitutes(t: Catalog, since=SINCE, as_of=None) -> Da
 
     Such items can be retired in favour of the substitute the customers
     already buy. One row per stale item and used substitute (repeated links
-    count once).
+    count once). The usage per item is worked out once, for both sides of the link.
     """
-    usage = _item_usage(t, since, as_of)
+    shared_dir(t.spark)
+    usage = _item_usage(t, since, as_of).checkpoint(eager=True)
     stale = (usage.where(~F.col("used"))
              .select("inv_mast_uid", "item_id", F.to_date("latest_created").alias("latest_order")))
     used = usage.where(F.col("used")).select(F.col("inv_mast_uid").alias("sub_inv_mast_uid"),
@@ -208,18 +209,18 @@ def item_usage_by_year(t: Catalog) -> DataFrame:
 def order_line_value_by_month(t: Catalog) -> DataFrame:
     """Live lines, quantity and exact ordered value per month of entry.
 
-    The item test is a semi-join on the item uid (a broadcast of the live
-    item keys when they are small, a skew-split sort-merge join otherwise);
-    the monthly sums are combined in each task before the shuffle, and
-    decimal sums add up exactly in any order.
+    Lines are summed per item and month before they meet the items, so a hot item
+    is a row a month there. Decimal sums add up exactly in any order.
     """
     value = exact_product(F.col("qty_ordered"), F.col("unit_price"))
     items = live_items(t).select("inv_mast_uid")
-    lines = live_line_facts(t).join(items, "inv_mast_uid", "left_semi")
-    return lines.groupBy(F.trunc("date_created", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("qty_ordered").cast("decimal(29,4)").alias("qty_ordered"),
+    per_item = live_line_facts(t).groupBy("inv_mast_uid", F.trunc("date_created", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("qty_ordered").cast("decimal(29,4)").alias("qty_ordered"),
         F.sum(value).cast("decimal(38,8)").alias("value"))
+    return per_item.join(items, "inv_mast_uid", "left_semi").groupBy("month").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("qty_ordered").cast("decimal(29,4)").alias("qty_ordered"),
+        F.sum("value").cast("decimal(38,8)").alias("value"))
 
 
 def approx_distinct_customers_per_item(t: Catalog, rsd: float | None = None) -> DataFrame:
