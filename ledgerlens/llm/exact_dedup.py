@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import struct
 import tempfile
 from collections.abc import Iterator
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import read_table, unused
 
 BLANKS = r"[\x20\x09-\x0D]+"
-DIGEST_BYTES = 32
 _ENTRY = struct.Struct("<?qqi")
 
 
@@ -78,7 +77,7 @@ class Trie:
 
 def _common(edge: bytes, string: bytes, at: int) -> int:
     """Length of the common prefix of ``edge`` and ``string[at:]``, by bisection."""
-    low, high = 1, min(len(edge), len(string) - at)
+    low, high = 0, min(len(edge), len(string) - at)
     while low < high:
         half = (low + high + 1) // 2
         if string.startswith(edge[:half], at):
@@ -88,6 +87,58 @@ def _common(edge: bytes, string: bytes, at: int) -> int:
     return low
 
 
+def merged(entries: Iterator[tuple], memory_bytes: int) -> Iterator[tuple[bytes, int | None, int]]:
+    """Each string once, with its smallest id and the sum of its counts, in bounded memory.
+
+    A trie over ``memory_bytes`` writes its heaviest subtree to a temporary file. At the end each file is
+    merged in the same way, from where its strings begin to differ, so a subtree that is too large
+    itself goes to files by its own subtrees.
+    """
+    trie, files = Trie(), {}
+    try:
+        for string, owner, copies in entries:
+            trie.insert(string, owner, copies)
+            if trie.size > memory_bytes:
+                branch = trie.heaviest()
+                files.setdefault(branch, Spill()).write(trie.release(branch))
+        if trie.root[3]:
+            yield b"", trie.root[2], trie.root[3]
+        for branch in sorted({*trie.root[1], *files}):
+            if branch not in files:
+                yield from trie.release(branch)
+                continue
+            spill = files.pop(branch)
+            spill.write(trie.release(branch))
+            with spill.file:
+                for string, owner, copies in merged(spill.read(), memory_bytes):
+                    yield spill.common + string, owner, copies
+    finally:
+        for spill in files.values():
+            spill.file.close()
+
+
+class Spill:
+    """Entries in a temporary file, and the beginning that all their strings share."""
+
+    def __init__(self):
+        self.file, self.common = tempfile.TemporaryFile(), None
+
+    def write(self, entries: Iterator[tuple]) -> None:
+        for string, owner, copies in entries:
+            if self.common is None:
+                self.common = string
+            elif not string.startswith(self.common):
+                self.common = self.common[:_common(self.common, string, 0)]
+            self.file.write(_ENTRY.pack(owner is not None, owner or 0, copies, len(string)) + string)
+
+    def read(self) -> Iterator[tuple]:
+        """All entries, without the shared beginning."""
+        self.file.seek(0)
+        while head := self.file.read(_ENTRY.size):
+            known, owner, copies, size = _ENTRY.unpack(head)
+            yield self.file.read(size)[len(self.common):], owner if known else None, copies
+
+
 def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 memory_bytes: int = 64 << 20) -> DataFrame:
     """Find texts that are equal once each run of blanks is read as one space.
@@ -97,8 +148,8 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     hash, and the trie of each partition compares them byte for byte; its end
     nodes keep the smallest id and the number of rows. A trie over
     ``memory_bytes`` hands on its heaviest subtree: to the shuffle in the first
-    step, to a temporary file in the second, which is merged subtree by subtree
-    at the end. Rows then join their text's owner by length and hash.
+    step, to a temporary file in the second. Rows then join their text's owner
+    by length and hash.
 
     NULL text counts as empty. Rows that repeat the smallest id all stay, since
     they are one document. A NULL id never wins against another id. Returns all
@@ -108,79 +159,59 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
     body = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), BLANKS, " ")
     size, = unused(docs, "size")
-    rows = docs.select(F.unhex(F.sha2(body, 256)).alias("digest"), body.cast("binary").alias("body"),
-                       F.col(key).alias("owner"), F.lit(1).cast("long").alias("copies"))
-    shape = "digest binary, body binary, owner long, copies long"
-    distinct = rows.mapInArrow(lambda batches: _merge(batches, memory_bytes, False), shape)
-    owners = (distinct.repartition(F.length("body"), F.col("digest"))
-              .mapInArrow(lambda batches: _merge(batches, memory_bytes, True), "digest binary, size int, owner long, copies long")
-              .select(F.lower(F.hex("digest")).alias("text_sha256"), F.col("size").alias(size),
-                      F.col("owner").alias("keep_id"), F.col("copies").alias("group_size")))
+    rows = docs.select(body.cast("binary").alias("body"), F.col(key).alias("owner"), F.lit(1).cast("long").alias("copies"))
+    distinct = rows.mapInArrow(lambda batches: _combine(batches, memory_bytes), "body binary, owner long, copies long")
+    owners = (distinct.repartition(F.length("body"), F.xxhash64("body"))
+              .mapInArrow(lambda batches: _owners(merged(_entries(batches), memory_bytes)),
+                          "text_sha256 string, size int, owner long, copies long")
+              .select("text_sha256", F.col("size").alias(size), F.col("owner").alias("keep_id"), F.col("copies").alias("group_size")))
     marked = docs.withColumns({"text_sha256": F.sha2(body, 256), size: F.octet_length(body)})
     return (marked.join(owners, ["text_sha256", size], "left")
             .select(*docs.columns, "keep_id", "group_size",
                     F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
-def _merge(batches: Iterator[pa.RecordBatch], memory_bytes: int, final: bool) -> Iterator[pa.RecordBatch]:
-    """Merge equal texts of one task. Strings in the trie start with their digest,
-    which spreads them evenly over the top-level subtrees."""
-    trie, files = Trie(), {}
-    try:
-        for batch in batches:
-            for digest, body, owner, copies in zip(*(batch.column(k).to_pylist() for k in range(4))):
-                trie.insert(digest + body, owner, copies)
-                if trie.size > memory_bytes:
-                    branch = trie.heaviest()
-                    if final:
-                        _spill(files.setdefault(branch, tempfile.TemporaryFile()), trie.release(branch))
-                    else:
-                        yield from _texts(trie.release(branch))
-        for branch in sorted({*trie.root[1], *files}):
-            if branch in files:
-                for string, owner, copies in _spilled(files[branch]):
-                    trie.insert(string, owner, copies)
-            yield from (_owners if final else _texts)(trie.release(branch))
-    finally:
-        for file in files.values():
-            file.close()
-
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(batch.column(k).to_pylist() for k in range(3)))
 
-def _spill(file, entries) -> None:
-    file.seek(0, os.SEEK_END)
-    for string, owner, copies in entries:
-        file.write(_ENTRY.pack(owner is not None, owner or 0, copies, len(string)) + string)
 
-
-def _spilled(file):
-    file.seek(0)
-    while head := file.read(_ENTRY.size):
-        known, owner, copies, size = _ENTRY.unpack(head)
-        yield file.read(size), owner if known else None, copies
+def _combine(batches: Iterator[pa.RecordBatch], memory_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Equal texts of one task together; a text may leave more than once."""
+    trie = Trie()
+    for string, owner, copies in _entries(batches):
+        trie.insert(string, owner, copies)
+        if trie.size > memory_bytes:
+            yield from _texts(trie.release(trie.heaviest()))
+    if trie.root[3]:
+        yield from _texts([(b"", trie.root[2], trie.root[3])])
+    for branch in sorted(trie.root[1]):
+        yield from _texts(trie.release(branch))
 
 
 def _texts(entries) -> Iterator[pa.RecordBatch]:
     """Entries as batches of about 8 MB."""
     rows, size = [], 0
-    for string, owner, copies in entries:
-        rows.append((string[:DIGEST_BYTES], string[DIGEST_BYTES:], owner, copies))
-        size += len(string)
+    for entry in entries:
+        rows.append(entry)
+        size += len(entry[0])
         if size > 8 << 20:
-            yield _batch(rows, ("digest", "body", "owner", "copies"), (pa.binary(), pa.binary(), pa.int64(), pa.int64()))
+            yield _batch(rows, ("body", "owner", "copies"), (pa.binary(), pa.int64(), pa.int64()))
             rows, size = [], 0
     if rows:
-        yield _batch(rows, ("digest", "body", "owner", "copies"), (pa.binary(), pa.binary(), pa.int64(), pa.int64()))
+        yield _batch(rows, ("body", "owner", "copies"), (pa.binary(), pa.int64(), pa.int64()))
 
 
-def _owners(entries) -> Iterator[pa.RecordBatch]:
+def _owners(entries, together: int = 20_000) -> Iterator[pa.RecordBatch]:
     rows = []
+    names, kinds = ("text_sha256", "size", "owner", "copies"), (pa.string(), pa.int32(), pa.int64(), pa.int64())
     for string, owner, copies in entries:
-        rows.append((string[:DIGEST_BYTES], len(string) - DIGEST_BYTES, owner, copies))
-    pairs = {row[:2] for row in rows}
-    if len(pairs) < len(rows):
-        raise ValueError("two different texts share length and SHA-256")
+        rows.append((hashlib.sha256(string).hexdigest(), len(string), owner, copies))
+        if len(rows) == together:
+            yield _batch(rows, names, kinds)
+            rows = []
     if rows:
-        yield _batch(rows, ("digest", "size", "owner", "copies"), (pa.binary(), pa.int32(), pa.int64(), pa.int64()))
+        yield _batch(rows, names, kinds)
 
 
 def _batch(rows, names, kinds) -> pa.RecordBatch:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import cut, read_table
 from ledgerlens.session import run_id, shared_dir
 
+# Letters of a record that a dictionary can learn from; more would not fit into one.
+SAMPLE_LETTERS = 32 << 10
 SKIPPABLE_FRAME = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -59,7 +61,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """
     ids = [row[0] for row in pages.select(key).where(F.col(key).isNotNull())
            .orderBy(F.xxhash64(key), key).limit(sample).collect()]
-    chosen = pages.where(F.col(key).isin(ids) & F.col(payload).isNotNull()).select(payload).limit(sample).collect()
+    chosen = pages.where(F.col(key).isin(ids) & F.col(payload).isNotNull()).select(F.substring(payload, 1, SAMPLE_LETTERS)).limit(sample).collect()
     dictionary = train_dictionary(sorted(row[0].encode() for row in chosen))
     written_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = (mark_revisits(pages.select(key, url, payload), key, payload, min_bytes)
@@ -117,7 +119,7 @@ def read_archives(archives: DataFrame, path: str = "path", with_payload: bool =
     """
     shape = ("record_id string, url string, record_type string, refers_to string, payload_bytes long, "
              "payload_digest string" + (", payload binary" if with_payload else ""))
-    # One archive per task at most keeps a slow one from holding up others.
+    # Dealt out over as many tasks, so that a slow archive holds up few others.
     listed = archives.select(path).repartition(max(archives.count(), 1), path)
     return listed.mapInArrow(lambda batches: _read(batches, with_payload), shape)
 
