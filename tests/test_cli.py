@@ -38,3 +38,14 @@ def test_sql_runs_over_the_tables_as_views(spark, sf001, scratch):
     want = sorted(tuple(r) for r in Catalog(spark, sf001)["payments"].where("cleared_bank = 'Y'")
                   .groupBy("vendor_id").count().collect())
     assert got == want
+
+
+def test_a_report_runs_over_a_view_of_the_callers_own(spark, sf001, scratch):
+    t, out = Catalog(spark, sf001), f"{scratch}/view"
+    t["oe_hdr"].where("customer_id = 1000000").createOrReplaceTempView("one_customer")
+    assert cli.main(["run", "top_contacts_all_customers", "--data", sf001, "--out", out, "--format", "csv",
+                     "--from", "oe_hdr=one_customer", "--param", "as_of=2026-7-1"]) == 0
+    got = spark.read.option("header", True).csv(out)
+    assert got.columns == ["customer_id", "name", "contact_id", "first_name", "last_name", "OrderCount", "ContactRank"]
+    want = customers.top_contacts(t, [1000000], "2026-07-01").collect()
+    assert sorted(int(r.contact_id) for r in got.collect()) == sorted(r.contact_id for r in want) and want

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from helpers import job_for
+from ledgerlens.plans import payables
 from ledgerlens.plans.reference import reference_sql_names
 
 BATCH = [n for n in reference_sql_names() if not n.startswith(("stream_", "ingest_"))]
@@ -67,3 +68,19 @@ def test_lines_meet_the_item_costs_already_summed_per_item_and_price(spark, sf00
     plan = physical_plan(job_for("items_sold_below_cost")(spark, sf0001))
     assert "partial_count(1)" in plan, plan
     assert re.search(r"keys=\[inv_mast_uid(#\d+L?)?, unit_price(#\d+)?\]", plan), plan
+
+
+@pytest.mark.parametrize("name", ["stock_value_by_location", "stock_below_minimum", "stock_above_maximum"])
+def test_first_matches_are_not_sorted_for(spark, sf0001, name):
+    assert "SortAggregate" not in physical_plan(job_for(name)(spark, sf0001))
+
+
+def test_the_payables_extract_reads_payments_and_vendors_once(spark, sf0001):
+    plan = physical_plan(payables.vendor_payables_extract(payables.Catalog(spark, sf0001)))
+    scans = re.findall(r"FileScan parquet.*?/(\w+)\.parquet\]", plan)
+    assert sorted(scans) == ["address", "payments", "vendor", "vendor_ach_contacts"], plan
+
+
+def test_lines_are_summed_per_item_and_month_before_they_meet_the_items(spark, sf0001):
+    plan = physical_plan(job_for("order_line_value_by_month")(spark, sf0001))
+    assert re.search(r"partial_count\(1\)", plan) and "keys=[inv_mast_uid" in plan, plan
