@@ -110,18 +110,21 @@ def misplaced_price_points(t: Catalog, times: int = 10, min_lines: int = 10) ->
     lines at each price, so an item on very many lines moves only its different prices.
     """
     items = live_items(t).select("inv_mast_uid", "item_id")
-    lines = (live_line_facts(t).where(F.col("unit_price") > 0).dropDuplicates(["order_no", "line_no"])
+    lines = (live_line_facts(t).where(F.col("unit_price") > 0)
              .select("order_no", "line_no", "customer_id", "inv_mast_uid", "unit_price"))
-    prices = lines.groupBy("inv_mast_uid", "unit_price").agg(F.count("*").alias("lines"))
-    rising = Window.partitionBy("inv_mast_uid").orderBy("unit_price")
-    placed = prices.withColumn("upto", F.sum("lines").over(rising)).withColumn("total", F.sum("lines").over(Window.partitionBy("inv_mast_uid")))
+    once = top_n_per_group(lines, ["order_no", "line_no"], [F.asc("inv_mast_uid"), F.asc("unit_price")], 1)
+    prices = once.groupBy("inv_mast_uid", "unit_price").agg(F.count("*").alias("lines"))
+    item = Window.partitionBy("inv_mast_uid")
+    placed = (prices.withColumn("upto", F.sum("lines").over(item.orderBy("unit_price")))
+              .withColumn("total", F.sum("lines").over(item)).where(F.col("total") >= min_lines))
     # The two middle lines, which are the same one if their number is odd.
-    middle = lambda place: F.min(F.when(F.col("upto") >= F.expr(place), F.col("unit_price")))
-    usual = (placed.where(F.col("total") >= min_lines).groupBy("inv_mast_uid")
-             .agg(middle("(total + 1) DIV 2").alias("low"), middle("total DIV 2 + 1").alias("high"))
-             .select("inv_mast_uid", F.expr("CAST((low + high) * 0.5 AS decimal(20,5))").alias("usual_price")))
+    middle = lambda place: F.min(F.when(F.col("upto") >= F.expr(place), F.col("unit_price"))).over(item)
+    usual = (placed.withColumn("low", middle("(total + 1) DIV 2")).withColumn("high", middle("total DIV 2 + 1"))
+             .select("inv_mast_uid", "unit_price", F.expr("CAST((low + high) * 0.5 AS decimal(20,5))").alias("usual_price")))
     odd = (F.col("unit_price") >= F.col("usual_price") * times) | (F.col("unit_price") * times <= F.col("usual_price"))
-    return (lines.join(usual, "inv_mast_uid").where(odd).join(items, "inv_mast_uid")
+    # Lines meet the odd prices only, on item and price, so that an item on very many lines is spread over tasks.
+    found = lines.join(usual.where(odd).hint("shuffle_hash"), ["inv_mast_uid", "unit_price"])
+    return (found.dropDuplicates(["order_no", "line_no"]).join(items, "inv_mast_uid")
             .select("order_no", "line_no", "customer_id", "inv_mast_uid", "item_id", "unit_price", "usual_price"))
 
 

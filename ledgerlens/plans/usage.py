@@ -40,7 +40,8 @@ def live_line_facts(t: Catalog) -> DataFrame:
     """Order lines joined to their header, with the five order and line tests.
 
     The item test is left to the caller, which applies it after aggregating
-    where it can. Repeated input lines stay repeated.
+    where it can. Repeated input lines stay repeated. Only the headers, one row
+    an order, are held in memory by the join; the lines aren't sorted for it.
     """
     lines = (t["oe_line"]
              .where(flag_not("cancel_flag") & flag_not("delete_flag") & flag_not("disposition", "C"))
@@ -49,7 +50,7 @@ def live_line_facts(t: Catalog) -> DataFrame:
                .where(flag_not("delete_flag") & flag_not("cancel_flag"))
                .select("order_no", "customer_id", "contact_id", "order_date", "date_created",
                        "projected_order"))
-    return lines.join(headers, "order_no", "inner")
+    return lines.join(headers.hint("shuffle_hash"), "order_no", "inner")
 
 
 def live_order_lines(t: Catalog) -> DataFrame:

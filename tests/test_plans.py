@@ -7,7 +7,7 @@ import re
 import pytest
 
 from helpers import job_for
-from ledgerlens.plans import payables
+from ledgerlens.plans import payables, products
 from ledgerlens.plans.reference import reference_sql_names
 
 BATCH = [n for n in reference_sql_names() if not n.startswith(("stream_", "ingest_"))]
@@ -84,3 +84,18 @@ def test_the_payables_extract_reads_payments_and_vendors_once(spark, sf0001):
 def test_lines_are_summed_per_item_and_month_before_they_meet_the_items(spark, sf0001):
     plan = physical_plan(job_for("order_line_value_by_month")(spark, sf0001))
     assert re.search(r"partial_count\(1\)", plan) and "keys=[inv_mast_uid" in plan, plan
+
+
+@pytest.fixture
+def whole_plan(spark, monkeypatch):
+    """Plan of a job as for tables too large to broadcast, with the steps before its checkpoints."""
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df, eager=True: df)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield lambda job, root: re.sub(r"#\d+L?", "", physical_plan(job(spark, root)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_meet_odd_prices_by_item_and_price(whole_plan, sf0001):
+    plan = whole_plan(products.run_misplaced_price_points, sf0001)
+    assert "ShuffledHashJoin [inv_mast_uid, unit_price]" in plan, plan
