@@ -7,7 +7,7 @@ import re
 import pytest
 
 from helpers import job_for
-from ledgerlens.plans import payables, products
+from ledgerlens.plans import payables, products, usage
 from ledgerlens.plans.reference import reference_sql_names
 
 BATCH = [n for n in reference_sql_names() if not n.startswith(("stream_", "ingest_"))]
@@ -99,3 +99,9 @@ def whole_plan(spark, monkeypatch):
 def test_lines_meet_odd_prices_by_item_and_price(whole_plan, sf0001):
     plan = whole_plan(products.run_misplaced_price_points, sf0001)
     assert "ShuffledHashJoin [inv_mast_uid, unit_price]" in plan, plan
+
+
+@pytest.mark.parametrize("job", [usage.run_item_usage_by_year])
+def test_lines_are_not_sorted_to_meet_their_headers(whole_plan, sf0001, job):
+    plan = whole_plan(job, sf0001)
+    assert "ShuffledHashJoin [order_no]" in plan and "SortMergeJoin [order_no]" not in plan, plan
