@@ -12,6 +12,9 @@ from ledgerlens.plans.usage import live_items, live_line_facts
 from ledgerlens.session import shared_dir
 from ledgerlens.sources.catalog import Catalog
 
+# Pairs of items that one task forms and counts in memory.
+PAIRS_PER_TASK = 1_000_000
+
 
 def item_merge_plan(t: Catalog) -> DataFrame:
     """Items that stand for the same product, and the one of each group to keep.
@@ -79,14 +82,17 @@ def items_ordered_together(t: Catalog, as_of=None, n: int = 5, least: int = 5) -
 
     Lift says how much more often two items share an order than if customers chose them
     independently. Pairs need ``least`` common orders, so items with fewer orders are left out
-    before pairs are formed, and each pair is counted once for both of its items.
+    before pairs are formed, and each pair is counted once for both of its items. Orders are dealt
+    to as many tasks as their pairs need, since most pairs of a task differ and stay in its memory.
     """
     shared_dir(t.spark)
     baskets = (live_line_facts(t).join(live_items(t), "inv_mast_uid", "left_semi")
                .select("order_no", "inv_mast_uid").distinct().checkpoint(eager=True))
     orders = baskets.select("order_no").distinct().count()
     sizes = baskets.groupBy("inv_mast_uid").agg(F.count("*").alias("orders")).where(F.col("orders") >= least)
-    usual = baskets.join(sizes, "inv_mast_uid", "left_semi")
+    usual = baskets.join(sizes.hint("shuffle_hash"), "inv_mast_uid", "left_semi").checkpoint(eager=True)
+    formed = usual.groupBy("order_no").agg(F.count("*").alias("n")).agg(F.sum(F.expr("n * (n - 1) DIV 2"))).first()[0] or 0
+    usual = usual.repartition(formed // PAIRS_PER_TASK + 1, "order_no")
     pairs = (usual.join(usual.withColumnRenamed("inv_mast_uid", "other_uid"), "order_no").where("inv_mast_uid < other_uid")
              .groupBy("inv_mast_uid", "other_uid").agg(F.count("*").alias("orders_together")).where(F.col("orders_together") >= least))
     shared_dir(t.spark)

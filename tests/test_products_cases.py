@@ -79,6 +79,17 @@ def test_partners_are_ranked_by_how_typical_they_are(spark):
                    (4, 1, 3, 5, 20 / 6), (4, 2, 1, 5, 2.5), (4, 3, 2, 5, 1.0)]
 
 
+def test_orders_are_dealt_to_as_many_tasks_as_their_pairs_need(spark, monkeypatch):
+    frame, dealt = type(spark.range(0)), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, *by: dealt.append(by) or repartition(df, *by))
+    monkeypatch.setattr(products, "PAIRS_PER_TASK", 4, raising=False)
+    t = catalog(spark, inv_mast=[live_item(k) for k in (1, 2, 3)], oe_hdr=[live_header(k, "2026-05-01") for k in range(6)],
+                oe_line=[live_line(k, uid, uid) for k in range(6) for uid in (1, 2, 3)])
+    assert products.items_ordered_together(t, "2027-01-01").count() == 6
+    assert dealt == [(5, "order_no")]  # 6 orders of 3 pairs
+
+
 def test_misplaced_points_are_found_on_both_sides_of_the_median(spark):
     prices = [2, 2, 2, 2, 3, 4, 4, 4, 35, "0.35", 0, None, -1]
     lines = [live_line(1, 1, k, unit_price=price if price is None else money(price)) for k, price in enumerate(prices)]
