@@ -101,7 +101,7 @@ def test_lines_meet_odd_prices_by_item_and_price(whole_plan, sf0001):
     assert "ShuffledHashJoin [inv_mast_uid, unit_price]" in plan, plan
 
 
-@pytest.mark.parametrize("job", [usage.run_item_usage_by_year])
+@pytest.mark.parametrize("job", [usage.run_item_usage_by_year, usage.run_order_line_value_by_month])
 def test_lines_are_not_sorted_to_meet_their_headers(whole_plan, sf0001, job):
     plan = whole_plan(job, sf0001)
     assert "ShuffledHashJoin [order_no]" in plan and "SortMergeJoin [order_no]" not in plan, plan
