@@ -54,7 +54,7 @@ def _sourcing(t: Catalog, supplier_id: int | None = None, location_id: int | Non
         stock = stock.where(F.col("location_id") == F.lit(location_id))
     return (items.join(links, "inv_mast_uid", "inner")
             .join(places, "inventory_supplier_uid", "inner")
-            .join(stock, ["inv_mast_uid", "location_id"], "inner"))
+            .join(stock.hint("shuffle_hash"), ["inv_mast_uid", "location_id"], "inner"))
 
 
 def primary_sourcing(t: Catalog) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from helpers import job_for
-from ledgerlens.plans import payables, products, usage
+from ledgerlens.plans import payables, products, sourcing, usage
 from ledgerlens.plans.reference import reference_sql_names
 
 BATCH = [n for n in reference_sql_names() if not n.startswith(("stream_", "ingest_"))]
@@ -105,3 +105,8 @@ def test_lines_meet_odd_prices_by_item_and_price(whole_plan, sf0001):
 def test_lines_are_not_sorted_to_meet_their_headers(whole_plan, sf0001, job):
     plan = whole_plan(job, sf0001)
     assert "ShuffledHashJoin [order_no]" in plan and "SortMergeJoin [order_no]" not in plan, plan
+
+
+def test_sourcing_rows_are_not_sorted_to_meet_their_stock(whole_plan, sf0001):
+    plan = whole_plan(sourcing.run_discount_groups_all_items, sf0001)
+    assert "ShuffledHashJoin [inv_mast_uid, location_id]" in plan, plan
