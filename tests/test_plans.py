@@ -7,7 +7,7 @@ import re
 import pytest
 
 from helpers import job_for
-from ledgerlens.plans import payables, products, sourcing, usage
+from ledgerlens.plans import payables, planning, products, sourcing, usage
 from ledgerlens.plans.reference import reference_sql_names
 
 BATCH = [n for n in reference_sql_names() if not n.startswith(("stream_", "ingest_"))]
@@ -101,7 +101,8 @@ def test_lines_meet_odd_prices_by_item_and_price(whole_plan, sf0001):
     assert "ShuffledHashJoin [inv_mast_uid, unit_price]" in plan, plan
 
 
-@pytest.mark.parametrize("job", [usage.run_item_usage_by_year, usage.run_order_line_value_by_month])
+@pytest.mark.parametrize("job", [usage.run_item_usage_by_year, usage.run_order_line_value_by_month,
+                                 planning.run_item_demand_forecast])
 def test_lines_are_not_sorted_to_meet_their_headers(whole_plan, sf0001, job):
     plan = whole_plan(job, sf0001)
     assert "ShuffledHashJoin [order_no]" in plan and "SortMergeJoin [order_no]" not in plan, plan
