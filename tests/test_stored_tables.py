@@ -30,7 +30,7 @@ def test_lines_join_headers_without_a_shuffle(spark, sf001, database):
     try:
         assert "Exchange" in _plan(usage.live_line_facts(files))
         plan = _plan(usage.live_line_facts(stored))
-        assert "SortMergeJoin" in plan and "Exchange" not in plan, plan
+        assert "ShuffledHashJoin" in plan and "Exchange" not in plan, plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert usage.live_line_facts(stored).exceptAll(usage.live_line_facts(files)).count() == 0
