@@ -17,9 +17,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     NULL text goes too. Rows without a key, repeated rows and all other columns stay as they are.
     """
+    # The other columns travel in a struct, where none can clash with the prediction's; the text is by far the largest.
+    others = [name for name in docs.columns if name.lower() != "text"]
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), "text")
     # A text that is dropped scores 0, with or without known languages.
-    found = language_id.identify(docs.select(F.struct(*docs.columns).alias("row"), F.col("text")), language_id.train(docs), reject=True)
-    return found.where("score > 0").select("row.*")
+    found = language_id.identify(rows, language_id.train(docs), reject=True)
+    return found.where("score > 0").select(*[F.col("row")[name].alias(name) if name in others else F.col("text").alias(name)
+                                             for name in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

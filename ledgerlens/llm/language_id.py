@@ -148,21 +148,22 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", reject:
 
     Whole texts are read. NULL text and text without a letter give ``und`` and 0, and with
     ``reject`` so does a text that fits none of the languages.
-    Existing columns of these names are replaced.
+    Existing columns of these names are replaced. A text is sent to Python once, with a flag for its letters.
     """
     docs = docs.drop("lang_pred", "score")
-    columns = docs.withColumn(*unused(docs, "letters"), F.when(F.col(text).rlike(_LETTER), F.col(text)))
+    columns = docs.withColumn(*unused(docs, "letters"), F.col(text).rlike(_LETTER))
     shape = docs.schema.add("lang_pred", "string").add("score", "double")
-    return columns.mapInArrow(lambda batches: _identify(batches, model, reject), shape)
+    place = [name.lower() for name in docs.columns].index(text.lower())
+    return columns.mapInArrow(lambda batches: _identify(batches, model, reject, place), shape)
 
 
-def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, reject: bool, together: int = 128) -> Iterator[pa.RecordBatch]:
+def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, reject: bool, place: int,
+              together: int = 128) -> Iterator[pa.RecordBatch]:
     slots = len(model.weights)
     for batch in batches:
-        texts = batch.column(batch.num_columns - 1)
         found, sure = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows)
-        known = texts.is_valid().to_numpy(zero_copy_only=False).copy()
-        data = text_bytes(texts)
+        known = batch.column(batch.num_columns - 1).fill_null(False).to_numpy(zero_copy_only=False).copy()
+        data = text_bytes(batch.column(place))
         for start in range(0, len(data), together):
             part = slice(start, start + together)
             scores = model.scores(np.stack([presence(d, slots) for d in data[part]]))

@@ -41,3 +41,15 @@ def test_stages_give_nothing_for_nothing(spark, scratch):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_texts_are_sent_to_python_once_and_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "some words of a text", None, 0.5)],
+                                 "doc_id long, text string, lang string, score double")
+    found = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert found.schema == docs.schema and found.collect() == docs.collect()
+    step = found._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "MapInArrow":
+        step = step.children().head()
+    # The text and the label.
+    assert step.children().head().schema().catalogString().count("string") == 2
