@@ -122,6 +122,7 @@ CLASS_COLUMNS = ["class_id2", "class_id3", "class_id4", "class_id5"]
 
 
 def _sheet_rows(t: Catalog, supplier_id: int | None, location_id: int | None, hub: int) -> DataFrame:
+    """Rows of price sheets. Narrow stock rows are hashed, so that the wide rows needn't be sorted to meet them."""
     items = (t["inv_mast"].where(flag_not("delete_flag"))
              .select("inv_mast_uid", "item_id", "item_desc", "product_type", "extended_desc",
                      "default_sales_discount_group", *CLASS_COLUMNS,
@@ -139,8 +140,8 @@ def _sheet_rows(t: Catalog, supplier_id: int | None, location_id: int | None, hu
     hub_status = hub_item_status(t, hub).select("inv_mast_uid", "discontinued")
     return (items.join(links, "inv_mast_uid", "inner")
             .join(places, "inventory_supplier_uid", "inner")
-            .join(stock, ["inv_mast_uid", "location_id"], "left")
-            .join(hub_status, "inv_mast_uid", "left")
+            .join(stock.hint("shuffle_hash"), ["inv_mast_uid", "location_id"], "left")
+            .join(hub_status.hint("shuffle_hash"), "inv_mast_uid", "left")
             .withColumn("supplier_part_no", F.trim(F.coalesce(F.col("supplier_part_no"), F.lit("")))))
 
 

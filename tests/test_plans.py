@@ -111,3 +111,9 @@ def test_lines_are_not_sorted_to_meet_their_headers(whole_plan, sf0001, job):
 def test_sourcing_rows_are_not_sorted_to_meet_their_stock(whole_plan, sf0001):
     plan = whole_plan(sourcing.run_discount_groups_all_items, sf0001)
     assert "ShuffledHashJoin [inv_mast_uid, location_id]" in plan, plan
+
+
+def test_price_sheets_are_not_sorted_to_meet_their_stock(whole_plan, sf0001):
+    plan = whole_plan(sourcing.run_items_per_location_all_pairs, sf0001)
+    assert "ShuffledHashJoin [inv_mast_uid, location_id]" in plan, plan
+    assert "SortMergeJoin [inv_mast_uid, location_id]" not in plan, plan
