@@ -80,11 +80,11 @@ def test_tasks_check_the_files_of_a_large_folder(spark, scratch):
 
 def test_footers_are_checked_where_only_spark_knows_the_files(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/plain")
-    files = [re.sub("^file:", "viewfs:", path) for path, _, _ in storage.data_files(spark, f"{scratch}/plain")]
+    files = [re.sub("^file:/+", "viewfs:///", path) for path, _, _ in storage.data_files(spark, f"{scratch}/plain")]
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("fs.viewfs.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystem")
-    conf.set("fs.viewfs.mounttable.default.link./tmp", "file:///tmp")
-    files = [path.replace("viewfs:/", "viewfs:///") if path.startswith("viewfs:/t") else path for path in files]
+    top = scratch.split("/")[1]
+    conf.set(f"fs.viewfs.mounttable.default.link./{top}", f"file:///{top}")
     faulty = storage.files_lacking(spark, files, ["id", "name"])
     assert sorted(missing for _, missing in faulty) == [["name"]] * len(files)
     assert storage.files_lacking(spark, files, ["id"]) == []
