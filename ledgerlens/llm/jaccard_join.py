@@ -265,7 +265,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     links = (rows.join(_in_blocks(members.join(parts, "group"), "id", "group"), "id")
              .select(*block, "id", "text").repartition(*block).sortWithinPartitions(*block, "id")
              .mapInArrow(lambda batches: _verify(batches, size, percent), "src long, dst long"))
-    found = connected_components(links)
+    found = connected_components(cut(links))
 
     firsts = sets.select(*same, F.col("id").alias("first"))
     return (described.join(firsts, same, "left").join(found, F.col("first") == F.col("node"), "left")

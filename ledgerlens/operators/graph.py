@@ -75,10 +75,24 @@ def nearest_targets(edges: DataFrame, targets: DataFrame, src: str, dst: str, ke
     return reduce(DataFrame.unionByName, levels, frontier.withColumn("hops", F.lit(0)))
 
 
+def thin_out(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Fewer edges with the same components, as columns ``low`` and ``node``.
+
+    Each node keeps one edge to a smaller node, its smallest neighbour, and hands
+    the other smaller neighbours on to that one. A group in which many nodes are linked
+    with many others shrinks to little more than an edge a node. Every node
+    that is the lowest one of an edge also comes with itself, so each is in ``node``.
+    """
+    pairs = _cut(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+                 .select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).distinct())
+    lowest = pairs.groupBy("b").agg(F.min("a").alias("low"))
+    return pairs.join(lowest, "b").select("low", F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node on an edge with the smallest node of its component.
 
-    Edges are taken as undirected. Each round first gives every node the
+    Edges are taken as undirected and thinned out first. Each round gives every node the
     smallest label among itself and its neighbours, then lets it jump to its
     label's label (pointer jumping), which halves the remaining distance to
     the component minimum; a chain of length d settles in about log2(d)
@@ -86,12 +100,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     same component, so at the fixed point every node carries the component's
     smallest node. Returns columns ``node`` and ``component``.
     """
-    pairs = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-             .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
-    links = _cut(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                 .where(F.col("a") != F.col("b")).distinct())
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
-    labels = _cut(nodes.distinct().withColumn("component", F.col("node")))
+    stars = _cut(thin_out(edges, src, dst))
+    apart = stars.where(F.col("low") < F.col("node"))
+    links = _cut(apart.select(F.col("low").alias("a"), F.col("node").alias("b"))
+                 .unionByName(apart.select(F.col("node").alias("a"), F.col("low").alias("b"))))
+    labels = _cut(stars.groupBy("node").agg(F.min("low").alias("component")))
     total = _label_sum(labels)
     while True:
         offered = (links.join(labels, links.a == labels.node)

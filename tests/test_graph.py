@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import deque
 
+from ledgerlens.operators.graph import connected_components, thin_out
 from ledgerlens.plans import substitutes
 
 from builders import catalog
@@ -102,3 +103,15 @@ def test_groups_of_a_long_shuffled_chain(spark):
     got = {r.inv_mast_uid: (r.group_id, r.group_size)
            for r in substitutes.substitute_groups(catalog(spark, inv_sub=links)).collect()}
     assert got == _components(_live_edges(links))
+
+
+def test_dense_groups_are_thinned_out_before_their_components_are_found(spark):
+    # Ten nodes linked with each of two hundred others, a chain and a node linked with itself.
+    edges = ([(first, other) for first in range(10) for other in range(10, 210)]
+             + [(k + 1, k) for k in range(300, 320)] + [(400, 400)])
+    table = spark.createDataFrame(edges, "src long, dst long")
+    thin = [(row.low, row.node) for row in thin_out(table).collect()]
+    assert len(thin) < 300
+    expected = {node: lowest for node, (lowest, _) in _components(edges).items()}
+    assert {node: lowest for node, (lowest, _) in _components(thin).items()} == expected
+    assert {row.node: row.component for row in connected_components(table).collect()} == expected
