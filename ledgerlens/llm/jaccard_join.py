@@ -100,11 +100,18 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                                pa.array(sketches, pa.binary())], names=["id", "items", "digest", "check", "sketch"])
 
 
-def _keyed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """A row per set and join key. Texts with the same set, of which there may be very many, leave a task once."""
+def _keyed(batches: Iterator[pa.RecordBatch], size: int, percent: int, most: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """A row per set and join key. Texts with the same set, of which there may be very many, leave a task once.
+
+    A text has hundreds of keys, so they leave in batches of little over ``most``, however many texts come at once.
+    """
     words, bands, seen = Words(fold_case=True), Bands(percent), set()
+    keys, owners, waiting = [], [], 0
+
+    def rows():
+        return pa.record_batch([pa.array(np.concatenate(column).view(np.int64)) for column in (keys, owners)], names=["key", "digest"])
+
     for batch in batches:
-        keys, owners = [], []
         for data in text_bytes(batch.column(1)):
             items = np.unique(shingles(words.words(data), size))
             digest = int(mix(items).sum())
@@ -112,8 +119,12 @@ def _keyed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterat
                 seen.add(digest)
                 keys.append(join_keys(items, bands))
                 owners.append(np.full(len(keys[-1]), digest, dtype=np.uint64))
-        if keys:
-            yield pa.record_batch([pa.array(np.concatenate(column).view(np.int64)) for column in (keys, owners)], names=["key", "digest"])
+                waiting += len(keys[-1])
+            if waiting > most:
+                yield rows()
+                keys, owners, waiting = [], [], 0
+    if keys:
+        yield rows()
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: int) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import (exact_dedup, host_rules, jaccard_join, language_id, mixing, packing, pseudonyms, secrets,
@@ -396,6 +397,15 @@ def test_operators_give_nothing_for_nothing_and_keep_other_columns(spark, empty,
         assert [tuple(r) for r in result.select(*names).collect()] == [tuple(names)] * 4
 
 
+def test_join_keys_leave_in_small_batches():
+    texts = [" ".join(f"w{row}x{k}" for k in range(300)) for row in range(40)]
+    batch = pa.record_batch([pa.array(range(40)), pa.array(texts)], names=["id", "text"])
+    whole, small = (list(jaccard_join._keyed(iter([batch, batch]), 5, 80, most=most)) for most in (10**9, 1000))
+    one = whole[0].num_rows // 40
+    assert len(whole) == 1 and max(part.num_rows for part in small) <= 1000 + 2 * one
+    assert pa.Table.from_batches(small).equals(pa.Table.from_batches(whole))
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a.example/x y", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b.example", None), (9, "u", ""),
              (5, "u", "line\r\n\r\nWARC/1.1\r\n"), (7, "u", "z" * 300_000)]
