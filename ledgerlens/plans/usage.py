@@ -53,6 +53,19 @@ def live_line_facts(t: Catalog) -> DataFrame:
     return lines.join(headers.hint("shuffle_hash"), "order_no", "inner")
 
 
+def live_item_line_facts(t: Catalog, parts: int = 4) -> DataFrame:
+    """Live line facts of undeleted items, with the lines of an item side by side.
+
+    Sums per item need room for the few items of a task only, not for nearly all
+    items. Each item's lines are dealt to ``parts`` places by order, so that a hot
+    item doesn't fill one task. The join holds the keys of items and sorts no lines.
+    """
+    part = F.pmod("order_no", F.lit(parts)).cast("int").alias("part")
+    items = live_items(t).select("inv_mast_uid", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    return (live_line_facts(t).select("*", part)
+            .join(items.hint("shuffle_hash"), ["inv_mast_uid", "part"], "left_semi").drop("part"))
+
+
 def live_order_lines(t: Catalog) -> DataFrame:
     """Every live order line with its item id and order dates."""
     items = live_items(t).select("inv_mast_uid", "item_id")
@@ -210,18 +223,14 @@ def item_usage_by_year(t: Catalog) -> DataFrame:
 def order_line_value_by_month(t: Catalog) -> DataFrame:
     """Live lines, quantity and exact ordered value per month of entry.
 
-    Lines are summed per item and month before they meet the items, so a hot item
-    is a row a month there. Decimal sums add up exactly in any order.
+    Lines are summed by month alone once their items are known to be live, so a task
+    keeps one row a month. Decimal sums add up exactly in any order.
     """
     value = exact_product(F.col("qty_ordered"), F.col("unit_price"))
-    items = live_items(t).select("inv_mast_uid")
-    per_item = live_line_facts(t).groupBy("inv_mast_uid", F.trunc("date_created", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("qty_ordered").cast("decimal(29,4)").alias("qty_ordered"),
-        F.sum(value).cast("decimal(38,8)").alias("value"))
-    return per_item.join(items, "inv_mast_uid", "left_semi").groupBy("month").agg(
-        F.sum("lines").alias("lines"),
+    return live_item_line_facts(t).groupBy(F.trunc("date_created", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
         F.sum("qty_ordered").cast("decimal(29,4)").alias("qty_ordered"),
-        F.sum("value").cast("decimal(38,8)").alias("value"))
+        F.sum(value).cast("decimal(38,8)").alias("value"))
 
 
 def approx_distinct_customers_per_item(t: Catalog, rsd: float | None = None) -> DataFrame:

@@ -82,8 +82,10 @@ def test_the_payables_extract_reads_payments_and_vendors_once(spark, sf0001):
 
 
 def test_lines_are_summed_per_item_and_month_before_they_meet_the_items(spark, sf0001):
-    plan = physical_plan(job_for("order_line_value_by_month")(spark, sf0001))
-    assert re.search(r"partial_count\(1\)", plan) and "keys=[inv_mast_uid" in plan, plan
+    """Sums per item and month would be nearly as many as the lines: lines meet their items first, and a task keeps a row a month."""
+    plan = re.sub(r"#\d+L?", "", physical_plan(job_for("order_line_value_by_month")(spark, sf0001)))
+    assert re.search(r"partial_count\(1\)", plan) and "keys=[inv_mast_uid" not in plan, plan
+    assert "ShuffledHashJoin [inv_mast_uid, part]" in plan, plan
 
 
 @pytest.fixture
@@ -108,6 +110,13 @@ def test_lines_are_not_sorted_to_meet_their_headers(whole_plan, sf0001, job):
     assert "ShuffledHashJoin [order_no]" in plan and "SortMergeJoin [order_no]" not in plan, plan
 
 
+@pytest.mark.parametrize("job", [usage.run_order_line_value_by_month])
+def test_lines_of_an_item_are_put_side_by_side_before_they_are_summed(whole_plan, sf0001, job):
+    plan = whole_plan(job, sf0001)
+    assert plan.rindex("partial_sum") < plan.index("ShuffledHashJoin [inv_mast_uid, part]"), plan
+    assert "SortMergeJoin" not in plan, plan
+
+
 def test_sourcing_rows_are_not_sorted_to_meet_their_stock(whole_plan, sf0001):
     plan = whole_plan(sourcing.run_discount_groups_all_items, sf0001)
     assert "ShuffledHashJoin [inv_mast_uid, location_id]" in plan, plan
