@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import entry_window, exact_product, flag_not, in_year, moment, still_current
 from ledgerlens.operators.graph import nearest_targets
 from ledgerlens.operators.relational import sum_before
-from ledgerlens.plans.usage import live_items, live_line_facts
+from ledgerlens.plans.usage import live_item_line_facts, live_items, live_line_facts
 from ledgerlens.session import shared_dir
 from ledgerlens.sources.catalog import Catalog
 
@@ -94,9 +94,8 @@ def item_demand_forecast(t: Catalog, cutoff, months: int = 6) -> DataFrame:
     entered = F.col("date_created")
     sold = [F.coalesce(F.sum(F.when((entered >= edges[k + 1]) & (entered < edges[k]), F.col("qty_ordered"))),
                        F.lit(0)).cast("double").alias(f"sold_{k}") for k in range(max(spans) + 1)]
-    per_item = live_line_facts(t).where(entered < edges[0]).groupBy("inv_mast_uid").agg(*sold)
     shared_dir(t.spark)
-    history = per_item.join(live_items(t), "inv_mast_uid", "left_semi").checkpoint(eager=True)
+    history = live_item_line_facts(t).where(entered < edges[0]).groupBy("inv_mast_uid").agg(*sold).checkpoint(eager=True)
 
     def forecast(latest: int, span: int, share: float) -> Column:
         total = sum((F.col(f"sold_{k}") for k in range(latest, latest + span)), F.lit(0.0))

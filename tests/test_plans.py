@@ -110,7 +110,7 @@ def test_lines_are_not_sorted_to_meet_their_headers(whole_plan, sf0001, job):
     assert "ShuffledHashJoin [order_no]" in plan and "SortMergeJoin [order_no]" not in plan, plan
 
 
-@pytest.mark.parametrize("job", [usage.run_order_line_value_by_month])
+@pytest.mark.parametrize("job", [usage.run_order_line_value_by_month, planning.run_item_demand_forecast])
 def test_lines_of_an_item_are_put_side_by_side_before_they_are_summed(whole_plan, sf0001, job):
     plan = whole_plan(job, sf0001)
     assert plan.rindex("partial_sum") < plan.index("ShuffledHashJoin [inv_mast_uid, part]"), plan
